@@ -127,10 +127,10 @@ def ticket_calendar_attributes(combined: DataFrame, as_of=config.DEFAULT_AS_OF,
 
 def compare_summary_modes(calendar: DataFrame, iso: DataFrame) -> DataFrame:
     """Per ticket number, whether and how often it appears in each variant."""
-    c = calendar.groupBy("request_number").agg(F.count(F.lit(1)).alias("calendar_rows"))
-    i = iso.groupBy("request_number").agg(F.count(F.lit(1)).alias("iso_rows"))
-    j = c.join(i, c["request_number"].eqNullSafe(i["request_number"]), "full")
-    number = F.coalesce(c["request_number"], i["request_number"])
+    c = calendar.groupBy(F.col("request_number").alias("_c_number")).agg(F.count(F.lit(1)).alias("calendar_rows"))
+    i = iso.groupBy(F.col("request_number").alias("_i_number")).agg(F.count(F.lit(1)).alias("iso_rows"))
+    j = c.join(i, F.col("_c_number").eqNullSafe(F.col("_i_number")), "full")
+    number = F.coalesce(F.col("_c_number"), F.col("_i_number"))
     cal = F.coalesce(F.col("calendar_rows"), F.lit(0)).cast("bigint")
     iso_n = F.coalesce(F.col("iso_rows"), F.lit(0)).cast("bigint")
     return j.select(

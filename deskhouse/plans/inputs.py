@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskhouse.schemas import FACT_COLUMNS
 from deskhouse.operators import ingest, state, warehouse
+from deskhouse.session import run_folder
 from deskhouse.sources import tables
 
 
@@ -20,16 +22,27 @@ def inbox(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.read_export_listing(spark, tables_dir), tables.read_export_rows(spark, tables_dir)
 
 
+def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh run folder and read it back.
+
+    Jobs that use an intermediate several times (the cleaned fact feeds every
+    warehouse table) read it from storage instead of re-deriving it, which
+    also cuts the lineage a lost executor would have to recompute."""
+    path = run_folder(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned lines of accepted files with ``source_file`` and ``arrived_at``."""
+    """Cleaned lines of accepted files with ``source_file`` and ``arrived_at``,
+    stored once for the calling job."""
     listing, rows = inbox(spark, tables_dir)
-    return ingest.accepted_rows(listing, rows)
+    return materialize(spark, ingest.accepted_rows(listing, rows), "accepted_rows")
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat ticket fact (15 columns)."""
-    listing, rows = inbox(spark, tables_dir)
-    return ingest.conform_fact(listing, rows)
+    return accepted_rows(spark, tables_dir).select(*FACT_COLUMNS)
 
 
 def warehouse_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

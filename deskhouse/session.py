@@ -16,11 +16,18 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[8]", app_name: str = "deskhouse", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(
+    master: str = "local[8]",
+    app_name: str = "deskhouse",
+    shuffle_partitions: int = 8,
+    driver_memory: str = "16g",
+    extra: dict | None = None,
+) -> SparkSession:
     """A session configured for the jobs: adaptive execution with skew-join
     splitting, UTC session time, no web UI."""
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -28,6 +35,7 @@ def build_session(master: str = "local[8]", app_name: str = "deskhouse", shuffle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for k, v in (extra or {}).items():
