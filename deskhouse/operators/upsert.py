@@ -1,11 +1,10 @@
 """A current-state ticket table keyed by number, upserted batch by batch.
 
 Parquet has no ``MERGE``, so each upsert writes a new version of the table
-(``versions/<seq>/state``) together with the cumulative list of processed
-files (``versions/<seq>/files``), then a commit marker ``commits/seq=<seq>``.
-Readers use the highest committed version.  A batch never overwrites the
-version it read, so a crash leaves the last committed version intact, and a
-replayed batch rewrites exactly the version it wrote before.
+(state plus the cumulative list of processed files) through
+:class:`~deskhouse.sources.versioned.VersionedTable`.  A batch never
+overwrites the version it read, so a crash leaves the last committed version
+intact, and a replayed batch rewrites exactly the version it wrote before.
 
 Merging keeps, per number, the row with the latest (arrived_at, source_file),
 so an older or replayed file never overwrites a newer one, and adds the
@@ -15,81 +14,58 @@ keeps counts exact under replays and reruns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from deskhouse.operators.state import latest_ticket_state
 from deskhouse.schemas import FACT_COLUMNS, STATE_COLUMNS
+from deskhouse.sources.versioned import VersionedTable
 
 
 class TicketStateTable:
     def __init__(self, root: str):
-        self.root = root
-
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(os.path.join(self.root, "commits"))
-        except AnalysisException:
-            return None
+        self.table = VersionedTable(root)
 
     def current_version(self, spark: SparkSession) -> int | None:
-        commits = self._commits(spark)
-        if commits is None:
-            return None
-        row = commits.agg(F.max("seq").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
-
-    def _version_path(self, seq: int, part: str) -> str:
-        return os.path.join(self.root, "versions", str(seq), part)
+        return self.table.latest(spark)
 
     def read(self, spark: SparkSession, seq: int | None = None) -> DataFrame | None:
-        seq = self.current_version(spark) if seq is None else seq
-        if seq is None:
-            return None
-        return spark.read.parquet(self._version_path(seq, "state")).select(*STATE_COLUMNS)
+        df = self.table.read(spark, "state", seq)
+        return None if df is None else df.select(*STATE_COLUMNS)
 
     def processed_files(self, spark: SparkSession, seq: int | None = None) -> DataFrame | None:
-        seq = self.current_version(spark) if seq is None else seq
-        if seq is None:
-            return None
-        return spark.read.parquet(self._version_path(seq, "files"))
+        return self.table.read(spark, "files", seq)
 
-    def upsert_rows(self, spark: SparkSession, rows: DataFrame, files: DataFrame, seq: int | None = None, base_seq: int | None = None) -> int | None:
+    def upsert_rows(self, spark: SparkSession, rows: DataFrame, files: DataFrame, seq: int | None = None) -> tuple[int | None, DataFrame | None, DataFrame | None]:
         """Merge accepted ``rows`` (fact columns + source_file + arrived_at)
-        of the judged ``files`` (file_name column) into a new version.
+        of the judged ``files`` (``file_name`` column) into version ``seq``
+        (default: latest + 1), based on the latest version below ``seq``.
 
-        ``seq`` names the version to write (default: current + 1) and
-        ``base_seq`` the version merged into (default: current).  Returns the
-        version written, or None when every file was processed before."""
-        current = self.current_version(spark)
-        base = current if base_seq is None else base_seq
+        Returns (version written or None, previous state, new state); None
+        when every file was processed before."""
+        if seq is None:
+            latest = self.table.latest(spark)
+            seq = 0 if latest is None else latest + 1
+        base = self.table.latest(spark, below=seq)
         seen = self.processed_files(spark, base) if base is not None else None
         new_files = files.select("file_name").distinct()
         if seen is not None:
             new_files = new_files.join(seen, "file_name", "left_anti")
         if new_files.limit(1).count() == 0:
-            return None
-        target = (0 if current is None else current + 1) if seq is None else seq
+            return None, None, None
         fresh = rows.join(new_files.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi")
         incoming = latest_ticket_state(fresh)
         stored = self.read(spark, base) if base is not None else None
         merged = incoming if stored is None else merge_states(stored, incoming)
-        merged.write.mode("overwrite").parquet(self._version_path(target, "state"))
         all_files = new_files if seen is None else seen.unionByName(new_files)
-        all_files.write.mode("overwrite").parquet(self._version_path(target, "files"))
-        spark.createDataFrame([(target,)], "seq int").write.mode("overwrite").parquet(
-            os.path.join(self.root, "commits", f"seq={target}")
-        )
-        return target
+        self.table.write(spark, seq, {"state": merged, "files": all_files})
+        return seq, stored, self.read(spark, seq)
 
     def upsert(self, spark: SparkSession, rows: DataFrame, files: DataFrame | None = None) -> int | None:
         """Upsert accepted rows; ``files`` defaults to the rows' source files."""
         if files is None:
             files = rows.select(F.col("source_file").alias("file_name")).distinct()
-        return self.upsert_rows(spark, rows, files)
+        return self.upsert_rows(spark, rows, files)[0]
 
 
 def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
