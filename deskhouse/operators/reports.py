@@ -34,8 +34,9 @@ from deskhouse.schemas import SUMMARY_COLUMNS, WIDE_COLUMNS
 MODES = ("calendar", "iso")
 
 
-def derived_columns(df: DataFrame, as_of, mode: str, cfg: config.ReportConfig = config.DEFAULT_CONFIG) -> DataFrame:
-    """The 27 report columns for every row of ``df`` (no filtering)."""
+def derived_columns(df: DataFrame, as_of, mode: str, cfg: config.ReportConfig = config.DEFAULT_CONFIG, keep: tuple = ()) -> DataFrame:
+    """The 27 report columns for every row of ``df`` (no filtering), plus
+    the columns named in ``keep``."""
     created = F.col("creation_date")
     closed = F.col("closing_date")
     raw_init = F.col("initiators_department")
@@ -72,7 +73,7 @@ def derived_columns(df: DataFrame, as_of, mode: str, cfg: config.ReportConfig =
         D.week_period(created).alias("week_period"),
         D.is_current_week(closed, as_of, mode).alias("is_current_week"),
     ]
-    return df.select(*cols, *extra)
+    return df.select(*cols, *extra, *[F.col(k) for k in keep])
 
 
 def _creation_window(as_of, mode: str, cfg: config.ReportConfig):
@@ -89,7 +90,7 @@ def _creation_window(as_of, mode: str, cfg: config.ReportConfig):
     return None
 
 
-def request_summary(combined: DataFrame, as_of=config.DEFAULT_AS_OF, mode: str = "calendar", cfg: config.ReportConfig = config.DEFAULT_CONFIG) -> DataFrame:
+def request_summary(combined: DataFrame, as_of=config.DEFAULT_AS_OF, mode: str = "calendar", cfg: config.ReportConfig = config.DEFAULT_CONFIG, keep: tuple = ()) -> DataFrame:
     """Tickets created ``min_weeks`` to ``max_weeks`` weeks before ``as_of`` in
     the year of ``as_of``, in the kept groups, without excluded assignees or
     departments, with the 14 derived columns.  A NULL in any tested column
@@ -103,11 +104,11 @@ def request_summary(combined: DataFrame, as_of=config.DEFAULT_AS_OF, mode: str =
         pre = pre.where((created >= window[0]) & (created < window[1]))
     if mode == "iso":
         pre = pre.where(~F.col("responsibles_department").contains(cfg.excluded_department_fragment))
-    out = derived_columns(pre, as_of, mode, cfg)
+    out = derived_columns(pre, as_of, mode, cfg, keep)
     if mode == "calendar":
         out = out.where(~F.col("responsibles_department").contains(cfg.excluded_department_fragment))
     out = out.where(F.col("weeks_since_creation").between(cfg.min_weeks, cfg.max_weeks))
-    return out.select(*SUMMARY_COLUMNS)
+    return out.select(*SUMMARY_COLUMNS, *keep)
 
 
 def request_summary_calendar(combined: DataFrame, as_of=config.DEFAULT_AS_OF, cfg: config.ReportConfig = config.DEFAULT_CONFIG) -> DataFrame:
@@ -151,3 +152,64 @@ def summary_by_week_period(summary: DataFrame) -> DataFrame:
         F.count_if(F.col("is_overdue")).alias("overdue"),
         F.count_if(~F.col("is_current_week")).alias("closed_this_week"),
     )
+
+
+def _candidate_report_dates(created: F.Column, mode: str, cfg: config.ReportConfig) -> F.Column:
+    """Array of the weekly report dates (Wednesdays) whose report can contain
+    a ticket created at ``created``: at most ``max_weeks - min_weeks + 1``
+    per ticket, so the backfill never pairs every ticket with every week."""
+    span = list(range(cfg.min_weeks, cfg.max_weeks + 1))
+    if mode == "calendar":
+        monday = D.monday_of(created)
+        days = [F.date_add(monday, 7 * j + 2) for j in span]
+    else:
+        week1_monday = F.trunc(F.make_date(F.year(created), F.lit(1), F.lit(4)), "week")
+        w = D.week_number_iso(created)
+        days = [F.date_add(week1_monday, (w + F.lit(j) - F.lit(1)) * F.lit(7) + F.lit(2)) for j in span]
+    return F.array(*days)
+
+
+def summary_backfill_weekly(
+    combined: DataFrame,
+    first: _dt.date,
+    last: _dt.date,
+    report_time: _dt.time = _dt.time(12, 0, 0),
+    cfg: config.ReportConfig = config.DEFAULT_CONFIG,
+) -> DataFrame:
+    """For every weekly report date from ``first`` to ``last`` (7-day steps)
+    and both variants: rows, overdue rows and completed rows of the report
+    at that date, zero rows included.
+
+    Each ticket row is expanded only to the report dates that can hold it,
+    then the variant's own filter decides with ``as_of`` as a column; the
+    per-date counts are a single aggregation."""
+    spark = combined.sparkSession
+    start = D.as_of_column(_dt.datetime.combine(first, report_time))
+    end = D.as_of_column(_dt.datetime.combine(last, report_time))
+    seconds = report_time.hour * 3600 + report_time.minute * 60 + report_time.second
+    counted = []
+    for mode in MODES:
+        pre = combined.where(F.col("group_name").isin(list(cfg.groups)) & F.col("creation_date").isNotNull())
+        cand = pre.withColumn("_day", F.explode(_candidate_report_dates(F.col("creation_date"), mode, cfg)))
+        cand = cand.withColumn(
+            "_as_of", (F.col("_day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds)))
+        )
+        cand = cand.where((F.col("_as_of") >= start) & (F.col("_as_of") <= end) & (F.datediff(F.col("_day"), F.lit(first)) % 7 == 0))
+        rows = request_summary(cand, F.col("_as_of"), mode, cfg, keep=("_as_of",))
+        counted.append(
+            rows.groupBy(F.col("_as_of").alias("as_of")).agg(
+                F.count(F.lit(1)).alias("report_rows"),
+                F.count_if(F.col("is_overdue")).alias("overdue"),
+                F.count_if(F.col("is_completed")).alias("completed"),
+            ).withColumn("mode", F.lit(mode))
+        )
+    counts = counted[0].unionByName(counted[1])
+    grid = spark.range(1).select(
+        F.explode(F.sequence(start, end, F.make_dt_interval(F.lit(7)))).alias("as_of")
+    ).select("as_of", F.explode(F.array(*[F.lit(m) for m in MODES])).alias("mode"))
+    out = grid.join(counts, ["as_of", "mode"], "left")
+    return out.select(
+        "as_of",
+        "mode",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("report_rows", "overdue", "completed")],
+    )
