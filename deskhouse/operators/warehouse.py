@@ -101,29 +101,35 @@ def build_responsibles(fact: DataFrame) -> DataFrame:
     return build_role_table(fact, "responsible", "responsibles_department", "responsible_id")
 
 
+def never_matching_key(key: Column, usable: Column, row: list[Column]) -> Column:
+    """``key`` where ``usable`` holds, else a negative value derived from the
+    row.  Ids are non-negative, so such rows never find a partner, yet they
+    spread over all shuffle partitions instead of gathering under one NULL
+    key, and the plan is computed once (no split-and-union)."""
+    salt = F.lit(-1) - F.pmod(F.xxhash64(*row), F.lit(1 << 30))
+    return F.when(usable, key).otherwise(salt)
+
+
 def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: str) -> DataFrame:
     """Left match of each row to every role row with the same person id and
     creation time, closing time compared NULL-safely; the department is not
-    compared.  Rows whose person id or creation time is NULL can never match:
-    they bypass the join (so NULL keys never concentrate in one task) and get
-    a NULL role id."""
-    keyed = df.withColumn("_pid", person_id)
-    can_match = F.col("_pid").isNotNull() & F.col("creation_date").isNotNull()
-    r = role.select(
+    compared.  Rows whose person id or creation time is NULL can never match
+    and get a NULL role id; their join key is salted (see
+    :func:`never_matching_key`)."""
+    usable = person_id.isNotNull() & F.col("creation_date").isNotNull()
+    keyed = df.withColumn("_pid", never_matching_key(person_id, usable, [F.col(c) for c in df.columns]))
+    r = role.where(F.col("people_id").isNotNull() & F.col("creation_date").isNotNull()).select(
         F.col("people_id").alias("_r_pid"),
         F.col("creation_date").alias("_r_created"),
         F.col("closing_date").alias("_r_closed"),
         F.col(role_id_col),
     )
-    matchable = keyed.where(can_match)
     cond = (
-        (matchable["_pid"] == r["_r_pid"])
-        & (matchable["creation_date"] == r["_r_created"])
-        & matchable["closing_date"].eqNullSafe(r["_r_closed"])
+        (keyed["_pid"] == r["_r_pid"])
+        & (keyed["creation_date"] == r["_r_created"])
+        & keyed["closing_date"].eqNullSafe(r["_r_closed"])
     )
-    matched = matchable.join(r, cond, "left").drop("_r_pid", "_r_created", "_r_closed")
-    unmatched = keyed.where(~can_match).withColumn(role_id_col, F.lit(None).cast(T.LongType()))
-    return matched.unionByName(unmatched).drop("_pid")
+    return keyed.join(r, cond, "left").drop("_r_pid", "_r_created", "_r_closed", "_pid")
 
 
 def build_requests(fact: DataFrame, initiators: DataFrame, responsibles: DataFrame) -> DataFrame:
@@ -207,14 +213,13 @@ def aggregate_co_executors(bridge: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def left_join_on_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """``df`` left-joined to ``other`` on ``key``; rows whose key is NULL skip
-    the join, so they never gather in one shuffle partition."""
-    extra = [c for c in other.columns if c != key]
-    matched = df.where(F.col(key).isNotNull()).join(other, key, "left")
-    nulls = df.where(F.col(key).isNull())
-    for c in extra:
-        nulls = nulls.withColumn(c, F.lit(None).cast(other.schema[c].dataType))
-    return matched.unionByName(nulls)
+    """``df`` left-joined to ``other`` on the non-negative id ``key``; rows
+    whose key is NULL join on a salted never-matching key instead, so they
+    do not gather in one shuffle partition."""
+    salted = never_matching_key(F.col(key), F.col(key).isNotNull(), [F.col(c) for c in df.columns])
+    left = df.withColumn("_jk", salted)
+    right = other.withColumnRenamed(key, "_rk")
+    return left.join(right, left["_jk"] == right["_rk"], "left").drop("_jk", "_rk")
 
 
 def _named_role(role: DataFrame, people: DataFrame, department: DataFrame, id_col: str, person_out: str, dept_out: str) -> DataFrame:

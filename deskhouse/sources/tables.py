@@ -21,9 +21,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the default parallelism.
+
+    Parquet splits by row group, so a small table can arrive in fewer
+    partitions than there are cores; CPU-heavy cleaning would then run on a
+    few cores.  Large inputs already have more partitions than cores and are
+    returned unchanged, so no shuffle is added at scale."""
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of the ticket export files: every cell as text plus ``source_file``."""
-    return read_table(spark, tables_dir, "ticket_export")
+    return ensure_parallelism(read_table(spark, tables_dir, "ticket_export"))
 
 
 def read_export_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
