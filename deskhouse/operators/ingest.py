@@ -70,15 +70,22 @@ def _typed_required() -> list[str]:
     return [h for h in config.REQUIRED_HEADERS if h in config.INTEGER_HEADERS + config.TIMESTAMP_HEADERS]
 
 
-def file_verdicts(listing: DataFrame, rows: DataFrame) -> DataFrame:
+def inbox_cells(rows: DataFrame) -> DataFrame:
+    """Cleaned cells of lines whose file name passes the inbox rule."""
+    return clean_cells(rows.where(is_inbox_name(F.col("source_file"))))
+
+
+def file_verdicts(listing: DataFrame, rows: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """One row per inbox file with its verdict.
 
     Columns: ``file_name``, ``arrived_at``, ``header``, ``row_count``,
     ``bad_rows``, ``reason`` (NULL when accepted), ``first_bad_column``,
-    ``accepted``.
+    ``accepted``.  ``cells`` may pass already cleaned lines
+    (:func:`inbox_cells`) so that the raw text is parsed only once.
     """
     typed = _typed_required()
-    cells = clean_cells(rows.where(is_inbox_name(F.col("source_file"))))
+    if cells is None:
+        cells = inbox_cells(rows)
     any_bad = None
     for h in typed:
         flag = F.col(_bad_flag_name(h))
@@ -134,15 +141,16 @@ def rejected_files(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(listing: DataFrame, rows: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
+def accepted_rows(listing: DataFrame, rows: DataFrame, verdicts: DataFrame | None = None, cells: DataFrame | None = None) -> DataFrame:
     """Cleaned lines of accepted files: the 15 fact columns plus
     ``source_file`` and ``arrived_at`` of the file.  Repeats are kept."""
+    if cells is None:
+        cells = inbox_cells(rows)
     if verdicts is None:
-        verdicts = file_verdicts(listing, rows)
+        verdicts = file_verdicts(listing, rows, cells)
     accepted = verdicts.where(F.col("accepted")).select(
         F.col("file_name").alias("_file"), F.col("arrived_at")
     )
-    cells = clean_cells(rows.where(is_inbox_name(F.col("source_file"))))
     joined = cells.join(accepted, cells["source_file"] == accepted["_file"], "inner")
     return joined.select(*FACT_COLUMNS, "source_file", "arrived_at")
 

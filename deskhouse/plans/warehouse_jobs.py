@@ -73,7 +73,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_not_nulls(t, warehouse.combined_requests(t))
 
 
-def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str, combined_name: str = "combined_requests") -> DataFrame:
+def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the nine tables as a new snapshot under ``root``, check the
     written copy and mark it current only when every check is empty.
 
@@ -86,10 +86,9 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     for name in WAREHOUSE_TABLES:
         tables[name].write.mode("overwrite").parquet(os.path.join(snap, name))
     written = {name: spark.read.parquet(os.path.join(snap, name)) for name in WAREHOUSE_TABLES}
-    combined = warehouse.combined_requests(written)
     pk = quality.check_primary_keys(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
     fk = quality.check_foreign_keys(written).groupBy(F.col("child_table").alias("table_name")).agg(F.count(F.lit(1)).alias("v"))
-    nn = quality.check_not_nulls(written, combined).where(F.col("table_name") != combined_name)
+    nn = quality.check_not_nulls(written)
     nn = nn.groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
     violations = pk.unionByName(fk).unionByName(nn).groupBy("table_name").agg(F.sum("v").alias("violations"))
     counts = None
