@@ -17,11 +17,10 @@ from deskhouse.functions.text import co_executor_names
 
 def with_share(df: DataFrame, count_col: str, share_col: str) -> DataFrame:
     """Add ``count_col`` divided by its total over all rows.  The total is a
-    one-row aggregate broadcast to the rows, not an unpartitioned window."""
-    total = df.agg(F.sum(count_col).alias("_total")).withColumn("_k", F.lit(1))
-    keyed = df.withColumn("_k", F.lit(1))
-    joined = keyed.join(F.broadcast(total), "_k")
-    return joined.withColumn(share_col, (F.col(count_col) / F.col("_total")).cast("double")).drop("_k", "_total")
+    scalar subquery (computed once, then inlined), neither a join nor an
+    unpartitioned window."""
+    total = df.agg(F.sum(count_col)).scalar()
+    return df.withColumn(share_col, (F.col(count_col) / total).cast("double"))
 
 
 def _unit(c: str = "responsibles_department") -> F.Column:

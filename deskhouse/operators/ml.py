@@ -56,11 +56,10 @@ def overdue_features(state: DataFrame) -> DataFrame:
 
 def _file_rate(train: DataFrame, prior_weight: float = 5.0) -> DataFrame:
     """Smoothed flag rate per export file over the training rows."""
-    overall = train.agg(F.avg("label").alias("_overall")).withColumn("_k", F.lit(1))
+    overall = train.agg(F.avg("label")).scalar()
     per_file = train.groupBy("source_file").agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-    joined = per_file.withColumn("_k", F.lit(1)).join(F.broadcast(overall), "_k")
-    rate = (F.col("_pos") + F.lit(prior_weight) * F.col("_overall")) / (F.col("_n") + F.lit(prior_weight))
-    return joined.select("source_file", rate.alias("file_rate"))
+    rate = (F.col("_pos") + F.lit(prior_weight) * overall) / (F.col("_n") + F.lit(prior_weight))
+    return per_file.select("source_file", rate.alias("file_rate"))
 
 
 def predict_exported_overdue(state: DataFrame, is_test: Column, seed: int = 7) -> DataFrame:

@@ -49,17 +49,16 @@ def top_containers(export_nw: DataFrame, k: int = 100) -> DataFrame:
     (at most ``k`` rows per partition), never sorting all containers in one
     task; the ranking window then runs over those ``k`` rows only."""
     totals = container_totals(export_nw)
-    grand = totals.agg(F.sum("rows").alias("_total"))
+    grand = totals.agg(F.sum("rows")).scalar()
     best = totals.orderBy(F.col("rows").desc(), F.col("container").asc()).limit(k)
     ranked = best.withColumn(
         "rank", F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("rows").desc(), F.col("container").asc()))
     )
-    joined = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(grand.withColumn("_k", F.lit(1))), "_k")
-    return joined.select(
+    return ranked.select(
         F.col("rank").cast("int").alias("rank"),
         "container",
         "rows",
-        (F.col("rows") / F.col("_total")).cast("double").alias("share"),
+        (F.col("rows") / grand).cast("double").alias("share"),
     )
 
 
@@ -68,12 +67,11 @@ def heavy_hitter_containers(export_nw: DataFrame, support: float = 0.01) -> Data
     their row counts.
 
     Counts are exact (partial, then final aggregation), which satisfies any
-    error bound; the share threshold needs the grand total, a one-row
-    aggregate broadcast to the per-container counts."""
+    error bound; the share threshold needs the grand total, a scalar
+    subquery over the per-container counts."""
     totals = container_totals(export_nw)
-    grand = totals.agg(F.sum("rows").alias("_total")).withColumn("_k", F.lit(1))
-    joined = totals.withColumn("_k", F.lit(1)).join(F.broadcast(grand), "_k")
-    return joined.where(F.col("rows") >= F.lit(support) * F.col("_total")).select(
+    grand = totals.agg(F.sum("rows")).scalar()
+    return totals.where(F.col("rows") >= F.lit(support) * grand).select(
         "container", F.col("rows").alias("estimated_rows")
     )
 
