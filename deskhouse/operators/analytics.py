@@ -214,3 +214,26 @@ def distinct_people_approx(fact: DataFrame, relative_sd: float = 0.01) -> DataFr
     names = F.concat(F.array(F.col("initiator"), F.col("responsible")), co_executor_names(F.col("co_executors")))
     exploded = s.select("month", F.explode(names).alias("name")).where(F.col("name").isNotNull())
     return exploded.groupBy("month").agg(F.approx_count_distinct("name", relative_sd).alias("people_estimate"))
+
+
+def ticket_teams(state: DataFrame) -> DataFrame:
+    """(number, person) for the team of each ticket: its responsible and its
+    co-executors, repeats removed."""
+    names = F.array_union(
+        F.filter(F.array(F.col("responsible")), lambda x: x.isNotNull()), co_executor_names(F.col("co_executors"))
+    )
+    return state.select("number", F.explode(F.array_distinct(names)).alias("person"))
+
+
+def co_executor_pairs(state: DataFrame) -> DataFrame:
+    """Tickets shared by each unordered pair of people of one team.
+
+    The result is by definition every pair within a team, so each ticket
+    with k team members contributes k*(k-1)/2 pairs; they are formed by a
+    join of the (already de-duplicated) team rows on the ticket number and
+    counted with a partial-then-final aggregation."""
+    teams = ticket_teams(state)
+    a = teams.select("number", F.col("person").alias("person_a"))
+    b = teams.select("number", F.col("person").alias("person_b"))
+    pairs = a.join(b, "number").where(F.col("person_a") < F.col("person_b"))
+    return pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("tickets"))

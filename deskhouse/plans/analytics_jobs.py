@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from deskhouse import config
 from deskhouse.functions import dates as D
-from deskhouse.functions.text import co_executor_names
 from deskhouse.operators import analytics, companies, graph, ml, quality, shipping, state
 from deskhouse.plans import inputs
 from deskhouse.plans.warehouse_jobs import repaired_tags
@@ -99,27 +98,14 @@ def predict_exported_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.predict_exported_overdue(inputs.latest_state(spark, tables_dir), (F.col("number") % 5) == 0)
 
 
-def ticket_teams(state_df: DataFrame) -> DataFrame:
-    """(number, person) for the team of each ticket: its responsible and its
-    co-executors, repeats removed."""
-    names = F.array_union(
-        F.filter(F.array(F.col("responsible")), lambda x: x.isNotNull()), co_executor_names(F.col("co_executors"))
-    )
-    return state_df.select("number", F.explode(F.array_distinct(names)).alias("person"))
-
-
 def co_executor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets shared by each unordered pair of people in one team."""
-    teams = ticket_teams(inputs.latest_state(spark, tables_dir))
-    a = teams.select("number", F.col("person").alias("person_a"))
-    b = teams.select("number", F.col("person").alias("person_b"))
-    pairs = a.join(b, "number").where(F.col("person_a") < F.col("person_b"))
-    return pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("tickets"))
+    return analytics.co_executor_pairs(inputs.latest_state(spark, tables_dir))
 
 
 def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected clusters of people linked through shared ticket teams."""
-    teams = ticket_teams(inputs.latest_state(spark, tables_dir))
+    teams = analytics.ticket_teams(inputs.latest_state(spark, tables_dir))
     comps = graph.components_of_groups(teams, "person", "number")
     return comps.select(F.col("node").alias("person"), F.col("component").alias("component_id"), "component_size")
 
