@@ -35,13 +35,12 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 
 def accepted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned lines of accepted files with ``source_file`` and ``arrived_at``,
-    stored once for the calling job.  The raw text is parsed once: the
-    cleaned cells are stored, and both the file verdicts and the accepted
-    rows are derived from that stored copy."""
+    stored once for the calling job.  The verdict pass computes only the
+    type-rule flags of the required columns (Catalyst prunes the rest), so
+    parsing those columns twice costs less than storing the cleaned lines
+    an extra time."""
     listing, rows = inbox(spark, tables_dir)
-    cells = materialize(spark, ingest.inbox_cells(rows), "inbox_cells")
-    verdicts = ingest.file_verdicts(listing, rows, cells)
-    return materialize(spark, ingest.accepted_rows(listing, rows, verdicts, cells), "accepted_rows")
+    return materialize(spark, ingest.accepted_rows(listing, rows), "accepted_rows")
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:

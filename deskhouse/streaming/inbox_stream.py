@@ -2,8 +2,10 @@
 
 The stream source is the landing area of the inbox listing: each landed
 Parquet file carries listing rows (file_name, file_id, arrived_at, header,
-has_bom) of newly arrived export files.  The raw lines of those files are in
-the raw export table, looked up by file name inside each micro-batch.
+has_bom) of newly arrived export files and ``lines_path``, the folder
+holding those files' raw lines.  Each micro-batch reads only the folders its
+own files name, so its cost follows the batch, not the history.  (A caller
+may instead pass one raw-lines DataFrame for all batches.)
 
 Each micro-batch (``foreachBatch``):
 
@@ -26,32 +28,49 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deskhouse import config
 from deskhouse.operators import analytics, ingest
 from deskhouse.operators.upsert import TicketStateTable
-from deskhouse.schemas import LISTING_SCHEMA
+from deskhouse.schemas import LISTING_SCHEMA, RAW_EXPORT_SCHEMA
 from deskhouse.sources.sinks import FactStore
 from deskhouse.sources.versioned import VersionedTable
 
 
+LANDED_LISTING_SCHEMA = T.StructType(list(LISTING_SCHEMA.fields) + [T.StructField("lines_path", T.StringType())])
+
+
 def listing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of landed listing rows."""
-    reader = spark.readStream.schema(LISTING_SCHEMA)
+    reader = spark.readStream.schema(LANDED_LISTING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
 
 
-def judge_batch(batch_listing: DataFrame, lines: DataFrame, seen_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(verdicts, accepted rows) of the batch's files not judged before."""
+def batch_lines(batch_listing: DataFrame) -> DataFrame:
+    """Raw lines from the folders the batch's listing rows name (a handful
+    per batch, so their paths are collected)."""
+    spark = batch_listing.sparkSession
+    paths = sorted(r["lines_path"] for r in batch_listing.select("lines_path").distinct().collect() if r["lines_path"])
+    if not paths:
+        return spark.createDataFrame([], RAW_EXPORT_SCHEMA)
+    return spark.read.schema(RAW_EXPORT_SCHEMA).parquet(*paths)
+
+
+def judge_batch(batch_listing: DataFrame, lines: DataFrame | None, seen_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(verdicts, accepted rows) of the batch's files not judged before.
+    ``lines`` None reads the batch's own landed lines."""
+    if lines is None:
+        lines = batch_lines(batch_listing)
     listing = batch_listing.select(*[f.name for f in LISTING_SCHEMA.fields]).dropDuplicates(["file_name"])
     if seen_files is not None:
         listing = listing.join(seen_files.select("file_name"), "file_name", "left_anti")
     names = listing.select(F.col("file_name").alias("_f"))
-    batch_lines = lines.join(names, lines["source_file"] == names["_f"], "left_semi")
-    verdicts = ingest.file_verdicts(listing, batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = ingest.accepted_rows(listing, batch_lines, verdicts)
+    file_lines = lines.join(names, lines["source_file"] == names["_f"], "left_semi")
+    verdicts = ingest.file_verdicts(listing, file_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = ingest.accepted_rows(listing, file_lines, verdicts)
     return verdicts, rows
 
 
@@ -62,7 +81,7 @@ def _run(query_builder, checkpoint: str, batch_fn) -> None:
         raise q.exception()
 
 
-def ingest_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, store: FactStore, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def ingest_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, store: FactStore, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream over everything landed so far and stop."""
 
     def batch(batch_listing: DataFrame, batch_id: int) -> None:
@@ -78,7 +97,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, store
     _run(listing_stream(spark, landing_dir, max_files_per_trigger), checkpoint, batch)
 
 
-def merge_state_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, table: TicketStateTable, checkpoint: str, max_files_per_trigger: int | None = None, on_merge=None) -> None:
+def merge_state_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, table: TicketStateTable, checkpoint: str, max_files_per_trigger: int | None = None, on_merge=None) -> None:
     """Run the state-merge stream over everything landed so far and stop.
 
     Each batch's accepted rows are upserted into ``table`` as version
@@ -137,7 +156,7 @@ class WeeklyVolumeTable:
         self.table.write(spark, batch_id, {"counts": summed.where(F.col("created") != 0)})
 
 
-def weekly_volume_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, root: str, checkpoint: str, as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> WeeklyVolumeTable:
+def weekly_volume_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, root: str, checkpoint: str, as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> WeeklyVolumeTable:
     """Run the state merge with the weekly counts maintained per batch."""
     state = TicketStateTable(os.path.join(root, "ticket_state"))
     weekly = WeeklyVolumeTable(os.path.join(root, "weekly_volume"), as_of)

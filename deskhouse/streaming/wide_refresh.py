@@ -107,7 +107,7 @@ class IncrementalWarehouse:
         rows = spark.read.parquet(self.fact.fact_path).where(F.col("load_id").cast("int") <= batch_id)
         return rows.join(committed, rows["load_id"].cast("int") == committed["_l"], "left_semi").select(*FACT_COLUMNS)
 
-    def apply_batch(self, spark: SparkSession, batch_listing: DataFrame, lines: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, spark: SparkSession, batch_listing: DataFrame, lines: DataFrame | None, batch_id: int) -> None:
         manifest = self.fact.manifest(spark)
         seen = None if manifest is None else manifest.where(F.col("load_id").cast("int") < batch_id)
         verdicts, rows = judge_batch(batch_listing, lines, seen)
@@ -178,7 +178,7 @@ class IncrementalWarehouse:
         self.wide.update(spark, batch_id, affected, warehouse.combined_requests(t))
 
 
-def refresh_stream(spark: SparkSession, landing_dir: str, lines: DataFrame, store: IncrementalWarehouse, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+def refresh_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, store: IncrementalWarehouse, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Run the incremental refresh over everything landed so far and stop."""
 
     def batch(batch_listing: DataFrame, batch_id: int) -> None:
