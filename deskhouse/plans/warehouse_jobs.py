@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from deskhouse.operators import quality, warehouse
 from deskhouse.plans import inputs
-from deskhouse.schemas import WAREHOUSE_TABLES, WIDE_COLUMNS
+from deskhouse.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES, WIDE_COLUMNS
 from deskhouse.session import run_folder
 from deskhouse.sources import tables as table_io
 from deskhouse.sources.sinks import write_sorted_table
+from deskhouse.sources.versioned import VersionedTable
 
 
 def build_name_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,9 +78,11 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     """Write the nine tables as a new snapshot under ``root``, check the
     written copy and mark it current only when every check is empty.
 
-    Layout: ``root/snapshots/<id>/<table>`` and ``root/CURRENT`` (a one-row
-    Parquet table naming the current snapshot, replaced only on success).
-    Returns one row per table: table_name, row_count, violations, published.
+    Layout: ``root/snapshots/<id>/<table>`` and ``root/current``, a versioned
+    one-row table naming the published snapshot; a new version is committed
+    only on success, so a failed or interrupted run leaves the previous
+    snapshot current.  Returns one row per table: table_name, row_count,
+    violations, published.
     """
     snap_id = uuid.uuid4().hex
     snap = os.path.join(root, "snapshots", snap_id)
@@ -88,13 +91,17 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     written = {name: spark.read.parquet(os.path.join(snap, name)) for name in WAREHOUSE_TABLES}
     pk = quality.check_primary_keys(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
     fk = quality.check_foreign_keys(written).groupBy(F.col("child_table").alias("table_name")).agg(F.count(F.lit(1)).alias("v"))
-    nn = quality.check_not_nulls(written)
-    nn = nn.groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
+    per_table = None
+    for name, (keys, required) in WAREHOUSE_KEYS.items():
+        cols = list(keys) + list(required)
+        stats = written[name].agg(
+            F.count(F.lit(1)).alias("row_count"),
+            sum((F.count_if(F.col(c).isNull()) > 0).cast("bigint") for c in cols).alias("v"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "v")
+        per_table = stats if per_table is None else per_table.unionByName(stats)
+    counts = per_table.select("table_name", "row_count")
+    nn = per_table.select("table_name", "v")
     violations = pk.unionByName(fk).unionByName(nn).groupBy("table_name").agg(F.sum("v").alias("violations"))
-    counts = None
-    for name in WAREHOUSE_TABLES:
-        c = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
     report = counts.join(violations, "table_name", "left").select(
         "table_name", "row_count", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
     )
@@ -102,17 +109,19 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     report = spark.read.parquet(os.path.join(root, "reports", snap_id))
     clean = report.agg(F.max("violations").alias("m")).first()["m"] == 0
     if clean:
-        spark.createDataFrame([(snap_id,)], "snapshot string").write.mode("overwrite").parquet(os.path.join(root, "CURRENT"))
+        pointer = VersionedTable(os.path.join(root, "current"))
+        latest = pointer.latest(spark)
+        seq = 0 if latest is None else latest + 1
+        pointer.write(spark, seq, {"snapshot": spark.createDataFrame([(snap_id,)], "snapshot string")})
     return report.withColumn("published", F.lit(bool(clean)))
 
 
 def current_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
     """The tables of the published snapshot under ``root``, or None."""
-    try:
-        snap_id = spark.read.parquet(os.path.join(root, "CURRENT")).first()["snapshot"]
-    except Exception:
+    pointer = VersionedTable(os.path.join(root, "current")).read(spark, "snapshot")
+    if pointer is None:
         return None
-    snap = os.path.join(root, "snapshots", snap_id)
+    snap = os.path.join(root, "snapshots", pointer.first()["snapshot"])
     return {name: spark.read.parquet(os.path.join(snap, name)) for name in WAREHOUSE_TABLES}
 
 
