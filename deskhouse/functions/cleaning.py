@@ -16,6 +16,13 @@ from deskhouse import config
 TIMESTAMP_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?$"
 
 
+def translate_columns(df, mapping=config.HEADER_TO_FACT):
+    """Rename export headers to fact column names; other columns pass
+    through and absent headers are ignored."""
+    present = {old: new for old, new in mapping if old in df.columns}
+    return df.withColumnsRenamed(present)
+
+
 def normalize_missing(c: Column, tokens=config.MISSING_TOKENS) -> Column:
     """NULL for an empty cell or a missing-value token (exact match)."""
     return F.when(~c.isin(list(tokens)), c)

@@ -33,3 +33,32 @@ def view_row_counts(spark: SparkSession, names) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.select("view_name", F.col("row_count").cast("bigint"))
+
+
+WAREHOUSE_DDL = {
+    "people": "people_id BIGINT, people_name STRING",
+    "department": "department_id BIGINT, department_name STRING",
+    "status": "status_id BIGINT, status_name STRING",
+    "group": "group_id BIGINT, group_name STRING",
+    "tag": "tag_id BIGINT, tag_name STRING",
+    "initiators": "initiator_id BIGINT, creation_date TIMESTAMP_NTZ, closing_date TIMESTAMP_NTZ, people_id BIGINT, department_id BIGINT",
+    "responsibles": "responsible_id BIGINT, creation_date TIMESTAMP_NTZ, closing_date TIMESTAMP_NTZ, people_id BIGINT, department_id BIGINT",
+    "requests": (
+        "request_number BIGINT, request_type STRING, automation_project STRING, creation_date TIMESTAMP_NTZ, "
+        "closing_date TIMESTAMP_NTZ, status_id BIGINT, group_id BIGINT, tag_id BIGINT, initiator_id BIGINT, responsible_id BIGINT"
+    ),
+    "request_co_executors": "request_number BIGINT, people_id BIGINT",
+}
+
+
+def create_warehouse_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the nine warehouse tables as Parquet tables in ``database``
+    (data under ``location``) when they are absent.  Keys are not enforced by
+    Parquet tables; the check queries report their violations."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location.rstrip('/')}'")
+    names = []
+    for name, columns in WAREHOUSE_DDL.items():
+        path = f"{location.rstrip('/')}/{name}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet LOCATION '{path}'")
+        names.append(f"{database}.{name}")
+    return names

@@ -90,24 +90,53 @@ def _creation_window(as_of, mode: str, cfg: config.ReportConfig):
     return None
 
 
+def filter_groups(df: DataFrame, groups=config.REPORT_GROUPS) -> DataFrame:
+    """Keep the report's work groups (NULL drops the row)."""
+    return df.where(F.col("group_name").isin(list(groups)))
+
+
+def exclude_responsibles(df: DataFrame, fragments=config.EXCLUDED_RESPONSIBLE_FRAGMENTS) -> DataFrame:
+    """Drop assignees whose name contains any fragment (case-sensitive; NULL drops)."""
+    return df.where(contains_none(F.col("responsible"), fragments))
+
+
+def exclude_departments(df: DataFrame, fragment=config.EXCLUDED_DEPARTMENT_FRAGMENT, column: str = "responsibles_department") -> DataFrame:
+    """Drop rows whose department column contains ``fragment`` (NULL drops).
+    The ISO report tests the raw assignee department, the calendar report
+    the folded unit; callers apply it before or after folding."""
+    return df.where(~F.col(column).contains(fragment))
+
+
+def filter_recent_weeks(df: DataFrame, as_of, mode: str, lo: int = 1, hi: int = 8) -> DataFrame:
+    """Keep tickets created ``lo`` to ``hi`` weeks before ``as_of`` in the
+    mode's week arithmetic."""
+    weeks = D.weeks_since_calendar if mode == "calendar" else D.weeks_since_iso
+    return df.where(weeks(F.col("creation_date"), as_of).between(lo, hi))
+
+
+def filter_current_year(df: DataFrame, as_of) -> DataFrame:
+    """Keep tickets created in the calendar year of ``as_of`` (a range that
+    reaches the Parquet scan when ``as_of`` is a literal)."""
+    return df.where(D.year_range_filter(F.col("creation_date"), as_of))
+
+
 def request_summary(combined: DataFrame, as_of=config.DEFAULT_AS_OF, mode: str = "calendar", cfg: config.ReportConfig = config.DEFAULT_CONFIG, keep: tuple = ()) -> DataFrame:
     """Tickets created ``min_weeks`` to ``max_weeks`` weeks before ``as_of`` in
     the year of ``as_of``, in the kept groups, without excluded assignees or
     departments, with the 14 derived columns.  A NULL in any tested column
     drops the row."""
     created = F.col("creation_date")
-    pre = combined.where(F.col("group_name").isin(list(cfg.groups)))
-    pre = pre.where(contains_none(F.col("responsible"), cfg.excluded_responsible_fragments))
-    pre = pre.where(D.year_range_filter(created, as_of))
+    pre = exclude_responsibles(filter_groups(combined, cfg.groups), cfg.excluded_responsible_fragments)
+    pre = filter_current_year(pre, as_of)
     window = _creation_window(as_of, mode, cfg)
     if window is not None:
         pre = pre.where((created >= window[0]) & (created < window[1]))
     if mode == "iso":
-        pre = pre.where(~F.col("responsibles_department").contains(cfg.excluded_department_fragment))
+        pre = exclude_departments(pre, cfg.excluded_department_fragment)
+    pre = filter_recent_weeks(pre, as_of, mode, cfg.min_weeks, cfg.max_weeks)
     out = derived_columns(pre, as_of, mode, cfg, keep)
     if mode == "calendar":
-        out = out.where(~F.col("responsibles_department").contains(cfg.excluded_department_fragment))
-    out = out.where(F.col("weeks_since_creation").between(cfg.min_weeks, cfg.max_weeks))
+        out = exclude_departments(out, cfg.excluded_department_fragment)
     return out.select(*SUMMARY_COLUMNS, *keep)
 
 

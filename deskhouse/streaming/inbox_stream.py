@@ -120,6 +120,29 @@ def merge_state_stream(spark: SparkSession, landing_dir: str, lines: DataFrame |
     _run(listing_stream(spark, landing_dir, max_files_per_trigger), checkpoint, batch)
 
 
+def fan_out_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, delivery, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Deliver each micro-batch's accepted rows to both sinks of a
+    :class:`~deskhouse.sources.sinks.TwoSinkDelivery`, keyed by
+    ``batch_id``; a batch is released (with its file names) only after both
+    sinks succeed, a replayed batch adds no duplicates to either, and a file
+    name released before is not delivered again."""
+
+    def batch(batch_listing: DataFrame, batch_id: int) -> None:
+        s = batch_listing.sparkSession
+        if str(batch_id) in delivery.released(s):
+            return
+        verdicts, rows = judge_batch(batch_listing, lines, delivery.released_files(s, other_than=str(batch_id)))
+        try:
+            kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            if not kept.isEmpty():
+                delivery.deliver(s, str(batch_id), kept, files=verdicts.select("file_name"))
+            kept.unpersist()
+        finally:
+            verdicts.unpersist()
+
+    _run(listing_stream(spark, landing_dir, max_files_per_trigger), checkpoint, batch)
+
+
 class WeeklyVolumeTable:
     """Weekly intake counts per unit kept current by per-batch deltas.
 

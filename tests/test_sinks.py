@@ -90,3 +90,27 @@ def test_published_views_match_queries(spark, sf001):
     assert counts["combined_requests"] == inputs.combined(spark, sf001).count()
     assert spark.sql("SELECT count(*) AS n FROM distinct_companies").first()["n"] == counts["distinct_companies"]
     assert len(counts) == 6
+
+
+def test_warehouse_ddl_and_column_translation(spark, scratch):
+    from deskhouse.functions.cleaning import translate_columns
+
+    names = catalog.create_warehouse_tables(spark, "deskhouse_test", os.path.join(scratch, "tables"))
+    assert len(names) == 9
+    assert spark.table("deskhouse_test.requests").columns[0] == "request_number"
+    again = catalog.create_warehouse_tables(spark, "deskhouse_test", os.path.join(scratch, "tables"))
+    assert again == names
+    df = spark.createDataFrame([("1", "x", "y")], "number string, teg string, kommentarij string")
+    assert translate_columns(df).columns == ["number", "tag", "kommentarij"]
+
+
+def test_report_filters_drop_nulls(spark):
+    from deskhouse.operators import reports
+
+    df = spark.createDataFrame(
+        [("#HelpDesk", "Анна", "Склад"), (None, "Анна", "Склад"), ("#HelpDesk", None, "Склад"), ("#HelpDesk", "Servicedesk", "Склад"),
+         ("#HelpDesk", "Анна", None), ("#HelpDesk", "Анна", "Аппарат генерального директора")],
+        "group_name string, responsible string, responsibles_department string",
+    )
+    kept = reports.exclude_departments(reports.exclude_responsibles(reports.filter_groups(df)))
+    assert kept.count() == 1
