@@ -201,6 +201,30 @@ def build_warehouse(fact: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column) -> dict[str, DataFrame]:
+    """The warehouse tables a wide join needs for fact rows created in
+    ``[lo, hi)``, exactly as the full build gives them for those rows.
+
+    A role row matches a ticket row only with the same creation time, so
+    roles and tickets come from the window's rows alone; the co-executor
+    list of a ticket number spans all of its rows, so the bridge takes every
+    fact row of the window's numbers (a semi-join, any creation time).  The
+    report's cost then follows the window, not the history."""
+    created = F.col("creation_date")
+    in_window = fact.where((created >= lo) & (created < hi))
+    numbers = in_window.where(F.col("number").isNotNull()).select("number").distinct()
+    of_numbers = fact.join(numbers, "number", "left_semi")
+    dims = build_name_dimensions(in_window.unionByName(of_numbers))
+    initiators = build_initiators(in_window)
+    responsibles = build_responsibles(in_window)
+    tables = {name: dimension_table(dims, name) for name in NAME_DIMENSIONS}
+    tables["initiators"] = initiators
+    tables["responsibles"] = responsibles
+    tables["requests"] = build_requests(in_window, initiators, responsibles)
+    tables["request_co_executors"] = build_co_executor_bridge(of_numbers)
+    return tables
+
+
 def aggregate_co_executors(bridge: DataFrame, people: DataFrame) -> DataFrame:
     """Co-executor names per ticket number joined by ``', '``, ascending by
     code point, repeats kept, NULL names skipped; NULL when none remain."""

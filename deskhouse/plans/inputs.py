@@ -57,6 +57,17 @@ def combined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.combined_requests(warehouse_tables(spark, tables_dir))
 
 
+def combined_for_report(spark: SparkSession, tables_dir: str, as_of, mode: str, fact_df: DataFrame | None = None) -> DataFrame:
+    """Wide rows of every ticket a report at ``as_of`` can keep, built from
+    the report's creation window only (equal to those rows of the full wide
+    table).  ``fact_df`` reuses an already stored fact."""
+    from deskhouse.operators.reports import report_creation_range
+
+    lo, hi = report_creation_range(as_of, mode)
+    f = fact(spark, tables_dir) if fact_df is None else fact_df
+    return warehouse.combined_requests(warehouse.build_warehouse_for_creation_window(f, lo, hi))
+
+
 def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per ticket number."""
     return state.latest_ticket_state(accepted_rows(spark, tables_dir))

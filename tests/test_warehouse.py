@@ -89,3 +89,18 @@ def test_duplicate_tags_and_repair_is_idempotent(spark):
     assert [r["tag_id"] for r in removed.collect()] == [1]
     again, _ = quality.dedupe_keep_max_id(kept, "tag_name", "tag_id")
     assert sorted(r["tag_id"] for r in again.collect()) == [2, 3, 4, 5]
+
+
+def test_window_build_equals_full_rows_in_window(spark, sf01):
+    import datetime as _d
+
+    from deskhouse.functions.dates import as_of_column
+    from deskhouse.plans import inputs
+    from helpers import rows
+
+    fact = inputs.fact(spark, sf01)
+    lo, hi = _d.datetime(2025, 11, 3), _d.datetime(2026, 1, 5)
+    full = warehouse.combined_requests(warehouse.build_warehouse(fact))
+    want = full.where((F.col("creation_date") >= as_of_column(lo)) & (F.col("creation_date") < as_of_column(hi)))
+    got = warehouse.combined_requests(warehouse.build_warehouse_for_creation_window(fact, as_of_column(lo), as_of_column(hi)))
+    assert rows(got) == rows(want) and sum(rows(got).values()) > 0
