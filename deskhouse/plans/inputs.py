@@ -29,7 +29,7 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     warehouse table) read it from storage instead of re-deriving it, which
     also cuts the lineage a lost executor would have to recompute."""
     path = run_folder(spark, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

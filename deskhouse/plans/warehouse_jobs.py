@@ -13,7 +13,7 @@ from deskhouse.plans import inputs
 from deskhouse.schemas import NAME_DIMENSIONS, WAREHOUSE_KEYS, WAREHOUSE_TABLES, WIDE_COLUMNS
 from deskhouse.session import run_folder
 from deskhouse.sources import tables as table_io
-from deskhouse.sources.sinks import write_sorted_table
+from deskhouse.sources.sinks import read_sorted_table, write_sorted_table
 from deskhouse.sources.versioned import VersionedTable
 
 
@@ -22,7 +22,7 @@ def build_name_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     also written as its own table in a run folder."""
     dims = warehouse.build_name_dimensions(inputs.fact(spark, tables_dir))
     root = run_folder(spark, "build_name_dimensions")
-    dims.write.mode("overwrite").partitionBy("dimension").parquet(root)
+    dims.write.mode("errorifexists").partitionBy("dimension").parquet(root)
     return spark.read.parquet(root).select("dimension", "name", "id")
 
 
@@ -35,7 +35,7 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
     path = run_folder(spark, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -87,7 +87,7 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     snap_id = uuid.uuid4().hex
     snap = os.path.join(root, "snapshots", snap_id)
     for name in WAREHOUSE_TABLES:
-        tables[name].write.mode("overwrite").parquet(os.path.join(snap, name))
+        tables[name].write.mode("errorifexists").parquet(os.path.join(snap, name))
     written = {name: spark.read.parquet(os.path.join(snap, name)) for name in WAREHOUSE_TABLES}
     pk = quality.check_primary_keys(written).groupBy("table_name").agg(F.count(F.lit(1)).alias("v"))
     fk = quality.check_foreign_keys(written).groupBy(F.col("child_table").alias("table_name")).agg(F.count(F.lit(1)).alias("v"))
@@ -105,7 +105,7 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     report = counts.join(violations, "table_name", "left").select(
         "table_name", "row_count", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
     )
-    report.write.mode("overwrite").parquet(os.path.join(root, "reports", snap_id))
+    report.write.mode("errorifexists").parquet(os.path.join(root, "reports", snap_id))
     report = spark.read.parquet(os.path.join(root, "reports", snap_id))
     clean = report.agg(F.max("violations").alias("m")).first()["m"] == 0
     if clean:
@@ -149,9 +149,9 @@ def build_ticket_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_sorted_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide rows stored range-partitioned and sorted by initiator."""
-    path = os.path.join(run_folder(spark, "write_sorted_wide_table"), "combined_requests")
-    write_sorted_table(inputs.combined(spark, tables_dir), path, "initiator")
-    return spark.read.parquet(path).select(*WIDE_COLUMNS)
+    root = os.path.join(run_folder(spark, "write_sorted_wide_table"), "combined_requests")
+    write_sorted_table(inputs.combined(spark, tables_dir), root, "initiator")
+    return read_sorted_table(spark, root).select(*WIDE_COLUMNS)
 
 
 def find_duplicate_tag_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,8 +167,8 @@ def repair_duplicate_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows beside it) read back."""
     kept, removed = repaired_tags(spark, tables_dir)
     root = run_folder(spark, "repair_duplicate_tags")
-    kept.write.mode("overwrite").parquet(os.path.join(root, "tag"))
-    removed.write.mode("overwrite").parquet(os.path.join(root, "tag_removed"))
+    kept.write.mode("errorifexists").parquet(os.path.join(root, "tag"))
+    removed.write.mode("errorifexists").parquet(os.path.join(root, "tag_removed"))
     return spark.read.parquet(os.path.join(root, "tag")).select("tag_id", "tag_name")
 
 

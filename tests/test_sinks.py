@@ -55,13 +55,17 @@ def test_two_sinks_retry_leaves_no_duplicates(spark, scratch):
 
 def test_sorted_table_order(spark, scratch):
     df = spark.createDataFrame([(i, None if i % 7 == 0 else f"n{(i * 37) % 101:03d}") for i in range(500)], "k int, initiator string")
-    path = os.path.join(scratch, "sorted")
-    write_sorted_table(df, path, "initiator", 4)
+    root = os.path.join(scratch, "sorted")
+    write_sorted_table(df, root, "initiator", 8)
+    path = write_sorted_table(df.limit(500), root, "initiator", 4)
     seen = []
     for f in sorted(x for x in os.listdir(path) if x.endswith(".parquet")):
         seen.extend(r["initiator"] for r in spark.read.parquet(os.path.join(path, f)).collect())
     key = [(-1, "") if v is None else (0, v) for v in seen]
     assert key == sorted(key) and len(seen) == 500
+    from deskhouse.sources.sinks import read_sorted_table
+
+    assert read_sorted_table(spark, root).count() == 500
 
 
 def test_snapshot_publishes_only_clean_warehouse(spark, scratch, sf001):
