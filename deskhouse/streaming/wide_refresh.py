@@ -103,9 +103,7 @@ class IncrementalWarehouse:
 
     def _fact_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """Committed fact rows of loads up to ``batch_id``."""
-        committed = self.fact.manifest(spark).select(F.col("load_id").cast("int").alias("_l")).distinct()
-        rows = spark.read.parquet(self.fact.fact_path).where(F.col("load_id").cast("int") <= batch_id)
-        return rows.join(committed, rows["load_id"].cast("int") == committed["_l"], "left_semi").select(*FACT_COLUMNS)
+        return self.fact.read_rows(spark, up_to=batch_id).select(*FACT_COLUMNS)
 
     def apply_batch(self, spark: SparkSession, batch_listing: DataFrame, lines: DataFrame | None, batch_id: int) -> None:
         manifest = self.fact.manifest(spark)
@@ -117,7 +115,7 @@ class IncrementalWarehouse:
             self.fact.write_load(str(batch_id), rows, verdicts)
         finally:
             verdicts.unpersist()
-        new = spark.read.parquet(os.path.join(self.fact.fact_path, f"load_id={batch_id}")).select(*FACT_COLUMNS)
+        new = self.fact.read_rows(spark, only=batch_id).select(*FACT_COLUMNS)
         fact_all = self._fact_rows(spark, batch_id)
         self._append_dimensions(spark, new, batch_id)
         self._append_roles(spark, new, batch_id)

@@ -137,3 +137,15 @@ def test_rerun_adds_nothing(spark, scratch):
     assert load_new_files(spark, listing, lines, store, "1") == 0
     assert store.read_fact(spark).count() == first == 5
     assert store.read_rejects(spark).count() == 8
+
+
+def test_replayed_load_is_read_once(spark, scratch):
+    listing, lines = inbox(spark)
+    verdicts = ingest.file_verdicts(listing, lines)
+    rows = ingest.accepted_rows(listing, lines, verdicts)
+    store = FactStore(scratch)
+    store.write_load("7", rows, verdicts)
+    store.write_load("7", rows, verdicts)
+    assert store.read_fact(spark).count() == 5
+    assert store.read_rejects(spark).count() == 8
+    assert store.manifest(spark).count() == 10
