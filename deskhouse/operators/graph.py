@@ -27,13 +27,13 @@ def star_edges(memberships: DataFrame, node_col: str, group_col: str) -> DataFra
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its
     connected component.  ``nodes`` has a ``node`` column (isolated nodes
     included); ``edges`` has undirected (a, b) pairs in both directions."""
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_iterations):
+    while True:
         via_edges = (
             edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")
@@ -55,7 +55,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = new_labels
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
 
 
 def components_of_groups(memberships: DataFrame, node_col: str, group_col: str) -> DataFrame:
