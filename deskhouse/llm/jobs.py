@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.llm import approximate_search, byte_bpe, exact_search, source_mix, token_counts, url_rules
+from deskhouse.llm import approximate_search, byte_bpe, exact_search, shingle_join, source_mix, token_counts, url_rules
 from deskhouse.sources.tables import read_table
 
 URL_RULES = (
@@ -74,3 +74,8 @@ def search_vectors_exactly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest neighbours found of every twentieth vector."""
     return approximate_search.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return shingle_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
