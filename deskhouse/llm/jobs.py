@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.llm import approximate_search, byte_bpe, exact_search, shingle_join, source_mix, token_counts, url_rules
+from deskhouse.llm import approximate_search, block_labeller, byte_bpe, exact_search, pseudo_likelihood, quality, shingle_join, source_mix, token_counts, url_rules
 from deskhouse.sources.tables import read_table
 
 URL_RULES = (
@@ -79,3 +79,22 @@ def find_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return shingle_join.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    text = block_labeller.main_text(F.col("html"), block_labeller.train_labeller())
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", text.alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the corpus as a whole predicts the words of each document."""
+    return pseudo_likelihood.score_texts(read_table(spark, tables_dir, "documents"))
+
+
+def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, and whether it is good enough to keep."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.train_quality_model(docs, read_table(spark, tables_dir, "labels"))
+    return quality.classify(docs, model).select("doc_id", "quality_score", "keep")

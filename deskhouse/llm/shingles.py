@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the base and of its inverse modulo 2^64."""
+    both = np.full((2, n), [[_BASE], [_INVERSE]])
+    both[:, :1] = 1
+    up, down = np.multiply.accumulate(both, axis=1)
+    return up, down
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in ``data`` and the place where it begins; no word runs
     across one of the ``starts`` of texts."""
     space = _SPACE[data]
@@ -48,27 +52,35 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, up: np.ndarray, down: np.
     at = np.flatnonzero(begins)
     if not len(at):
         return np.empty(0, np.uint64), at
+    up, down = _powers(max(CHUNK_BYTES, len(data)))
     sums = np.add.reduceat(_BYTES[data] * up[: len(data)], at)
     return mixed(sums * down[at]), at
 
 
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Texts in chunks of about CHUNK_BYTES: the number of the first text, the UTF-8
+    bytes of all, and where each begins, with the end of the last.  NULL counts as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw, first = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        yield first, raw[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        first = last
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text its distinct shingles as sorted hashes.
 
     A-Z count as a-z; words are runs of characters other than ASCII white space.
     A text of fewer words than a shingle has its whole sequence as the only one;
     one without words, or NULL, has none."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    first, up, down = 0, _powers(_BASE, 0), _powers(_INVERSE, 0)
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
-        ends = offsets[first : last + 1] - offsets[first]
-        if len(up) < ends[-1]:
-            up, down = _powers(_BASE, max(CHUNK_BYTES, int(ends[-1]))), _powers(_INVERSE, max(CHUNK_BYTES, int(ends[-1])))
-        words, at = _word_hashes(raw[offsets[first] : offsets[last]], ends[:-1], up, down)
-        shingles = sum((words[i : len(words) - SHINGLE_WORDS + 1 + i] * _PLACES[i] for i in range(SHINGLE_WORDS)), np.uint64(0)) if len(words) >= SHINGLE_WORDS else np.empty(0, np.uint64)
+    for _, data, ends in text_chunks(texts):
+        words, at = word_hashes(data, ends[:-1])
+        n = max(0, len(words) - SHINGLE_WORDS + 1)
+        shingles = np.zeros(n, np.uint64)
+        for i in range(SHINGLE_WORDS if n else 0):
+            shingles += words[i : n + i] * _PLACES[i]
         shingles = mixed(shingles)
         bounds = np.searchsorted(at, ends)
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
@@ -82,4 +94,3 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield mixed(np.array([(few * _PLACES[: len(few)]).sum(dtype=np.uint64) + np.uint64(len(few))]))
             else:
                 yield np.empty(0, np.uint64)
-        first = last
