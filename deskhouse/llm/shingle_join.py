@@ -4,9 +4,12 @@
    class, which from then on counts once.
 2. Classes with a common PartEnum signature are candidates.  All classes under one
    signature are filed under its smallest class, so no pairs are written.
-3. The sets of candidates meet under that class, in parts of bounded size.  There
-   the links are checked exactly; only links that connect something are kept.
-4. Connected classes give the groups.
+3. Candidates meet under that class, in parts of bounded size.  At first they
+   bring only counts of their elements in hashed cells, which bound how much two
+   sets differ; whatever can't be similar to anything there is dropped.
+4. The others meet again with their whole sets.  Links are checked exactly, and
+   those that connect something are kept.
+5. Connected classes give the groups.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -30,6 +33,8 @@ PART_SETS = 1024
 #: Up to so many candidates (16 bytes each) are sent to all executors rather than
 #: shuffling the texts to them.
 BROADCAST_ROWS = 4_000_000
+#: Hashed cells in which a set's elements are counted for a first comparison.
+CELLS = 256
 #: Rows of an Arrow batch that a task builds before handing it on.
 OUT_ROWS = 1 << 20
 
@@ -69,20 +74,54 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(found)
 
 
+def _wanted_sets(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, list[np.ndarray]]:
+    """The rows whose text has the set that was asked for, since ids may be repeated
+    with other texts, and these sets."""
+    sets = list(shingle_sets(batch["text"]))
+    right = np.array([set_id(s) for s in sets], np.int64) == batch["set_id"].to_numpy()
+    return batch.filter(pa.array(right)), [s for s, r in zip(sets, right, strict=True) if r]
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The set of shingles for each text, if it is the set that was asked for: ids
-    may be repeated with other texts."""
+    """Replaces the text by its set of shingles."""
     for batch in batches:
         for start in range(0, batch.num_rows, 512):
-            part = batch.slice(start, 512)
-            sets = list(shingle_sets(part["text"]))
-            right = np.array([set_id(s) for s in sets]) == part["set_id"].to_numpy()
-            sets, part = [s for s, r in zip(sets, right, strict=True) if r], part.filter(pa.array(right))
+            part, sets = _wanted_sets(batch.slice(start, 512))
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             elements = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)))
             yield pa.record_batch([part["set_id"], part["filed"], elements], ["set_id", "filed", "elements"])
 
 
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the text by the size of its set and the counts of its cells, up to 255."""
+    for batch in batches:
+        part, sets = _wanted_sets(batch)
+        counts = [np.minimum(np.bincount((s >> np.uint64(17)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8).tobytes() for s in sets]
+        yield pa.record_batch([part["set_id"], part["filed"], pa.array(list(map(len, sets)), pa.int64()), pa.array(counts, pa.binary())], ["set_id", "filed", "size", "cells"])
+
+
+def possible_partners(sizes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Which sets may be similar to another one, going by their cells.  Sets of a and
+    b elements that are similar differ in at most (a + b) / 7, and so do their counts."""
+    cells = cells.astype(np.int16)
+    coarse = cells.reshape(len(cells), 32, -1).sum(axis=2)
+    possible = np.zeros(len(sizes), bool)
+    for i in range(len(sizes) - 1):
+        others = i + 1 + np.flatnonzero(4 * np.minimum(sizes[i + 1 :], sizes[i]) >= 3 * np.maximum(sizes[i + 1 :], sizes[i]))
+        if possible[i]:
+            others = others[~possible[others]]
+        for counts in (coarse, cells):
+            others = others[7 * np.abs(counts[others] - counts[i]).sum(axis=1, dtype=np.int64) <= sizes[others] + sizes[i]]
+        possible[others] = True
+        possible[i] |= len(others) > 0
+    return possible
+
+
+def _keep_possible(block: pa.Table) -> pa.Table:
+    cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(-1, CELLS)
+    return block.select(["set_id", "filed"]).filter(pa.array(possible_partners(block["size"].to_numpy(), cells)))
+
+
 def linking_pairs(elements: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect.
 
@@ -131,6 +170,26 @@ def _link(block: pa.Table) -> pa.Table:
     return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
 
+def _with_texts(docs: DataFrame, filed: DataFrame, classes: DataFrame) -> DataFrame:
+    """One text for each filed set, with the list of what it is filed under."""
+    candidates = filed.groupBy("set_id").agg(F.collect_set("filed").alias("filed")).join(classes.withColumnRenamed("first_id", "doc_id"), "set_id")
+    if filed.count() <= BROADCAST_ROWS:
+        candidates = F.broadcast(candidates)
+    return docs.join(candidates, "doc_id").select("text", "set_id", "filed")
+
+
+def _meetings(sets: DataFrame, filed: DataFrame) -> DataFrame:
+    """A row for each set and each meeting it goes to, in ``filed`` and ``meets``.
+    Those filed together meet at once if they are few; a group of n parts meets as
+    n * (n + 1) / 2 pairs of parts."""
+    parts = filed.groupBy("filed").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts")).where("parts > 1")
+    parts = stored(parts, "shingle_join")  # so few that Spark need not shuffle the sets for them
+    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other).alias("one"), F.greatest(part, other).alias("other")))
+    rows = sets.withColumn("filed", F.explode("filed")).join(parts, "filed", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return rows.withColumn("meets", F.explode(meets)).drop("parts")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """For each document ``doc_id``, ``n_shingles`` (distinct shingles of five
     words) and ``component_id``, the smallest doc_id that links reach.
@@ -155,22 +214,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     filed = stored(filed, "shingle_join")
-    candidates = filed.groupBy("set_id").agg(F.collect_set("filed").alias("filed")).join(classes.withColumnRenamed("first_id", "doc_id"), "set_id")
-    if filed.count() <= BROADCAST_ROWS:
-        candidates = F.broadcast(candidates)
-    sets = docs.join(candidates, "doc_id").select("text", "set_id", "filed").mapInArrow(_sets, "set_id bigint, filed array<bigint>, elements array<bigint>")
+    counted = _with_texts(docs, filed, classes).mapInArrow(_cell_counts, "set_id bigint, filed array<bigint>, size bigint, cells binary")
+    possible = _meetings(counted, filed).groupBy("filed", "meets").applyInArrow(_keep_possible, "set_id bigint, filed bigint")
+    possible = stored(possible.distinct(), "shingle_join")
 
-    # a group of n parts meets as n * (n + 1) / 2 pairs of parts
-    parts = filed.groupBy("filed").agg(F.ceil(F.count(F.lit(1)) / PART_SETS).cast("int").alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(part, other).alias("one"), F.greatest(part, other).alias("other")))
-    blocks = (
-        sets.select("set_id", "elements", F.explode("filed").alias("filed"))
-        .join(parts, "filed", "left")
-        .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .select("set_id", "elements", "filed", F.explode(meets).alias("meets"))
-    )
-    links = stored(blocks.groupBy("filed", "meets").applyInArrow(_link, "a bigint, b bigint"), "shingle_join")
+    sets = _with_texts(docs, possible, classes).mapInArrow(_sets, "set_id bigint, filed array<bigint>, elements array<bigint>")
+    links = stored(_meetings(sets, possible).groupBy("filed", "meets").applyInArrow(_link, "a bigint, b bigint"), "shingle_join")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     groups = connected_components(both.select(F.col("a").alias("node")), both)
     linked = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
