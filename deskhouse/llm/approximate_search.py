@@ -105,20 +105,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, tables: int
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if asking.num_rows and held.num_rows:
             q, v = matrix(asking["embedding"]), matrix(held["embedding"])
-            shared = min(q.shape[1], v.shape[1])
             asks, ids = asking["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-            by_id = np.argsort(ids, kind="stable")
-            ids, v = ids[by_id], np.ascontiguousarray(v[by_id, :shared].T)
+            width = max(q.shape[1], v.shape[1])
+            q, v = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (q, v))
+            lengths = np.linalg.norm(v, axis=1).max()
             for start in range(0, len(q), 256):
-                some = asks[start : start + 256]
-                scores = q[start : start + 256, :shared] @ v
-                scores[some[:, None] == ids] = -np.inf
-                for own_id, row in zip(some, scores, strict=True):
-                    # all that tie with the k-th stay, so that the smaller ids can win
-                    near = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k]) if len(row) > k else np.arange(len(row))
-                    near = near[np.argsort(-row[near], kind="stable")][:k]
-                    near = near[row[near] > -np.inf]
-                    found.append((np.full(len(near), own_id), ids[near], row[near]))
+                rough = q[start : start + 256] @ v.T
+                rough[asks[start : start + 256, None] == ids] = -np.inf
+                for own_id, query, row in zip(asks[start:], q[start:], rough, strict=False):
+                    # matrix products round differently from place to place, so all that
+                    # may be among the k best are summed again in one fixed order
+                    least = np.partition(row, len(row) - k)[len(row) - k] if len(row) > k else -np.inf
+                    near = np.flatnonzero((row >= least - 1e-12 * width * lengths * np.linalg.norm(query)) & (row > -np.inf))
+                    score = (v[near] * query).sum(axis=1)
+                    best = np.lexsort((ids[near], -score))[:k]
+                    found.append((np.full(len(best), own_id), ids[near[best]], score[best]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     keys = ("bucket", "part", "block")

@@ -113,10 +113,11 @@ class QualityModel:
 
 
 def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """``labels`` has 1, 0, or NaN for unlabelled rows of both views.  Every fourth
-    labelled row is kept for weighing the views."""
-    known = np.flatnonzero(~np.isnan(labels))
-    held, taught = known[::4], np.setdiff1d(known, known[::4])
+    """``labels`` has 1, 0, or NaN for unlabelled rows of both views.  A quarter
+    of the labelled rows of either kind is kept for weighing the views."""
+    rng = np.random.default_rng(11)
+    held = np.concatenate([rng.permutation(np.flatnonzero(labels == kind))[::4] for kind in (0, 1)])
+    taught = np.setdiff1d(np.flatnonzero(~np.isnan(labels)), held)
     unknown = np.flatnonzero(np.isnan(labels))
     own = [labels.copy(), labels.copy()]  # each view's labels with what the other taught it
     for _ in range(rounds + 1):
@@ -139,8 +140,8 @@ def _views(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS, unlabelled: int = UNLABELLED_DOCUMENTS) -> QualityModel | None:
     """Fits the classifier on at most ``labelled`` documents with a label and as many
-    as ``unlabelled`` others, those with the smallest hashes of their ids.  None if
-    the labelled ones aren't of both kinds."""
+    as ``unlabelled`` others, those with the smallest hashes of their ids.  None
+    if there aren't at least two of either kind."""
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     given = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     given = given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(*by_hash).limit(labelled)
@@ -158,7 +159,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABE
     sample = docs.select("doc_id", "text", "lang", "source", "n_chars").join(chosen, "doc_id").mapInArrow(features, "doc_id bigint, label double, features array<float>").toArrow()
     sample = sample.sort_by("doc_id")
     known = sample["label"].to_numpy()
-    if len(set(known[~np.isnan(known)][::4])) < 2 or len(known) < 8:
+    if min((known == 0).sum(), (known == 1).sum()) < 2:
         return None
     both = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return co_train((both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]), known)

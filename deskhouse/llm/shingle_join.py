@@ -33,10 +33,11 @@ PART_SETS = 1024
 #: Up to so many candidates (16 bytes each) are sent to all executors rather than
 #: shuffling the texts to them.
 BROADCAST_ROWS = 4_000_000
-#: Hashed cells in which a set's elements are counted for a first comparison.
+#: Least number of hashed cells in which a set's elements are counted for a first
+#: comparison; larger sets have half as many cells as elements, or more.
 CELLS = 256
 #: Rows of an Arrow batch that a task builds before handing it on.
-OUT_ROWS = 1 << 20
+OUT_ROWS = 1 << 18
 
 
 def set_id(elements: np.ndarray) -> np.int64:
@@ -92,33 +93,46 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part["set_id"], part["filed"], elements], ["set_id", "filed", "elements"])
 
 
+def cell_counts(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each cell.  Their number is a power of two and
+    follows the set's size, so that a count never comes near 255."""
+    cells = max(CELLS, 1 << (len(elements) // 2).bit_length())
+    return np.bincount((elements >> np.uint64(17)).astype(np.int64) % cells, minlength=cells).astype(np.uint8)
+
+
 def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the text by the size of its set and the counts of its cells, up to 255."""
+    """Replaces the text by the size of its set and its cell counts."""
     for batch in batches:
-        part, sets = _wanted_sets(batch)
-        counts = [np.minimum(np.bincount((s >> np.uint64(17)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8).tobytes() for s in sets]
-        yield pa.record_batch([part["set_id"], part["filed"], pa.array(list(map(len, sets)), pa.int64()), pa.array(counts, pa.binary())], ["set_id", "filed", "size", "cells"])
-
-
-def possible_partners(sizes: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """Which sets may be similar to another one, going by their cells.  Sets of a and
-    b elements that are similar differ in at most (a + b) / 7, and so do their counts."""
-    cells = cells.astype(np.int16)
-    coarse = cells.reshape(len(cells), 32, -1).sum(axis=2)
-    possible = np.zeros(len(sizes), bool)
-    for i in range(len(sizes) - 1):
-        others = i + 1 + np.flatnonzero(4 * np.minimum(sizes[i + 1 :], sizes[i]) >= 3 * np.maximum(sizes[i + 1 :], sizes[i]))
-        if possible[i]:
-            others = others[~possible[others]]
-        for counts in (coarse, cells):
-            others = others[7 * np.abs(counts[others] - counts[i]).sum(axis=1, dtype=np.int64) <= sizes[others] + sizes[i]]
-        possible[others] = True
-        possible[i] |= len(others) > 0
+        for start in range(0, batch.num_rows, 2048):
+            part, sets = _wanted_sets(batch.slice(start, 2048))
+            counts = pa.array([cell_counts(s).tobytes() for s in sets], pa.binary())
+            yield pa.record_batch([part["set_id"], part["filed"], pa.array(list(map(len, sets)), pa.int64()), counts], ["set_id", "filed", "size", "cells"])
+
+
+def possible_partners(sizes: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
+    """Which sets may be similar to another one, going by their cell counts.  Similar
+    sets of a and b elements differ in at most (a + b) / 7, and so do their counts.
+    Sizes of similar sets are close, so that one has at most twice as many cells."""
+    possible, widths = np.zeros(len(sizes), bool), np.array(list(map(len, cells)))
+    for width in np.unique(widths):
+        same = np.flatnonzero(widths == width)
+        rows = np.r_[same, np.flatnonzero(widths == 2 * width)]
+        # cell numbers are remainders, so the upper half folds onto the lower
+        counts = np.stack([cells[r].reshape(-1, width).sum(axis=0, dtype=np.int16) for r in rows])
+        coarse, size = counts.reshape(len(rows), 32, -1).sum(axis=2), sizes[rows]
+        for i in range(len(same)):
+            others = i + 1 + np.flatnonzero(4 * np.minimum(size[i + 1 :], size[i]) >= 3 * np.maximum(size[i + 1 :], size[i]))
+            if possible[rows[i]]:
+                others = others[~possible[rows[others]]]
+            for view in (coarse, counts):
+                others = others[7 * np.abs(view[others] - view[i]).sum(axis=1, dtype=np.int64) <= size[others] + size[i]]
+            possible[rows[others]] = True
+            possible[rows[i]] |= len(others) > 0
     return possible
 
 
 def _keep_possible(block: pa.Table) -> pa.Table:
-    cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint8).reshape(-1, CELLS)
+    cells = [np.frombuffer(c, np.uint8) for c in block["cells"].to_pylist()]
     return block.select(["set_id", "filed"]).filter(pa.array(possible_partners(block["size"].to_numpy(), cells)))
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 #: Words of a shingle.
 SHINGLE_WORDS = 5
 #: Bytes of text that are hashed at once; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
