@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskhouse.llm.common import bound_batches
 from deskhouse.llm.html_blocks import page_blocks
 from deskhouse.llm.page_layouts import MAIN, OTHER, example_pages
 from deskhouse.llm.shingles import word_hashes
@@ -186,6 +187,8 @@ def main_text(html: Column, labeller: Labeller) -> Column:
     breaks.  Empty for NULL, empty and text-free pages and where no block belongs
     to an article."""
 
+    bound_batches()
+
     def extract(pages: pa.Array) -> pa.Array:
         texts = []
         for start in range(0, len(pages), 512):

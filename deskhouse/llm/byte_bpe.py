@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskhouse.llm.common import bound_batches
+
 #: How the rank files' tokenizers split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -108,6 +110,8 @@ def encode_texts(text: Column, rank_file: str) -> Column:
     """Token ids of each whole text as array<int>; a NULL text counts as empty
     and gives an empty array.  ``rank_file`` must be readable on the executors."""
 
+    bound_batches()
+
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(rank_file)
         ids = [np.asarray(codec.encode(t.as_py() or ""), dtype=np.int32) for t in texts]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.session import run_folder
@@ -10,6 +10,14 @@ from deskhouse.session import run_folder
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows go to Python in batches of about this size, so that long texts don't add up.
+BATCH_BYTES = "4m"
+
+
+def bound_batches() -> None:
+    """Makes the current session send Arrow batches by size, not only by row count."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet into a fresh folder below the session's shared

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskhouse.llm.common import bound_batches
 from deskhouse.llm.shingles import text_chunks, word_hashes
 
 #: Token 0 stands before and after a text, then come shapes, then frequent words.
@@ -138,6 +139,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ignored.  Texts without words and NULL texts have no tokens, a sum of 0 and a
     NULL mean.
     """
+    bound_batches()
     docs = docs.select("doc_id", "text")
     frequent = frequent_words(docs)
     learnt = WindowNetwork().fit(window_counts(docs, frequent)).log_probabilities().astype(np.float32).ravel()

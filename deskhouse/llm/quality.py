@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskhouse.llm.common import bound_batches
 from deskhouse.llm.shingles import text_chunks, word_hashes
 
 #: Bounds of the samples that the classifier is fitted on.
@@ -142,6 +143,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABE
     """Fits the classifier on at most ``labelled`` documents with a label and as many
     as ``unlabelled`` others, those with the smallest hashes of their ids.  None
     if there aren't at least two of either kind."""
+    bound_batches()
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     given = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     given = given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(*by_hash).limit(labelled)
@@ -174,6 +176,8 @@ def classify(docs: DataFrame, model: QualityModel | None, least: float = 0.5) ->
     if model is None:
         return docs.withColumn("quality_score", F.lit(1.0)).withColumn("keep", F.lit(True))
 
+    bound_batches()
+
     def score(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
         return pa.array(model.probability(text_features(text), metadata_features(lang, source, n_chars)), pa.float64())
 

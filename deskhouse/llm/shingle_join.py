@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskhouse.llm.common import stored
+from deskhouse.llm.common import bound_batches, stored
 from deskhouse.llm.shingles import mixed, shingle_sets
 from deskhouse.llm.signatures import signatures
 from deskhouse.operators.graph import connected_components
@@ -53,14 +53,18 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(signature, set) rows; equal sets of a batch give theirs once."""
+    """(signature, set) rows; equal sets met one soon after the other give
+    theirs once, so that many copies of a text make few rows."""
 
     def rows(found: list[tuple[np.int64, np.ndarray]]) -> pa.RecordBatch:
         sets = np.repeat(np.array([s for s, _ in found], np.int64), [len(x) for _, x in found])
         return pa.record_batch([pa.array(np.concatenate([x for _, x in found]).view(np.int64)), pa.array(sets)], ["signature", "set_id"])
 
+    seen: set[np.int64] = set()
     for batch in batches:
-        seen, found, n = set(), [], 0
+        found, n = [], 0
+        if len(seen) > 200_000:
+            seen.clear()
         for elements in shingle_sets(batch["text"]):
             own = set_id(elements)
             if not len(elements) or own in seen:
@@ -215,6 +219,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     with equal text give equal rows; with different texts, each row has its own
     text's group.
     """
+    bound_batches()
     docs = docs.select("doc_id", "text")
     profiles = stored(docs.mapInArrow(_profiles, "doc_id bigint, n_shingles bigint, set_id bigint"), "shingle_join")
     classes = stored(profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "shingle_join")

@@ -15,6 +15,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deskhouse.llm.common import bound_batches
+
 #: White space as in Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xA0  -     　"
 _SPLITS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
@@ -92,6 +94,8 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
     """Number of tokens of each whole text as bigint; 0 for NULL and empty texts.
     ``tokenizer_file`` must be readable on the executors."""
 
+    bound_batches()
+
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(tokenizer_file)
         return pa.array([counter.count(t.as_py() or "") for t in texts], pa.int64())
