@@ -31,7 +31,8 @@ def normalize_missing(c: Column, tokens=config.MISSING_TOKENS) -> Column:
 def parse_integer(c: Column) -> tuple[Column, Column]:
     """Whole number text (``3`` or ``3.0``) to ``bigint``; ``3.5`` or text is bad."""
     dec = c.try_cast("decimal(38,10)")
-    whole = dec.isNotNull() & (dec == F.floor(dec))
+    # the decimal keeps ten digits of a fraction, so later ones are looked for in the text
+    whole = dec.isNotNull() & (dec == F.floor(dec)) & ~c.rlike(r"\.\d*[1-9]\d*\s*$")
     value = F.when(whole, dec.try_cast("bigint"))
     bad = c.isNotNull() & value.isNull()
     return value, bad

@@ -6,10 +6,10 @@ gradient-boosted tree ensemble (Spark ML, distributed training).  Features:
 * the overdue rule computed from the times (to the closing time, or to the
   file's arrival while open), elapsed days and hours, open/closed;
 * calendar position of the creation time and the export lag;
-* the export file's flag rate among training rows (target encoding by
-  ``source_file``, smoothed toward the overall rate; files use different
-  spellings of the flag, which the cleaning rules read differently);
-* indexed categories: status, group, request type, both units.
+* the flag's rate among training rows (smoothed toward the overall rate) for
+  the export file, since files use different spellings of the flag, and for
+  each category: status, group, request type and both units.  Categories may
+  thus have any number of values.
 
 Held-out rows are chosen by a caller-supplied predicate and never reach the
 target encoding or the trainer.
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from deskhouse.functions import dates as D
 from deskhouse.functions.rules import is_overdue, rename_department
 
-CATEGORICAL = ("status", "group_", "request_type", "resp_unit", "init_unit")
+CATEGORICAL = ("source_file", "status", "group_", "request_type", "resp_unit", "init_unit")
 
 
 def overdue_features(state: DataFrame) -> DataFrame:
@@ -54,12 +54,11 @@ def overdue_features(state: DataFrame) -> DataFrame:
     )
 
 
-def _file_rate(train: DataFrame, prior_weight: float = 5.0) -> DataFrame:
-    """Smoothed flag rate per export file over the training rows."""
-    overall = train.agg(F.avg("label")).scalar()
-    per_file = train.groupBy("source_file").agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
-    rate = (F.col("_pos") + F.lit(prior_weight) * overall) / (F.col("_n") + F.lit(prior_weight))
-    return per_file.select("source_file", rate.alias("file_rate"))
+def _flag_rates(train: DataFrame, column: str, overall: float, prior_weight: float = 5.0) -> DataFrame:
+    """Smoothed flag rate of each value of ``column`` over the training rows."""
+    counts = train.groupBy(column).agg(F.sum("label").alias("_pos"), F.count(F.lit(1)).alias("_n"))
+    rate = (F.col("_pos") + prior_weight * overall) / (F.col("_n") + prior_weight)
+    return counts.select(column, rate.alias(f"{column}_rate"))
 
 
 def predict_exported_overdue(state: DataFrame, is_test: Column, seed: int = 7) -> DataFrame:
@@ -68,14 +67,14 @@ def predict_exported_overdue(state: DataFrame, is_test: Column, seed: int = 7) -
     never sees them."""
     feats = overdue_features(state).withColumn("_test", is_test)
     train = feats.where(~F.col("_test"))
-    test = feats.where(F.col("_test"))
-    rates = _file_rate(train)
-    train_e = train.join(rates, "source_file", "left").na.fill({"file_rate": 0.5})
-    test_e = test.join(rates, "source_file", "left").na.fill({"file_rate": 0.5})
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    numeric = ["computed", "days", "hours", "is_open", "hour", "weekday", "lag", "exports", "file_rate"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in CATEGORICAL], outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, maxBins=64, seed=seed)
-    model = Pipeline(stages=indexers + [assembler, gbt]).fit(train_e)
+    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    for column in CATEGORICAL:
+        rates = _flag_rates(train, column, overall)
+        feats = feats.join(rates, column, "left").na.fill({f"{column}_rate": overall})
+    numeric = ["computed", "days", "hours", "is_open", "hour", "weekday", "lag", "exports"]
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_rate" for c in CATEGORICAL], outputCol="features")
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=seed)
+    model = Pipeline(stages=[assembler, gbt]).fit(feats.where(~F.col("_test")))
+    test_e = feats.where(F.col("_test"))
     scored = model.transform(test_e)
     return scored.select("number", vector_to_array("probability")[1].cast("double").alias("probability"))

@@ -10,26 +10,34 @@ partitioned by number; both windows share one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskhouse.schemas import FACT_COLUMNS, STATE_COLUMNS
 
+#: Columns that decide first between differing rows of one file.
+STATE_ORDER = ("closing_date", "status", "responsible", "responsibles_department", "group_", "tag")
 STATE_FIELDS = ("status", "closing_date", "responsible", "responsibles_department", "group_", "tag")
 
 
+def arrival_order() -> Column:
+    """Orders the rows of a ticket by arrival, then file name, then content, so that
+    the greatest row is the same whatever order rows are read in."""
+    rest = [c for c in FACT_COLUMNS if c != "number" and c not in STATE_ORDER]
+    return F.struct("arrived_at", "source_file", *STATE_ORDER, *rest)
+
+
 def latest_ticket_state(rows: DataFrame) -> DataFrame:
     """One row per non-NULL number from the file with the latest arrival
-    (ties: greatest file name), plus the number of distinct accepted files
+    (ties: greatest file name, then greatest content), plus the number of distinct accepted files
     holding the number.
 
     ``rows`` are cleaned lines of accepted files with ``source_file`` and
     ``arrived_at``."""
     keyed = rows.where(F.col("number").isNotNull())
     payload = F.struct(*[F.col(c) for c in FACT_COLUMNS[1:]], F.col("source_file"), F.col("arrived_at"))
-    order = F.struct(F.col("arrived_at"), F.col("source_file"))
     agg = keyed.groupBy("number").agg(
-        F.max_by(payload, order).alias("_s"),
+        F.max_by(payload, arrival_order()).alias("_s"),
         F.count_distinct("source_file").alias("export_count"),
     )
     cols = [F.col("number")] + [F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:-1]] + [F.col("export_count")]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.operators.state import latest_ticket_state
+from deskhouse.operators.state import arrival_order, latest_ticket_state
 from deskhouse.schemas import FACT_COLUMNS, STATE_COLUMNS
 from deskhouse.sources.versioned import VersionedTable
 
@@ -73,9 +73,8 @@ def merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     sides, with export counts added (the two sides hold disjoint files)."""
     both = stored.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS))
     payload = F.struct(*[F.col(c) for c in FACT_COLUMNS[1:]], F.col("source_file"), F.col("arrived_at"))
-    order = F.struct(F.col("arrived_at"), F.col("source_file"))
     agg = both.groupBy("number").agg(
-        F.max_by(payload, order).alias("_s"), F.sum("export_count").cast("bigint").alias("export_count")
+        F.max_by(payload, arrival_order()).alias("_s"), F.sum("export_count").cast("bigint").alias("export_count")
     )
     cols = [F.col("number")] + [F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:-1]] + [F.col("export_count")]
     return agg.select(*cols)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskhouse import config
 from deskhouse.functions import dates as D
-from deskhouse.operators import analytics, companies, graph, ml, quality, shipping, state
+from deskhouse.operators import analytics, catalog, companies, graph, ml, quality, shipping, state
 from deskhouse.plans import inputs
 from deskhouse.plans.warehouse_jobs import repaired_tags
 from deskhouse.schemas import STATE_COLUMNS
@@ -95,7 +95,7 @@ def distinct_people_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_exported_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit model of the exported overdue flag; tickets whose number is
     divisible by 5 are held out and scored."""
-    return ml.predict_exported_overdue(inputs.latest_state(spark, tables_dir), (F.col("number") % 5) == 0)
+    return ml.predict_exported_overdue(inputs.materialize(spark, inputs.latest_state(spark, tables_dir), "overdue_model"), (F.col("number") % 5) == 0)
 
 
 def co_executor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,11 +175,17 @@ def ticket_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_by_container(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.count_by_container(table_io.read_export_nw(spark, tables_dir))
+    """Rows per container, also published as a SQL view of this name."""
+    counts = shipping.count_by_container(table_io.read_export_nw(spark, tables_dir))
+    catalog.publish_views({"count_by_container": counts})
+    return counts
 
 
 def distinct_export_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shipping.distinct_export_periods(table_io.read_export_nw(spark, tables_dir))
+    """Month and year pairs, also published as a SQL view of this name."""
+    periods = shipping.distinct_export_periods(table_io.read_export_nw(spark, tables_dir))
+    catalog.publish_views({"distinct_export_periods": periods})
+    return periods
 
 
 def container_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +217,10 @@ def container_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return companies.distinct_companies(table_io.read_reference_inn(spark, tables_dir))
+    """Distinct companies, also published as a SQL view of this name."""
+    found = companies.distinct_companies(table_io.read_reference_inn(spark, tables_dir))
+    catalog.publish_views({"distinct_companies": found})
+    return found
 
 
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

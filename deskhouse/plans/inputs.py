@@ -69,8 +69,9 @@ def combined_for_report(spark: SparkSession, tables_dir: str, as_of, mode: str,
 
 
 def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per ticket number."""
-    return state.latest_ticket_state(accepted_rows(spark, tables_dir))
+    """One current row per ticket number, as a plan that reads only the columns a
+    job uses; nothing is stored."""
+    return state.latest_ticket_state(ingest.accepted_rows(*inbox(spark, tables_dir)))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def build_ticket_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_sorted_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide rows stored range-partitioned and sorted by initiator."""
     root = os.path.join(run_folder(spark, "write_sorted_wide_table"), "combined_requests")
-    write_sorted_table(inputs.combined(spark, tables_dir), root, "initiator")
+    write_sorted_table(inputs.combined(spark, tables_dir), root, "initiator", then_by=("request_number",))
     return read_sorted_table(spark, root).select(*WIDE_COLUMNS)
 
 

@@ -50,21 +50,26 @@ def listing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 def batch_lines(batch_listing: DataFrame) -> DataFrame:
-    """Raw lines from the folders the batch's listing rows name (a handful
-    per batch, so their paths are collected)."""
+    """Raw lines of the listed files, each file's from the folder that its own row
+    names (a handful per batch, so their paths are collected)."""
     spark = batch_listing.sparkSession
-    paths = sorted(r["lines_path"] for r in batch_listing.select("lines_path").distinct().collect() if r["lines_path"])
-    if not paths:
-        return spark.createDataFrame([], RAW_EXPORT_SCHEMA)
-    return spark.read.schema(RAW_EXPORT_SCHEMA).parquet(*paths)
+    lines = spark.createDataFrame([], RAW_EXPORT_SCHEMA)
+    for (path,) in batch_listing.select("lines_path").where("lines_path is not null").distinct().collect():
+        names = batch_listing.where(F.col("lines_path") == path).select(F.col("file_name").alias("source_file"))
+        folder = spark.read.schema(RAW_EXPORT_SCHEMA).parquet(path)
+        lines = lines.unionByName(folder.join(names, "source_file", "left_semi"))
+    return lines
 
 
 def judge_batch(batch_listing: DataFrame, lines: DataFrame | None, seen_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(verdicts, accepted rows) of the batch's files not judged before.
-    ``lines`` None reads the batch's own landed lines."""
+    ``lines`` None reads the batch's own landed lines.  Of a file that landed more
+    than once in the batch, only the first landing counts."""
+    first = F.min_by(F.struct(*batch_listing.columns), F.struct("arrived_at", "file_id", *(c for c in batch_listing.columns if c == "lines_path")))
+    landed = batch_listing.groupBy("file_name").agg(first.alias("first")).select("first.*")
     if lines is None:
-        lines = batch_lines(batch_listing)
-    listing = batch_listing.select(*[f.name for f in LISTING_SCHEMA.fields]).dropDuplicates(["file_name"])
+        lines = batch_lines(landed)
+    listing = landed.select(*[f.name for f in LISTING_SCHEMA.fields])
     if seen_files is not None:
         listing = listing.join(seen_files.select("file_name"), "file_name", "left_anti")
     names = listing.select(F.col("file_name").alias("_f"))
