@@ -125,7 +125,8 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     """The UTF-8 bytes behind each array of token ids as binary; NULL for NULL."""
 
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
-        return pa.array([None if r.as_py() is None else codec.decode(r.values.to_pylist()) for r in rows], pa.binary())
+        codec, ends, tokens = _codec(rank_file), rows.offsets.to_numpy(), rows.values.to_numpy(zero_copy_only=False)
+        given = rows.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array([codec.decode(tokens[a:b].tolist()) if g else None for a, b, g in zip(ends[:-1], ends[1:], given, strict=True)], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
