@@ -129,4 +129,5 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
         given = rows.is_valid().to_numpy(zero_copy_only=False)
         return pa.array([codec.decode(tokens[a:b].tolist()) if g else None for a, b, g in zip(ends[:-1], ends[1:], given, strict=True)], pa.binary())
 
-    return F.arrow_udf(decode, "binary")(ids)
+    # not handed over as it is: Spark would run an encoding once more inside this call
+    return F.arrow_udf(decode, "binary")(F.when(ids.isNotNull(), ids))
