@@ -237,3 +237,35 @@ def co_executor_pairs(state: DataFrame) -> DataFrame:
     b = teams.select("number", F.col("person").alias("person_b"))
     pairs = a.join(b, "number").where(F.col("person_a") < F.col("person_b"))
     return pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("tickets"))
+
+
+def peak_open_tickets(state: DataFrame) -> DataFrame:
+    """Per assignee the largest number of tickets open at one moment, the earliest such
+    moment and the number of tickets that are ever open.
+
+    A ticket is open from its creation up to, but not at, its closing.  Openings and
+    closings are summed within each day first; the days of an assignee are then few,
+    so an assignee with very many tickets is spread over tasks."""
+    end = F.col("closing_date")
+    opened = state.where(F.col("responsible").isNotNull() & F.col("creation_date").isNotNull() & (end.isNull() | (end > F.col("creation_date"))))
+    event = lambda moment, change, begun: F.struct(F.col(moment).alias("moment"), F.lit(change).alias("change"), F.lit(begun).alias("begun"))
+    changes = (
+        opened.select("responsible", F.inline(F.array(event("creation_date", 1, 1), event("closing_date", -1, 0))))
+        .where(F.col("moment").isNotNull())
+        .groupBy("responsible", "moment")
+        .agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+        .withColumn("day", F.to_date("moment"))
+    )
+    within = Window.partitionBy("responsible", "day").orderBy("moment").rowsBetween(Window.unboundedPreceding, 0)
+    days = (
+        changes.withColumn("open", F.sum("change").over(within))
+        .groupBy("responsible", "day")
+        .agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"), F.min(F.struct((-F.col("open")).alias("fewer"), "moment")).alias("highest"))
+    )
+    earlier = Window.partitionBy("responsible").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.coalesce(F.sum("change").over(earlier), F.lit(0)) - F.col("highest.fewer")
+    return (
+        days.select("responsible", "begun", peak.alias("peak"), F.col("highest.moment").alias("moment"))
+        .groupBy("responsible")
+        .agg(F.max("peak").alias("peak"), F.min(F.struct((-F.col("peak")).alias("fewer"), "moment"))["moment"].alias("peak_at"), F.sum("begun").alias("tickets"))
+    )

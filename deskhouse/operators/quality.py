@@ -216,3 +216,33 @@ def ticket_field_quality_report(fact: DataFrame) -> DataFrame:
         F.col("untrimmed").cast("bigint"),
         case_variants.alias("case_variants"),
     )
+
+
+def rows_by_files(rows: DataFrame) -> DataFrame:
+    """How many distinct fact rows (``n``) are held by the same ``files``, each file with
+    its arrival and its copies of the row, in order of arrival.  Files are mostly sent
+    again as a whole, so this is far smaller than the fact."""
+    held = F.struct("arrived_at", "source_file", "copies")
+    return (
+        rows.groupBy(*FACT_COLUMNS, "source_file", "arrived_at")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy(*FACT_COLUMNS)
+        .agg(F.array_sort(F.collect_list(held)).alias("files"))
+        .groupBy("files")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def resent_rows(by_files: DataFrame) -> DataFrame:
+    """One row per pair of files with equal rows, from the result of ``rows_by_files``:
+    how much of the earlier file the later one repeats."""
+    sizes = by_files.select("n", F.explode("files").alias("f")).groupBy(F.col("f.source_file").alias("source_file")).agg(F.sum("n").alias("distinct_rows"))
+    pairs = (
+        by_files.where(F.size("files") > 1)
+        .select("n", "files", F.posexplode("files").alias("place", "one"))
+        .select("n", "one", F.explode(F.slice("files", F.col("place") + 2, F.size("files"))).alias("later"))
+        .groupBy(F.col("one.source_file").alias("source_file"), F.col("later.source_file").alias("later_file"))
+        .agg(F.sum("n").alias("shared_rows"), F.sum(F.col("n") * F.col("later.copies")).alias("repeated_rows"))
+    )
+    complete = F.col("shared_rows") == F.col("distinct_rows")
+    return pairs.join(sizes, "source_file").select("source_file", "later_file", "distinct_rows", "shared_rows", complete.alias("complete"), "repeated_rows")

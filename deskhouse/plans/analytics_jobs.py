@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskhouse import config
 from deskhouse.functions import dates as D
-from deskhouse.operators import analytics, catalog, companies, graph, ml, quality, shipping, state
+from deskhouse.operators import analytics, catalog, companies, graph, ingest, ml, quality, shipping, state
 from deskhouse.plans import inputs
 from deskhouse.plans.warehouse_jobs import repaired_tags
 from deskhouse.schemas import STATE_COLUMNS
@@ -67,6 +67,11 @@ def responsible_workload(spark: SparkSession, tables_dir: str, as_of=config.DEFA
     return analytics.responsible_workload(inputs.latest_state(spark, tables_dir), as_of)
 
 
+def peak_open_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each assignee's highest number of tickets open at once, for capacity planning."""
+    return analytics.peak_open_tickets(inputs.latest_state(spark, tables_dir))
+
+
 def department_handoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.department_handoffs(inputs.latest_state(spark, tables_dir))
 
@@ -171,6 +176,12 @@ def ticket_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def resent_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accepted files of which the later repeats rows of the earlier."""
+    rows = ingest.accepted_rows(*inputs.inbox(spark, tables_dir))
+    return quality.resent_rows(inputs.materialize(spark, quality.rows_by_files(rows), "resent_export_rows"))
+
+
 # Shipping and company models.
 
 
@@ -241,3 +252,13 @@ def company_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = ref.select("company_inn", company_name_key(F.col("company_name_unified")).alias("key"))
     comps = graph.components_of_groups(members, "company_inn", "key")
     return comps.select(F.col("node").alias("company_inn"), F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))
+
+
+def build_company_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per real tax number, written as a table and read back."""
+    return inputs.materialize(spark, companies.company_master(table_io.read_reference_inn(spark, tables_dir)), "company_master")
+
+
+def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company names one or two edits apart, as candidates for unifying them."""
+    return companies.similar_company_names(table_io.read_reference_inn(spark, tables_dir))

@@ -192,3 +192,18 @@ def test_co_executor_pairs(spark, state):
             pairs[(a, b)] += 1
     got = analytics.co_executor_pairs(df)
     assert _spark_rows(got, ["person_a", "person_b", "tickets"]) == collections.Counter({k + (v,): 1 for k, v in pairs.items()})
+
+
+def test_peak_open_tickets(state):
+    df, rows = state
+    spans = collections.defaultdict(list)
+    for r in rows:
+        start, end = r["creation_date"], r["closing_date"]
+        if r["responsible"] is not None and start is not None and (end is None or end > start):
+            spans[r["responsible"]].append((start, end or dt.datetime.max))
+    want = collections.Counter()
+    for name, own in spans.items():
+        at = {m: sum(a <= m < b for a, b in own) for m, _ in own}
+        peak = max(at.values())
+        want[name, peak, min(m for m, n in at.items() if n == peak), len(own)] += 1
+    assert _spark_rows(analytics.peak_open_tickets(df), ["responsible", "peak", "peak_at", "tickets"]) == want
