@@ -84,14 +84,36 @@ def closed_with_hours(state: DataFrame) -> DataFrame:
     return closed.withColumn("hours", D.hours_between(F.col("creation_date"), F.col("closing_date")))
 
 
-def resolution_time_by_type(state: DataFrame) -> DataFrame:
-    """Exact count, mean, median and maximum resolution hours per request type."""
-    c = closed_with_hours(state)
-    return c.groupBy("request_type").agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.avg("hours").alias("avg_hours"),
-        F.median("hours").alias("median_hours"),
-        F.max("hours").alias("max_hours"),
+def resolution_times(state: DataFrame) -> DataFrame:
+    """How many tickets of each request type took how many hours."""
+    return closed_with_hours(state).groupBy("request_type", "hours").agg(F.count(F.lit(1)).alias("n"))
+
+
+def resolution_time_by_type(times: DataFrame) -> DataFrame:
+    """Exact count, mean, median and maximum resolution hours per request type from
+    :func:`resolution_times`, which is read twice.
+
+    A type may have very many different times.  Counts by whole hours show in which
+    of them its middle lies; only times within those are put in order."""
+    same_type = Window.partitionBy("request_type")
+    by_hour = times.groupBy("request_type", F.floor("hours").alias("hour")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("hours") * F.col("n")).alias("total"), F.max("hours").alias("longest")
+    )
+    before = lambda order: F.sum("n").over(same_type.orderBy(order)) - F.col("n")
+    # the middle one of an odd number of tickets, or the middle two
+    low, high = F.floor((F.col("tickets") - 1) / 2), F.floor(F.col("tickets") / 2)
+    holds = lambda place: (F.col("before") <= place) & (place < F.col("before") + F.col("n"))
+    middle = by_hour.withColumn("tickets", F.sum("n").over(same_type)).withColumn("before", before("hour")).where(holds(low) | holds(high))
+    middle = middle.select(F.col("request_type").alias("_type"), F.col("hour").alias("_hour"), F.col("before").alias("_before"), "tickets")
+    near = times.join(middle, F.col("request_type").eqNullSafe(F.col("_type")) & (F.floor("hours") == F.col("_hour")))
+    same_hour = Window.partitionBy("request_type", "_hour").orderBy("hours")
+    near = near.withColumn("before", F.col("_before") + F.sum("n").over(same_hour) - F.col("n")).where(holds(low) | holds(high))
+    medians = near.groupBy(F.col("request_type").alias("_type")).agg(((F.min("hours") + F.max("hours")) / 2).alias("median_hours"))
+    totals = by_hour.groupBy("request_type").agg(
+        F.sum("n").alias("tickets"), (F.sum("total") / F.sum("n")).alias("avg_hours"), F.max("longest").alias("max_hours")
+    )
+    return totals.join(medians, F.col("request_type").eqNullSafe(F.col("_type"))).select(
+        "request_type", "tickets", "avg_hours", "median_hours", "max_hours"
     )
 
 

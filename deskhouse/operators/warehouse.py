@@ -13,6 +13,8 @@ can never match skip the join, so NULL keys cannot pile up in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,15 +42,10 @@ def assign_surrogate_keys(df: DataFrame, natural_key: list[str], id_col: str) ->
 def name_rows(fact: DataFrame) -> DataFrame:
     """(dimension, name) for every name occurrence of the fact, NULLs dropped.
     People also take every co-executor name."""
-    arrays = []
-    for dim, cols in DIMENSION_SOURCES.items():
-        for c in cols:
-            arrays.append(F.struct(F.lit(dim).alias("dimension"), F.col(c).alias("name")))
-    singles = fact.select(F.explode(F.array(*arrays)).alias("n")).select("n.dimension", "n.name")
-    co = fact.select(
-        F.lit("people").alias("dimension"), F.explode(co_executor_names(F.col("co_executors"))).alias("name")
-    )
-    return singles.unionByName(co).where(F.col("name").isNotNull())
+    named = lambda dim, name: F.struct(F.lit(dim).alias("dimension"), name.alias("name"))
+    singles = F.array(*[named(dim, F.col(c)) for dim, cols in DIMENSION_SOURCES.items() for c in cols])
+    co = F.transform(co_executor_names(F.col("co_executors")), lambda name: named("people", name))
+    return fact.select(F.explode(F.concat(singles, co)).alias("n")).select("n.dimension", "n.name").where(F.col("name").isNotNull())
 
 
 def build_name_dimensions(fact: DataFrame) -> DataFrame:
@@ -101,12 +98,12 @@ def build_responsibles(fact: DataFrame) -> DataFrame:
     return build_role_table(fact, "responsible", "responsibles_department", "responsible_id")
 
 
-def never_matching_key(key: Column, usable: Column, row: list[Column]) -> Column:
-    """``key`` where ``usable`` holds, else a negative value derived from the
-    row.  Ids are non-negative, so such rows never find a partner, yet they
-    spread over all shuffle partitions instead of gathering under one NULL
-    key, and the plan is computed once (no split-and-union)."""
-    salt = F.lit(-1) - F.pmod(F.xxhash64(*row), F.lit(1 << 30))
+def never_matching_key(key: Column, usable: Column, spread_by: tuple[str, ...]) -> Column:
+    """``key`` where ``usable`` holds, else a number derived from the columns in
+    ``spread_by``: such rows spread over all shuffle partitions instead of
+    gathering under one NULL key, and the plan is computed once (no
+    split-and-union).  The join's condition must ask for ``usable`` too."""
+    salt = F.lit(-1) - F.pmod(F.xxhash64(*spread_by), F.lit(1 << 30))
     return F.when(usable, key).otherwise(salt)
 
 
@@ -117,7 +114,7 @@ def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: s
     and get a NULL role id; their join key is salted (see
     :func:`never_matching_key`)."""
     usable = person_id.isNotNull() & F.col("creation_date").isNotNull()
-    keyed = df.withColumn("_pid", never_matching_key(person_id, usable, [F.col(c) for c in df.columns]))
+    keyed = df.withColumn("_pid", never_matching_key(person_id, usable, ("request_number", "creation_date", "closing_date"))).withColumn("_usable", usable)
     r = role.where(F.col("people_id").isNotNull() & F.col("creation_date").isNotNull()).select(
         F.col("people_id").alias("_r_pid"),
         F.col("creation_date").alias("_r_created"),
@@ -126,10 +123,11 @@ def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: s
     )
     cond = (
         (keyed["_pid"] == r["_r_pid"])
+        & keyed["_usable"]
         & (keyed["creation_date"] == r["_r_created"])
         & keyed["closing_date"].eqNullSafe(r["_r_closed"])
     )
-    return keyed.join(r, cond, "left").drop("_r_pid", "_r_created", "_r_closed", "_pid")
+    return keyed.join(r, cond, "left").drop("_r_pid", "_r_created", "_r_closed", "_pid", "_usable")
 
 
 def build_requests(fact: DataFrame, initiators: DataFrame, responsibles: DataFrame) -> DataFrame:
@@ -201,7 +199,7 @@ def build_warehouse(fact: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column) -> dict[str, DataFrame]:
+def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, DataFrame]:
     """The warehouse tables a wide join needs for fact rows created in
     ``[lo, hi)``, exactly as the full build gives them for those rows.
 
@@ -209,12 +207,13 @@ def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column)
     roles and tickets come from the window's rows alone; the co-executor
     list of a ticket number spans all of its rows, so the bridge takes every
     fact row of the window's numbers (a semi-join, any creation time).  The
-    report's cost then follows the window, not the history."""
+    report's cost then follows the window, not the history.  ``store`` may keep
+    both sets of rows, which are read several times."""
     created = F.col("creation_date")
-    in_window = fact.where((created >= lo) & (created < hi))
+    in_window = store(fact.where((created >= lo) & (created < hi)))
     numbers = in_window.where(F.col("number").isNotNull()).select("number").distinct()
-    of_numbers = fact.join(numbers, "number", "left_semi")
-    dims = build_name_dimensions(in_window.unionByName(of_numbers))
+    of_numbers = store(fact.select("number", "co_executors").join(numbers, "number", "left_semi"))
+    dims = build_name_dimensions(in_window.unionByName(of_numbers, allowMissingColumns=True))
     initiators = build_initiators(in_window)
     responsibles = build_responsibles(in_window)
     tables = {name: dimension_table(dims, name) for name in NAME_DIMENSIONS}
@@ -236,21 +235,22 @@ def aggregate_co_executors(bridge: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def left_join_on_key(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """``df`` left-joined to ``other`` on the non-negative id ``key``; rows
-    whose key is NULL join on a salted never-matching key instead, so they
-    do not gather in one shuffle partition."""
-    salted = never_matching_key(F.col(key), F.col(key).isNotNull(), [F.col(c) for c in df.columns])
+def left_join_on_key(df: DataFrame, other: DataFrame, key: str, spread_by: tuple[str, ...]) -> DataFrame:
+    """``df`` left-joined to ``other`` on ``key``; rows whose key is NULL match
+    nothing and are spread over the shuffle partitions by the columns in
+    ``spread_by``, so they do not gather in one."""
+    salted = never_matching_key(F.col(key), F.col(key).isNotNull(), spread_by)
     left = df.withColumn("_jk", salted)
     right = other.withColumnRenamed(key, "_rk")
-    return left.join(right, left["_jk"] == right["_rk"], "left").drop("_jk", "_rk")
+    return left.join(right, (left["_jk"] == right["_rk"]) & left[key].isNotNull(), "left").drop("_jk", "_rk")
 
 
 def _named_role(role: DataFrame, people: DataFrame, department: DataFrame, id_col: str, person_out: str, dept_out: str) -> DataFrame:
     r = role.select(id_col, "people_id", "department_id")
-    p = people.select(F.col("people_id").alias("_p"), F.col("people_name").alias(person_out))
-    d = department.select(F.col("department_id").alias("_d"), F.col("department_name").alias(dept_out))
-    r = r.join(p, r["people_id"] == p["_p"], "left").join(d, r["department_id"] == d["_d"], "left")
+    p = people.select("people_id", F.col("people_name").alias(person_out))
+    d = department.select("department_id", F.col("department_name").alias(dept_out))
+    r = left_join_on_key(r, p, "people_id", (id_col,))
+    r = left_join_on_key(r, d, "department_id", (id_col,))
     return r.select(id_col, person_out, dept_out)
 
 
@@ -264,7 +264,7 @@ def combined_requests(tables: dict[str, DataFrame]) -> DataFrame:
     resp = _named_role(tables["responsibles"], tables["people"], tables["department"], "responsible_id", "responsible", "responsibles_department")
     co = aggregate_co_executors(tables["request_co_executors"], tables["people"])
     out = req.join(status, "status_id", "left").join(group, "group_id", "left").join(tag, "tag_id", "left")
-    out = left_join_on_key(out, init, "initiator_id")
-    out = left_join_on_key(out, resp, "responsible_id")
-    out = left_join_on_key(out, co, "request_number")
+    out = left_join_on_key(out, init, "initiator_id", ("request_number", "creation_date"))
+    out = left_join_on_key(out, resp, "responsible_id", ("request_number", "creation_date"))
+    out = left_join_on_key(out, co, "request_number", ("creation_date", "closing_date", "initiator_id"))
     return out.select(*WIDE_COLUMNS)

@@ -23,7 +23,8 @@ def latest_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     from deskhouse.operators.upsert import TicketStateTable
 
     table = TicketStateTable(os.path.join(run_folder(spark, "latest_ticket_state"), "ticket_state"))
-    table.upsert(spark, inputs.accepted_rows(spark, tables_dir))
+    verdicts = inputs.file_verdicts(spark, tables_dir)
+    table.upsert(spark, inputs.accepted_rows(spark, tables_dir, verdicts), verdicts.where("accepted").select("file_name"))
     return table.read(spark).select(*STATE_COLUMNS)
 
 
@@ -56,7 +57,9 @@ def open_backlog_as_of(spark: SparkSession, tables_dir: str, as_of=config.DEFAUL
 
 
 def resolution_time_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.resolution_time_by_type(inputs.latest_state(spark, tables_dir))
+    return analytics.resolution_time_by_type(
+        inputs.materialize(spark, analytics.resolution_times(inputs.latest_state(spark, tables_dir)), "resolution_times")
+    )
 
 
 def resolution_time_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,13 +135,14 @@ def people_department_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ticket_field_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.ticket_field_quality_report(inputs.fact(spark, tables_dir))
+    return quality.ticket_field_quality_report(inputs.materialize(spark, inputs.fact(spark, tables_dir), "field_quality"))
 
 
 def late_arriving_rows(spark: SparkSession, tables_dir: str, min_days: int = 30) -> DataFrame:
     """Accepted rows that arrived at least ``min_days`` whole days after the
     ticket's creation, with the ticket's first arrival in any file."""
     rows = inputs.accepted_rows(spark, tables_dir).where(F.col("number").isNotNull())
+    rows = inputs.materialize(spark, rows.select("number", "source_file", "creation_date", "arrived_at"), "late_arriving_rows")
     first = rows.groupBy("number").agg(F.min("arrived_at").alias("first_arrival"))
     lag = D.whole_days_between(F.col("creation_date"), F.col("arrived_at"))
     late = (
@@ -178,7 +182,7 @@ def ticket_export_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resent_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of accepted files of which the later repeats rows of the earlier."""
-    rows = ingest.accepted_rows(*inputs.inbox(spark, tables_dir))
+    rows = inputs.accepted_rows(spark, tables_dir)
     return quality.resent_rows(inputs.materialize(spark, quality.rows_by_files(rows), "resent_export_rows"))
 
 

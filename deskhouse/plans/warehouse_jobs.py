@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.operators import quality, warehouse
 from deskhouse.plans import inputs
-from deskhouse.schemas import NAME_DIMENSIONS, WAREHOUSE_KEYS, WAREHOUSE_TABLES, WIDE_COLUMNS
+from deskhouse.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES, WIDE_COLUMNS
 from deskhouse.session import run_folder
 from deskhouse.sources import tables as table_io
 from deskhouse.sources.sinks import read_sorted_table, write_sorted_table
@@ -51,14 +51,13 @@ def build_responsibles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ticket table, written and read back."""
-    t = inputs.warehouse_tables(spark, tables_dir)
+    t = inputs.staged_warehouse_tables(spark, inputs.stored_fact(spark, tables_dir))
     return _written(spark, "build_requests", t["requests"])
 
 
 def build_co_executor_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ticket-to-co-executor bridge, written and read back."""
-    t = inputs.warehouse_tables(spark, tables_dir)
-    return _written(spark, "build_co_executor_bridge", t["request_co_executors"])
+    return _written(spark, "build_co_executor_bridge", warehouse.build_co_executor_bridge(inputs.fact(spark, tables_dir)))
 
 
 def check_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,32 +124,17 @@ def current_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame] | N
     return {name: spark.read.parquet(os.path.join(snap, name)) for name in WAREHOUSE_TABLES}
 
 
-def staged_warehouse_tables(spark: SparkSession, fact: DataFrame) -> dict[str, DataFrame]:
-    """The nine tables with the shared intermediates stored once: the name
-    dimensions (one aggregation feeding five tables) and the role tables
-    (feeding both their own table and the ticket build)."""
-    dims = inputs.materialize(spark, warehouse.build_name_dimensions(fact), "staged_dimensions")
-    initiators = inputs.materialize(spark, warehouse.build_initiators(fact), "staged_initiators")
-    responsibles = inputs.materialize(spark, warehouse.build_responsibles(fact), "staged_responsibles")
-    tables = {name: warehouse.dimension_table(dims, name) for name in NAME_DIMENSIONS}
-    tables["initiators"] = initiators
-    tables["responsibles"] = responsibles
-    tables["requests"] = warehouse.build_requests(fact, initiators, responsibles)
-    tables["request_co_executors"] = warehouse.build_co_executor_bridge(fact)
-    return tables
-
-
 def build_ticket_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the warehouse from the fact as one snapshot, check it and
     publish it only when the checks pass."""
     root = run_folder(spark, "build_ticket_warehouse")
-    return publish_snapshot(spark, staged_warehouse_tables(spark, inputs.fact(spark, tables_dir)), root)
+    return publish_snapshot(spark, inputs.staged_warehouse_tables(spark, inputs.stored_fact(spark, tables_dir)), root)
 
 
 def write_sorted_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide rows stored range-partitioned and sorted by initiator."""
     root = os.path.join(run_folder(spark, "write_sorted_wide_table"), "combined_requests")
-    write_sorted_table(inputs.combined(spark, tables_dir), root, "initiator", then_by=("request_number",))
+    write_sorted_table(inputs.stored_combined(spark, tables_dir), root, "initiator", then_by=("request_number",))
     return read_sorted_table(spark, root).select(*WIDE_COLUMNS)
 
 
@@ -170,5 +154,3 @@ def repair_duplicate_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept.write.mode("errorifexists").parquet(os.path.join(root, "tag"))
     removed.write.mode("errorifexists").parquet(os.path.join(root, "tag_removed"))
     return spark.read.parquet(os.path.join(root, "tag")).select("tag_id", "tag_name")
-
-

@@ -105,7 +105,7 @@ def test_resolution_time(state):
         c, z = r["creation_date"], r["closing_date"]
         if c is not None and z is not None and z >= c:
             groups[r["request_type"]].append((z - c).total_seconds() / 3600)
-    got = {r["request_type"]: r for r in analytics.resolution_time_by_type(df).collect()}
+    got = {r["request_type"]: r for r in analytics.resolution_time_by_type(analytics.resolution_times(df)).collect()}
     assert set(got) == set(groups)
     for k, hs in groups.items():
         s = pd.Series(hs)

@@ -1,12 +1,16 @@
-"""Physical plans stay JVM-side: no Python evaluation and no Cartesian product."""
+"""Physical plans: no Python evaluation or Cartesian product, and what jobs store and read."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from deskhouse import config
+from deskhouse.operators.reports import report_creation_range
 from deskhouse.plans import analytics_jobs as A
 from deskhouse.plans import delivery_jobs as DJ
 from deskhouse.plans import tickets as T
+from deskhouse.plans import warehouse_jobs as W
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -35,6 +39,36 @@ def test_plan_has_no_python_or_cartesian_nodes(spark, sf001, job):
         assert node not in plan, node
 
 
-def test_report_window_reaches_the_scan(spark, sf001):
-    plan = T.request_summary_calendar(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(creation_date), GreaterThanOrEqual(creation_date" in plan
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _stored_parts(df) -> set[str]:
+    """Which intermediates a result is read from, by the name they are stored under."""
+    return {f.split("/deskhouse/")[1].split("/")[0] for f in df.inputFiles() if "/deskhouse/" in f}
+
+
+def test_report_stores_only_its_window(spark, sf001):
+    report = T.request_summary_calendar(spark, sf001)
+    lo, hi = report_creation_range(config.DEFAULT_AS_OF, "calendar")
+    folders = {f.rsplit("/", 1)[0] for f in report.inputFiles() if "/report_window/" in f}
+    stored = [spark.read.parquet(f) for f in folders]
+    rows = [df for df in stored if "creation_date" in df.columns]
+    assert len(rows) == 1 and len(stored) == 2
+    created = F.col("creation_date")
+    assert rows[0].count() == rows[0].where((created >= lo) & (created < hi)).count() > 0
+    assert not any("ticket_export" in f for f in report.inputFiles())
+
+
+@pytest.mark.parametrize("job", [A.status_distribution_by_group, A.weekly_ticket_volume_by_unit])
+def test_current_state_queries_store_no_history(spark, sf001, job):
+    df = job(spark, sf001)
+    assert _stored_parts(df) == {"file_verdicts"}
+    assert "kommentarij" not in _plan(df)
+
+
+@pytest.mark.parametrize("job, most", [(W.check_foreign_keys, 22), (W.check_not_null, 25), (DJ.summary_backfill_weekly, 2), (T.combined_requests, 14)])
+def test_warehouse_tables_are_read_not_derived_again(spark, sf001, job, most):
+    df = job(spark, sf001)
+    assert not any("ticket_export" in f for f in df.inputFiles())
+    assert _plan(df).count("FileScan parquet") <= most
