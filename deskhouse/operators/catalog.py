@@ -62,3 +62,12 @@ def create_warehouse_tables(spark: SparkSession, database: str, location: str) -
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet LOCATION '{path}'")
         names.append(f"{database}.{name}")
     return names
+
+
+def point_tables_to(spark: SparkSession, database: str, folder: str) -> dict[str, DataFrame]:
+    """Let the warehouse tables of ``database`` show the copy in ``folder``, and read
+    them by name.  What they showed before stays where it is."""
+    for name in WAREHOUSE_DDL:
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{folder}/{name}'")
+        spark.catalog.refreshTable(f"`{database}`.`{name}`")
+    return {name: spark.table(f"`{database}`.`{name}`") for name in WAREHOUSE_DDL}

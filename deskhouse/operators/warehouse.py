@@ -199,6 +199,37 @@ def build_warehouse(fact: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def build_current_warehouse(state: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
+    """All nine tables with one row per ticket of ``state`` and the ids of a supplied
+    tag table.  A ticket's role rows follow from its own values, so they need no
+    match; a role without a person or creation time is left out."""
+    tags = tags.where("tag_id is not null and tag_name is not null").distinct()
+    role = lambda person, unit: F.when(
+        F.col(person).isNotNull() & F.col("creation_date").isNotNull(),
+        role_key(F.col("creation_date"), F.col("closing_date"), name_key(F.col(person)), name_key(F.col(unit))),
+    )
+    dims = build_name_dimensions(state)
+    tables = {name: dimension_table(dims, name) for name in NAME_DIMENSIONS if name != "tag"}
+    tables["tag"] = tags
+    known = state.where(F.col("creation_date").isNotNull())
+    tables["initiators"] = build_initiators(known.where(F.col("initiator").isNotNull()))
+    tables["responsibles"] = build_responsibles(known.where(F.col("responsible").isNotNull()))
+    tables["requests"] = lookup_dimension_id(state, tags, "tag", "tag_name", "tag_id", "tag_id").select(
+        F.col("number").alias("request_number"),
+        "request_type",
+        "automation_project",
+        "creation_date",
+        "closing_date",
+        name_key(F.col("status")).alias("status_id"),
+        name_key(F.col("group_")).alias("group_id"),
+        "tag_id",
+        role("initiator", "initiators_department").alias("initiator_id"),
+        role("responsible", "responsibles_department").alias("responsible_id"),
+    )
+    tables["request_co_executors"] = build_co_executor_bridge(state).distinct()
+    return tables
+
+
 def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, DataFrame]:
     """The warehouse tables a wide join needs for fact rows created in
     ``[lo, hi)``, exactly as the full build gives them for those rows.
@@ -254,8 +285,9 @@ def _named_role(role: DataFrame, people: DataFrame, department: DataFrame, id_co
     return r.select(id_col, person_out, dept_out)
 
 
-def combined_requests(tables: dict[str, DataFrame]) -> DataFrame:
-    """One wide 13-column row per requests row; any missing link gives NULL."""
+def combined_requests(tables: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One wide 13-column row per requests row; any missing link gives NULL.
+    ``keep`` adds columns of the tickets."""
     req = tables["requests"]
     status = tables["status"]
     group = tables["group"]
@@ -267,4 +299,4 @@ def combined_requests(tables: dict[str, DataFrame]) -> DataFrame:
     out = left_join_on_key(out, init, "initiator_id", ("request_number", "creation_date"))
     out = left_join_on_key(out, resp, "responsible_id", ("request_number", "creation_date"))
     out = left_join_on_key(out, co, "request_number", ("creation_date", "closing_date", "initiator_id"))
-    return out.select(*WIDE_COLUMNS)
+    return out.select(*WIDE_COLUMNS, *keep)

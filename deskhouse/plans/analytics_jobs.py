@@ -17,12 +17,12 @@ from deskhouse.session import run_folder
 from deskhouse.sources import tables as table_io
 
 
-def latest_ticket_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_ticket_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current state per ticket, upserted into a ticket table keyed by number
-    and read back."""
+    and read back.  A table kept in ``root`` takes only files that it has not seen."""
     from deskhouse.operators.upsert import TicketStateTable
 
-    table = TicketStateTable(os.path.join(run_folder(spark, "latest_ticket_state"), "ticket_state"))
+    table = TicketStateTable(root or os.path.join(run_folder(spark, "latest_ticket_state"), "ticket_state"))
     verdicts = inputs.file_verdicts(spark, tables_dir)
     table.upsert(spark, inputs.accepted_rows(spark, tables_dir, verdicts), verdicts.where("accepted").select("file_name"))
     return table.read(spark).select(*STATE_COLUMNS)

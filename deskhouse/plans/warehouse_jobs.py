@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.operators import quality, warehouse
+from deskhouse.operators import catalog, quality, warehouse
 from deskhouse.plans import inputs
 from deskhouse.schemas import WAREHOUSE_KEYS, WAREHOUSE_TABLES, WIDE_COLUMNS
 from deskhouse.session import run_folder
@@ -115,25 +115,48 @@ def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: st
     return report.withColumn("published", F.lit(bool(clean)))
 
 
+def current_snapshot_folder(spark: SparkSession, root: str) -> str | None:
+    """Where the published snapshot under ``root`` is, or None."""
+    pointer = VersionedTable(os.path.join(root, "current")).read(spark, "snapshot")
+    return None if pointer is None else os.path.join(root, "snapshots", pointer.first()["snapshot"])
+
+
 def current_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
     """The tables of the published snapshot under ``root``, or None."""
-    pointer = VersionedTable(os.path.join(root, "current")).read(spark, "snapshot")
-    if pointer is None:
+    snap = current_snapshot_folder(spark, root)
+    if snap is None:
         return None
-    snap = os.path.join(root, "snapshots", pointer.first()["snapshot"])
     return {name: spark.read.parquet(os.path.join(snap, name)) for name in WAREHOUSE_TABLES}
 
 
-def build_ticket_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_ticket_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the fact as one snapshot, check it and
-    publish it only when the checks pass."""
-    root = run_folder(spark, "build_ticket_warehouse")
+    publish it only when the checks pass.  In a kept ``root``, the earlier snapshot
+    stays current otherwise."""
+    root = root or run_folder(spark, "build_ticket_warehouse")
     return publish_snapshot(spark, inputs.staged_warehouse_tables(spark, inputs.stored_fact(spark, tables_dir)), root)
 
 
-def write_sorted_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide rows stored range-partitioned and sorted by initiator."""
-    root = os.path.join(run_folder(spark, "write_sorted_wide_table"), "combined_requests")
+def load_current_warehouse(spark: SparkSession, tables_dir: str, database: str = "current_tickets", root: str | None = None) -> DataFrame:
+    """Fill the named tables of ``database`` with the current state of each ticket and
+    the ids of the repaired tag table, and return them joined, with ``tag_id``.
+
+    The tables show a new snapshot once it has passed all key checks; a failed check
+    is an error and leaves them as they were."""
+    root = root or run_folder(spark, "load_current_warehouse")
+    state = inputs.materialize(spark, inputs.latest_state(spark, tables_dir), "current_state")
+    report = publish_snapshot(spark, warehouse.build_current_warehouse(state, repaired_tags(spark, tables_dir)[0]), root)
+    if not report.first()["published"]:
+        raise ValueError(f"key rules broken in: {[r.table_name for r in report.where('violations > 0').collect()]}")
+    catalog.create_warehouse_tables(spark, database, os.path.join(root, "empty"))
+    named = catalog.point_tables_to(spark, database, current_snapshot_folder(spark, root))
+    return warehouse.combined_requests(named, keep=("tag_id",))
+
+
+def write_sorted_wide_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The wide rows stored range-partitioned and sorted by initiator; a kept ``root``
+    gets a new version."""
+    root = root or os.path.join(run_folder(spark, "write_sorted_wide_table"), "combined_requests")
     write_sorted_table(inputs.stored_combined(spark, tables_dir), root, "initiator", then_by=("request_number",))
     return read_sorted_table(spark, root).select(*WIDE_COLUMNS)
 
