@@ -175,17 +175,6 @@ def build_co_executor_bridge(fact: DataFrame) -> DataFrame:
     return pieces.select(F.col("number").alias("request_number"), name_key(F.col("name")).alias("people_id"))
 
 
-def build_co_executor_bridge_checked(fact: DataFrame, people: DataFrame, requests: DataFrame) -> DataFrame:
-    """The bridge against supplied ``people`` and ``requests`` tables: pieces
-    that are not a known person, or rows whose number is not loaded, are
-    dropped."""
-    pieces = explode_co_executors(fact)
-    known = pieces.join(people, pieces["name"] == people["people_name"], "inner")
-    loaded = requests.select(F.col("request_number").alias("_n")).distinct()
-    kept = known.join(loaded, known["number"] == loaded["_n"], "left_semi")
-    return kept.select(F.col("number").alias("request_number"), "people_id")
-
-
 def build_warehouse(fact: DataFrame) -> dict[str, DataFrame]:
     """All nine warehouse tables as DataFrames over ``fact``."""
     dims = build_name_dimensions(fact)

@@ -13,8 +13,8 @@ Each micro-batch (``foreachBatch``):
    before is never loaded again; a late duplicate file is ignored);
 2. judges every new file alone with the batch rules (empty, missing column,
    bad value) and cleans the lines of accepted files;
-3. writes the batch to its sinks keyed by ``batch_id`` so that a replayed
-   batch overwrites exactly what its first attempt wrote.
+3. writes the batch to its sinks keyed by ``batch_id``, each attempt to fresh
+   folders of which readers use one, so that a replayed batch adds nothing.
 
 The streaming checkpoint records which landed files were consumed, so stops
 and restarts resume where they left off, and ``trigger(availableNow=True)``

@@ -10,21 +10,22 @@ Each batch of newly arrived files:
    since a new role row can add a match to such a ticket;
 4. recomputes the wide rows of the affected numbers only, from their fact
    rows and the full dimension and role tables;
-5. rewrites only the hash buckets of the wide table that hold affected
-   numbers, recording the current folder of each bucket in a versioned
-   manifest.
+5. rewrites only the parts of the wide table (by creation month and hash of
+   the number) that hold rows of affected numbers, recording the current folder
+   of each part in a versioned manifest.
 
 Everything a batch writes is keyed by ``batch_id`` and reads only what
-earlier batches committed, so a replayed batch reproduces its own output.
+earlier batches committed, so a replayed batch reproduces its own output.  It
+goes to fresh folders; nothing already written is replaced.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from deskhouse.functions.keys import name_key
 from deskhouse.operators import warehouse
@@ -39,29 +40,23 @@ ROLE_TABLES = {
 }
 
 
-def _read_below(spark: SparkSession, path: str, batch_id: int, inclusive: bool = False) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    cond = F.col("batch_id") <= batch_id if inclusive else F.col("batch_id") < batch_id
-    return df.where(cond).drop("batch_id")
-
-
 class WideTable:
-    """Wide ticket rows in ``buckets`` hash buckets of request_number."""
+    """Wide ticket rows by creation month, each month in ``buckets`` hash buckets of
+    request_number."""
 
-    def __init__(self, root: str, buckets: int = 16):
+    def __init__(self, root: str, buckets: int = 4):
         self.root = root
         self.buckets = buckets
         self.manifest = VersionedTable(os.path.join(root, "manifest"))
 
-    def bucket_of(self, number: F.Column) -> F.Column:
-        return F.pmod(F.xxhash64(number), F.lit(self.buckets)).cast("int")
+    def part_of(self, number: str) -> F.Column:
+        """Name of the part that a row with ``creation_date`` belongs to."""
+        month = F.coalesce(F.date_format("creation_date", "yyyy-MM"), F.lit("none"))
+        return F.concat_ws("_", month, F.pmod(F.xxhash64(number), F.lit(self.buckets)).cast("string"))
 
-    def _entries(self, spark: SparkSession, seq: int | None) -> list[tuple[int, str]]:
-        df = self.manifest.read(spark, "buckets", seq)
-        return [] if df is None else [(r["bucket"], r["path"]) for r in df.collect()]
+    def _entries(self, spark: SparkSession, seq: int | None) -> list[tuple[str, str]]:
+        df = self.manifest.read(spark, "parts", seq)
+        return [] if df is None else [(r["part"], r["path"]) for r in df.collect()]
 
     def read(self, spark: SparkSession, seq: int | None = None) -> DataFrame:
         paths = [p for _, p in self._entries(spark, seq)]
@@ -71,34 +66,35 @@ class WideTable:
 
     def update(self, spark: SparkSession, seq: int, affected: DataFrame, rows: DataFrame) -> None:
         """Replace the rows of the ``affected`` numbers by ``rows``, rewriting
-        only the buckets they fall in (manifest version ``seq``)."""
+        only the parts they fall in (manifest version ``seq``).  ``affected`` has
+        the number and creation_date of every ticket row, old and new."""
         base = self.manifest.latest(spark, below=seq)
         entries = dict(self._entries(spark, base)) if base is not None else {}
-        touched = sorted({r["b"] for r in affected.select(self.bucket_of(F.col("number")).alias("b")).distinct().collect()})
+        touched = sorted(r["part"] for r in affected.select(self.part_of("number").alias("part")).distinct().collect())
         kept_paths = [entries[b] for b in touched if b in entries]
         new_rows = rows.select(*WIDE_COLUMNS)
         if kept_paths:
             old = spark.read.schema(WIDE_SCHEMA).parquet(*kept_paths)
-            a = affected.select(F.col("number").alias("_n"))
+            a = affected.select(F.col("number").alias("_n")).distinct()
             old = old.join(a, old["request_number"].eqNullSafe(a["_n"]), "left_anti")
             new_rows = old.select(*WIDE_COLUMNS).unionByName(new_rows)
-        out = os.path.join(self.root, "data", f"v={seq}")
-        new_rows.withColumn("bucket", self.bucket_of(F.col("request_number"))).write.mode("overwrite").partitionBy("bucket").parquet(out)
+        out = os.path.join(self.root, "data", str(seq), uuid.uuid4().hex)
+        new_rows.withColumn("part", self.part_of("request_number")).write.mode("errorifexists").partitionBy("part").parquet(out)
         for b in touched:
-            entries[b] = os.path.join(out, f"bucket={b}")
-        manifest_df = spark.createDataFrame(sorted(entries.items()), "bucket int, path string")
-        self.manifest.write(spark, seq, {"buckets": manifest_df})
+            entries[b] = os.path.join(out, f"part={b}")
+        manifest_df = spark.createDataFrame(sorted(entries.items()), "part string, path string")
+        self.manifest.write(spark, seq, {"parts": manifest_df})
 
 
 class IncrementalWarehouse:
     """Fact store, name dimensions, role tables and wide table kept current
     batch by batch."""
 
-    def __init__(self, root: str, buckets: int = 16):
+    def __init__(self, root: str, buckets: int = 4):
         self.root = root
         self.fact = FactStore(os.path.join(root, "fact"))
-        self.dims_path = os.path.join(root, "dimensions")
-        self.roles_path = {name: os.path.join(root, name) for name in ROLE_TABLES}
+        self.dims = VersionedTable(os.path.join(root, "dimensions"))
+        self.roles = {name: VersionedTable(os.path.join(root, name)) for name in ROLE_TABLES}
         self.wide = WideTable(os.path.join(root, "wide"), buckets)
 
     def _fact_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
@@ -124,18 +120,18 @@ class IncrementalWarehouse:
 
     def _append_dimensions(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
         names = warehouse.build_name_dimensions(new)
-        old = _read_below(spark, self.dims_path, batch_id)
+        old = self.dims.read_all(spark, "rows", batch_id - 1)
         if old is not None:
             names = names.join(old.select("dimension", "name"), ["dimension", "name"], "left_anti")
-        names.write.mode("overwrite").parquet(os.path.join(self.dims_path, f"batch_id={batch_id}"))
+        self.dims.write(spark, batch_id, {"rows": names})
 
     def _append_roles(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
         for name, (person, dept, id_col) in ROLE_TABLES.items():
             rows = warehouse.build_role_table(new, person, dept, id_col)
-            old = _read_below(spark, self.roles_path[name], batch_id)
+            old = self.roles[name].read_all(spark, "rows", batch_id - 1)
             if old is not None:
                 rows = rows.join(old.select(id_col), id_col, "left_anti")
-            rows.write.mode("overwrite").parquet(os.path.join(self.roles_path[name], f"batch_id={batch_id}"))
+            self.roles[name].write(spark, batch_id, {"rows": rows})
 
     def _affected_numbers(self, fact_all: DataFrame, new: DataFrame) -> DataFrame:
         def keys(df: DataFrame, person: str) -> DataFrame:
@@ -143,6 +139,11 @@ class IncrementalWarehouse:
                 name_key(F.col(person)).alias("_p"), F.col("creation_date").alias("_c"), F.col("closing_date").alias("_z")
             )
 
+        # roles match on equal creation times, so older files outside the batch's range are skipped
+        first, last = new.agg(F.min("creation_date"), F.max("creation_date")).first()
+        if first is not None:
+            created = F.col("creation_date")
+            fact_all = fact_all.where((created >= F.lit(first).cast("timestamp_ntz")) & (created <= F.lit(last).cast("timestamp_ntz")))
         parts = [new.select("number")]
         for person in ("initiator", "responsible"):
             k = keys(new, person).distinct()
@@ -161,10 +162,10 @@ class IncrementalWarehouse:
         return out.distinct()
 
     def tables(self, spark: SparkSession, batch_id: int) -> dict[str, DataFrame]:
-        dims = _read_below(spark, self.dims_path, batch_id, inclusive=True)
+        dims = self.dims.read_all(spark, "rows", batch_id)
         t = {name: warehouse.dimension_table(dims, name) for name in NAME_DIMENSIONS}
         for name in ROLE_TABLES:
-            t[name] = _read_below(spark, self.roles_path[name], batch_id, inclusive=True)
+            t[name] = self.roles[name].read_all(spark, "rows", batch_id)
         return t
 
     def _refresh_wide(self, spark: SparkSession, fact_all: DataFrame, affected: DataFrame, batch_id: int) -> None:
@@ -173,7 +174,7 @@ class IncrementalWarehouse:
         t = self.tables(spark, batch_id)
         t["requests"] = warehouse.build_requests(fact_a, t["initiators"], t["responsibles"])
         t["request_co_executors"] = warehouse.build_co_executor_bridge(fact_a)
-        self.wide.update(spark, batch_id, affected, warehouse.combined_requests(t))
+        self.wide.update(spark, batch_id, fact_a.select("number", "creation_date"), warehouse.combined_requests(t))
 
 
 def refresh_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, store: IncrementalWarehouse, checkpoint: str, max_files_per_trigger: int | None = None) -> None:

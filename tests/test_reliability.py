@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from deskhouse.operators.loading import load_new_files
 from deskhouse.operators.ml import predict_exported_overdue
 from deskhouse.operators.state import latest_ticket_state
 from deskhouse.plans import inputs
-from deskhouse.schemas import STATE_COLUMNS
+from deskhouse.schemas import STATE_COLUMNS, WIDE_SCHEMA
 from deskhouse.sources.csv_inbox import relative_name
 from deskhouse.sources.sinks import FactStore
 from deskhouse.streaming.inbox_stream import judge_batch
+from deskhouse.streaming.wide_refresh import WideTable
 
 
 def test_file_landed_twice_counts_once(spark, sf001, scratch):
@@ -67,3 +70,21 @@ def test_model_takes_any_number_of_departments(spark, sf001):
     state = latest_ticket_state(inputs.accepted_rows(spark, sf001))
     many = state.withColumn("responsibles_department", F.concat(F.lit("unit "), F.col("number") % 100))
     assert predict_exported_overdue(many, F.col("number") % 5 == 0).count() == many.where("number % 5 = 0").count()
+
+
+def test_wide_table_rewrites_only_touched_months(spark, scratch):
+    def rows(*tickets):  # made-up tickets: (number, creation month, status)
+        data = [(n, dt.datetime(2025, month, 3), status) for n, month, status in tickets]
+        df = spark.createDataFrame(data, "request_number bigint, creation_date timestamp_ntz, status_name string")
+        return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in WIDE_SCHEMA.fields])
+
+    table = WideTable(scratch, buckets=1)
+    update = lambda seq, new: table.update(spark, seq, new.select(F.col("request_number").alias("number"), "creation_date"), new)
+    update(0, rows((1, 1, "new"), (2, 1, "new"), (3, 2, "new")))
+    before = dict(table._entries(spark, 0))
+    for _ in range(2):  # the second time as a replay
+        update(1, rows((3, 2, "done")))
+    after = dict(table._entries(spark, 1))
+    assert after["2025-01_0"] == before["2025-01_0"] and after["2025-02_0"] != before["2025-02_0"]
+    assert sorted((r["request_number"], r["status_name"]) for r in table.read(spark).collect()) == [(1, "new"), (2, "new"), (3, "done")]
+    assert table.read(spark, 0).where("status_name = 'new'").count() == 3
