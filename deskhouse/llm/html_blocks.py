@@ -11,6 +11,8 @@ HIDDEN = frozenset("head title script style noscript template iframe object svg
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a page's head; anything else ends a head without an end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: An open element on the left ends where one on the right begins.
 ENDS_BEFORE = {
     "p": frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -45,7 +47,13 @@ class BlockParser(HTMLParser):
         self._hidden -= tag in HIDDEN
         self._links -= tag == "a"
 
+    def _end_head(self) -> None:
+        if self._open and self._open[-1][0] == "head":
+            self._pop()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self._end_block()
             for n in range(len(self._open) - 1, -1, -1):
@@ -76,6 +84,8 @@ class BlockParser(HTMLParser):
             self._pop()
 
     def handle_data(self, data):
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if self._hidden:
             return
         if not self._text:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from deskhouse.llm import pseudo_likelihood, quality, source_mix
 from deskhouse.llm.block_labeller import labelled_examples, main_text, padded, train_labeller
+from deskhouse.llm.html_blocks import page_blocks
 from deskhouse.llm.url_rules import judge_urls
 
 
@@ -46,6 +47,17 @@ def test_page_texts(spark):
     assert got == {1: "A & B\nOne two three\nFour <p> five", 2: "", 3: "", 4: ""}
 
 
+def test_head_without_end_tag():
+    # made-up pages whose head is ended by what follows it
+    texts = lambda html: [text for text, _, _ in page_blocks(html)]
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x></noscript><style>p{}</style>\n"
+    assert texts(f"{head}<body><article><p>One</p></article></body></html>") == ["One"]
+    assert texts(f"{head}<p>One<p>Two") == ["One", "Two"]
+    assert texts(f"{head}<b>One</b> two") == ["One two"]
+    assert texts(f"{head}One <i>two</i>") == ["One two"]
+    assert texts(f"{head}</head><body>One") == ["One"]
+
+
 def test_source_mix(spark):
     rng = np.random.default_rng(8)
     rows = [(i, " ".join(["word"] * int(rng.integers(1, 60))), [None, "a", "b", "c", "d"][min(4, int(rng.exponential(1.3)))], 5) for i in range(4000)]
