@@ -23,12 +23,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped_duplicates")
+    """Keeps one row of each near-duplicate group, that with the smallest id.
+
+    Rows are numbered, since ids may be repeated or NULL; a NULL id comes last."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = shingle_join.near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    groups = stored(groups, "numbered_documents")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    dropped = stored(groups.select("_row").join(kept, "_row", "left_anti"), "dropped_duplicates")
     if dropped.count() <= shingle_join.BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

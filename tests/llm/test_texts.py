@@ -113,6 +113,21 @@ def test_quality_classifier(spark):
     assert quality.text_features(pa.array([None, ""], pa.string())).shape == (2, quality.TEXT_FEATURES)
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    import corpus_pipeline
+
+    # made-up texts; ids are repeated with equal and with other texts, or missing
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
+    near = texts["e"] + " more"
+    rows = [(5, texts["a"]), (5, texts["a"]), (1, texts["b"]), (2, texts["b"]), (2, texts["c"]), (None, texts["d"]), (None, texts["d"]), (None, texts["e"]), (None, near), (None, texts["f"]), (9, texts["f"]), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sum(r in kept for r in [(None, texts["e"]), (None, near)]) == 1
+    others = [r for r in kept if r not in [(None, texts["e"]), (None, near)]]
+    wanted = [(5, texts["a"]), (1, texts["b"]), (2, texts["c"]), (None, texts["d"]), (9, texts["f"]), (7, None), (8, "")]
+    assert len(kept) == len(wanted) + 1 and sorted(others, key=str) == sorted(wanted, key=str)
+
+
 def test_pipeline(spark, odd_dir):
     import corpus_pipeline
 
