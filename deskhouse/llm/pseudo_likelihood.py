@@ -1,19 +1,25 @@
 """Scores documents by a masked pseudo-likelihood.
 
-Every token is predicted from the tokens on both of its sides, as if it were
-masked, and the logarithms of the probabilities are summed.  Tokens are the most
-frequent words, and for all other words their shape: which kinds of characters they
-hold, and whether they are long.
-
-The network sees a window of one token on either side.  All that it can learn from a
-corpus are therefore the counts of such windows, which Spark adds up over all
-documents; their number is bounded by the vocabulary, not by the corpus.  The
-trained network is applied to every possible window once, so that scoring a token
-is a lookup.
+Every word is predicted from the two words on either side, as if it were masked,
+and the logarithms of the probabilities are summed.  The vocabulary is every word of
+the corpus.
+
+1. A small network predicts the word's class from the classes of its neighbours.
+   The most frequent words are classes of their own; all others are classed by
+   their shape: which kinds of characters they hold, and whether they are long.
+   Within its class, a word is as likely as it is frequent.
+2. Each word around it then corrects this by how often the two stand at that
+   distance in the corpus, the nearest last.  The more often a neighbour was seen,
+   the less is left of the prediction before it.  The word's own occurrence isn't
+   counted, so that a text can't vouch for itself by words that nobody else uses.
+
+The counts of words and pairs grow with the corpus.  They stay spread over the
+cluster: each block of documents asks for the counts of its own words and pairs.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +27,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskhouse.llm.common import bound_batches
-from deskhouse.llm.shingles import text_chunks, word_hashes
+from deskhouse.llm.common import bound_batches, stored
+from deskhouse.llm.shingles import mixed, text_chunks, word_hashes
 
 #: Token 0 stands before and after a text, then come shapes, then frequent words.
 SHAPES, WORDS = 64, 63
 VOCABULARY = 1 + SHAPES + WORDS
 LONG_WORD = 8
 HIDDEN = 24
+#: Words on either side that correct a prediction.
+REACH = 2
+#: How many sightings of a neighbour weigh as much as the prediction before it; the
+#: one that predicts the corpus best is taken.
+STRENGTHS = (1.0, 4.0, 16.0, 64.0, 256.0)
+#: Words and pairs whose counts are added up at once, about.
+PART_KEYS = 2_000_000
+#: Bytes that tell the keys of one part from each other.
+KEY_BYTES = 5
+
+_SIDES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 _KIND = np.full(256, 16, np.uint8)  # anything else: part of a character beyond ASCII
 _KIND[:128] = 8  # punctuation and symbols
@@ -36,20 +53,20 @@ _KIND[ord("a") : ord("z") + 1], _KIND[ord("A") : ord("Z") + 1], _KIND[ord("0") :
 _KIND[[9, 10, 11, 12, 13, 32]] = 0
 
 
-def tokens(data: np.ndarray, ends: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token of every word of some texts, and the words' bounds of each text.
-    ``frequent`` holds the sorted hashes of the frequent words."""
+def tokens(data: np.ndarray, ends: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Class of every word of some texts, the words' bounds of each text, and the
+    words' hashes.  ``frequent`` holds the sorted hashes of the frequent words."""
     hashes, at = word_hashes(data, ends[:-1])
     bounds = np.searchsorted(at, ends)
     if not len(at):
-        return np.empty(0, np.int64), bounds
+        return np.empty(0, np.int64), bounds, hashes
     kinds = np.bitwise_or.reduceat(_KIND[data], at).astype(np.int64)
     lengths = np.add.reduceat((_KIND[data] > 0).astype(np.int32), at)
     found = 1 + kinds + 32 * (lengths > LONG_WORD)
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         found = np.where(frequent[place] == hashes, 1 + SHAPES + place, found)
-    return found, bounds
+    return found, bounds, hashes
 
 
 def _windows(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -120,7 +137,7 @@ def window_counts(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
         total = np.zeros(VOCABULARY**3, np.int64)
         for batch in batches:
             for _, data, ends in text_chunks(batch["text"]):
-                windows, counts = np.unique(_windows(*tokens(data, ends, frequent)), return_counts=True)
+                windows, counts = np.unique(_windows(*tokens(data, ends, frequent)[:2]), return_counts=True)
                 total[windows] += counts
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["window", "n"])
@@ -131,31 +148,136 @@ def window_counts(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return out.reshape(-1, VOCABULARY)
 
 
+def _packed(raw: bytes, level: int = 1) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", level).compress(raw, asbytes=True)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each batch of documents, under a number of its own."""
+    for batch in batches:
+        if batch.num_rows:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch)
+            number = int.from_bytes(os.urandom(8)) >> 1
+            yield pa.record_batch([pa.array([number]), pa.array([_packed(sink.getvalue().to_pybytes(), 6)])], ["block", "docs"])
+
+
+def _documents(packed: bytes) -> tuple[pa.Array, pa.Array]:
+    """Ids and texts of a block."""
+    docs = pa.ipc.open_stream(_unpacked(packed)).read_next_batch()
+    return docs["doc_id"], docs["text"]
+
+
+def _read(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``tokens`` of all texts of a block."""
+    found, bounds, hashes, n = [np.empty(0, np.int64)], [np.zeros(1, np.int64)], [np.empty(0, np.uint64)], 0
+    for _, data, ends in text_chunks(texts):
+        classes, own, words = tokens(data, ends, frequent)
+        found.append(classes)
+        bounds.append(own[1:] + n)
+        hashes.append(words)
+        n += len(words)
+    return np.concatenate(found), np.concatenate(bounds), np.concatenate(hashes)
+
+
+def _keys(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Keys of all words, then of all pairs within a text at distance 1, 2, ...; and
+    for each distance the places of the pairs' later words."""
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    later = [np.flatnonzero(place >= distance) for distance in range(1, REACH + 1)]
+    pairs = [mixed(words[at - d] * _SIDES[0] + words[at] * _SIDES[1] + np.uint64(d)) for d, at in enumerate(later, 1)]
+    return np.concatenate([words, *pairs]), later
+
+
+def _asked(blocks: DataFrame, parts: int) -> DataFrame:
+    """The distinct keys of each block and their counts in it, by the part of all keys
+    that they belong to."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, docs in zip(batch["block"], batch["docs"], strict=True):
+                _, bounds, words = _read(_documents(docs.as_py())[1], np.empty(0, np.uint64))
+                keys, counts = np.unique(_keys(words, bounds)[0], return_counts=True)
+                part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
+                # places within the part, highest bytes last; they ascend, so that equal bytes stand together
+                short = (keys * np.uint64(parts)).view(np.uint8).reshape(-1, 8)[:, -KEY_BYTES:]
+                ranges = list(zip(starts, [*starts[1:], len(keys)], strict=False))
+                columns = [pa.array([block.as_py()] * len(starts), pa.int64()), pa.array(part[starts])]
+                columns += [pa.array([_packed(x[a:b].T.tobytes()) for a, b in ranges], pa.binary()) for x in (short, counts.astype(np.uint32))]
+                yield pa.record_batch(columns, ["block", "part", "keys", "counts"])
+
+    return blocks.mapInArrow(ask, "block bigint, part bigint, keys binary, counts binary")
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Replaces each block's counts by those of the whole corpus."""
+    lists = [np.frombuffer(_unpacked(x), np.uint8).reshape(KEY_BYTES, -1).T for x in asked["keys"].to_pylist()]
+    ends = np.cumsum([0, *map(len, lists)])
+    keys = np.zeros((ends[-1], 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.concatenate(lists)
+    _, place = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)
+    totals = np.bincount(place, np.frombuffer(b"".join(map(_unpacked, asked["counts"].to_pylist())), np.uint32))[place].astype(np.float32)
+    answers = pa.array([_packed(totals[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+    return pa.table({"block": asked["block"], "part": asked["part"], "totals": answers})
+
+
+def corrected(base: np.ndarray, words: np.ndarray, pairs: list[np.ndarray], later: list[np.ndarray], strength: float) -> np.ndarray:
+    """Probability of every word, given its probability by class, the counts of all
+    words, and for each distance the counts of the pairs and the places of their
+    later words."""
+    p = base.copy()
+    for distance in range(REACH, 0, -1):
+        at, count = later[distance - 1], pairs[distance - 1] - 1
+        for word, neighbour in ((at - distance, at), (at, at - distance)):
+            p[word] = (count + strength * p[word]) / (words[neighbour] - 1 + strength)
+    return p
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """For each document doc_id, ``n_tokens``, ``log_likelihood`` (the sum over its
-    tokens) and ``mean_log_likelihood``, which compares texts of different lengths.
+    words) and ``mean_log_likelihood``, which compares texts of different lengths.
 
-    ``docs`` has doc_id and text, on which the network is trained; other columns are
-    ignored.  Texts without words and NULL texts have no tokens, a sum of 0 and a
+    ``docs`` has doc_id and text, from which the predictions are learnt; other columns
+    are ignored.  Texts without words and NULL texts have no tokens, a sum of 0 and a
     NULL mean.
     """
     bound_batches()
     docs = docs.select("doc_id", "text")
     frequent = frequent_words(docs)
-    learnt = WindowNetwork().fit(window_counts(docs, frequent)).log_probabilities().astype(np.float32).ravel()
+    counts = window_counts(docs, frequent)
+    learnt = WindowNetwork().fit(counts).log_probabilities().astype(np.float32).ravel()
     shared = docs.sparkSession.sparkContext.broadcast(learnt)  # VOCABULARY^3 numbers, 8 MB
+    sizes = counts.sum(axis=0)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            sums, sizes = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for first, data, ends in text_chunks(batch["text"]):
-                found, bounds = tokens(data, ends, frequent)
-                if len(found):
-                    running = np.r_[0, np.cumsum(table[_windows(found, bounds)], dtype=np.float64)]
-                    sums[first : first + len(ends) - 1] = running[bounds[1:]] - running[bounds[:-1]]
-                    sizes[first : first + len(ends) - 1] = np.diff(bounds)
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.array(sums)], ["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = docs.mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
+    blocks = stored(docs.mapInArrow(_blocks, "block bigint, docs binary"), "pseudo_likelihood")
+    parts = 1 + int(sizes.sum()) * (1 + REACH) // PART_KEYS
+    totals = _asked(blocks, parts).groupBy("part").applyInArrow(_add_up, "block bigint, part bigint, totals binary")
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, texts = _documents(block["docs"][0].as_py())
+        found, bounds, words = _read(texts, frequent)
+        sums = np.zeros((len(texts), len(STRENGTHS)))
+        if len(words):
+            keys, later = _keys(words, bounds)
+            seen = np.frombuffer(b"".join(map(_unpacked, answers.sort_by("part")["totals"].to_pylist())), np.float32).astype(np.float64)
+            seen = seen[np.unique(keys, return_inverse=True)[1]]
+            own, *pairs = np.split(seen, np.cumsum([len(words), *map(len, later)])[:-1])
+            base = np.exp(shared.value[_windows(found, bounds)].astype(np.float64)) * own / sizes[found]
+            for n, strength in enumerate(STRENGTHS):
+                running = np.r_[0, np.cumsum(np.log(corrected(base, own, pairs, later, strength)))]
+                sums[:, n] = running[bounds[1:]] - running[bounds[:-1]]
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), len(STRENGTHS)).cast(pa.list_(pa.float64()))
+        return pa.table({"doc_id": ids, "n_tokens": pa.array(np.diff(bounds)), "sums": lists})
+
+    scored = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, "doc_id bigint, n_tokens bigint, sums array<double>")
+    scored = stored(scored, "pseudo_likelihood")
+    overall = scored.agg(*(F.sum(F.col("sums")[n]) for n in range(len(STRENGTHS)))).first()
+    best = int(np.argmax([x or 0.0 for x in overall]))
+    scored = scored.select("doc_id", "n_tokens", F.col("sums")[best].alias("log_likelihood"))
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

@@ -94,6 +94,33 @@ def test_pseudo_likelihood(spark):
     assert pseudo_likelihood.score_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_swapped_content_words_score_lower(spark):
+    # made-up words of one shape: some always stand together, or any of them do
+    rng = np.random.default_rng(12)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(1000)]
+    phrases = [words[i : i + 5] for i in range(0, 1000, 5)]
+    prose = [" ".join(w for k in rng.integers(0, 200, 12) for w in phrases[k]) for _ in range(400)]
+    salad = [" ".join(rng.choice(words, 60)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(prose + salad)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["mean_log_likelihood"] for r in pseudo_likelihood.score_texts(docs).collect()}
+    assert min(got[i] for i in range(400)) > max(got[i] for i in range(400, 440)) + 1
+
+
+def test_corrected_probabilities_add_up():
+    # one masked word between two others; every word of a small vocabulary in its place
+    rng = np.random.default_rng(13)
+    before, after = rng.integers(1, 9, (2, 6)).astype(float)
+    base = rng.dirichlet(np.ones(6))
+    nothing = np.empty(0, np.int64)
+    total = 0.0
+    for word in range(6):
+        # counts include the masked occurrence itself
+        seen = np.array([before.sum() + 1, 5.0, after.sum() + 1])
+        pairs = [np.array([before[word] + 1, after[word] + 1]), np.empty(0)]
+        total += pseudo_likelihood.corrected(np.array([0.1, base[word], 0.1]), seen, pairs, [np.array([1, 2]), nothing], 4.0)[1]
+    assert abs(total - 1) < 1e-9
+
+
 def test_quality_classifier(spark):
     # made-up documents: sentences, or the same with symbols or repeated words
     rng, rows, labels = np.random.default_rng(10), [], []
