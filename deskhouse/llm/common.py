@@ -33,8 +33,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def finite_vector(v: Column) -> Column:
+    """True for vectors without a NULL or non-finite component; false for NULL vectors."""
+    return F.coalesce(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+
+
 def usable_vector(v: Column) -> Column:
-    """True for vectors with at least one component, none of them NULL or not
-    finite; false for NULL vectors."""
-    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce((F.size(v) > 0) & finite, F.lit(False))
+    """True for vectors with at least one component, all of them finite."""
+    return finite_vector(v) & (F.size(v) > 0)

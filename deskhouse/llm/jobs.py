@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.llm import approximate_search, block_labeller, byte_bpe, exact_search, pseudo_likelihood, quality, shingle_join, source_mix, token_counts, url_rules
+from deskhouse.llm import approximate_search, block_labeller, byte_bpe, exact_search, pseudo_likelihood, quality, shingle_join, source_mix, token_counts, url_rules, whitening
 from deskhouse.sources.tables import read_table
 
 URL_RULES = (
@@ -98,3 +98,8 @@ def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = quality.train_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return quality.classify(docs, model).select("doc_id", "quality_score", "keep")
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight uncorrelated components of unit variance for every embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
