@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskhouse.llm import approximate_search, block_labeller, byte_bpe, exact_search, pseudo_likelihood, quality, shingle_join, source_mix, token_counts, url_rules, whitening
+from deskhouse.llm import approximate_search, block_labeller, byte_bpe, exact_search, periodic_runs, pseudo_likelihood, quality, repeated_passages, shingle_join, source_mix, token_counts, url_rules, whitening
 from deskhouse.sources.tables import read_table
 
 URL_RULES = (
@@ -103,3 +103,29 @@ def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight uncorrelated components of unit variance for every embedding."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def report_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document of ``docs`` (doc_id, text): their number, the
+    longest one (then the first, then that of the smallest period), and digests of
+    all runs and of the text without repetitions."""
+    found = docs.select("doc_id", periodic_runs.collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that occur elsewhere, and a
+    digest of the others."""
+    cut = repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

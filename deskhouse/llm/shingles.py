@@ -18,11 +18,12 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _PLACES = _RNG.integers(0, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTES = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_BYTES[_SPACE] = 0
+_BYTES[SPACE] = 0
+_FOLDED = _BYTES.copy()
+_FOLDED[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -41,10 +42,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, starts: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in ``data`` and the place where it begins; no word runs
-    across one of the ``starts`` of texts."""
-    space = _SPACE[data]
+    across one of the ``starts`` of texts.  A-Z count as a-z with ``fold_case``."""
+    space = SPACE[data]
     begins = ~space
     begins[1:] &= space[:-1]
     inner = starts[starts < len(data)]
@@ -53,7 +54,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(at):
         return np.empty(0, np.uint64), at
     up, down = _powers(max(CHUNK_BYTES, len(data)))
-    sums = np.add.reduceat(_BYTES[data] * up[: len(data)], at)
+    sums = np.add.reduceat((_FOLDED if fold_case else _BYTES)[data] * up[: len(data)], at)
     return mixed(sums * down[at]), at
 
 
@@ -69,6 +70,21 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def joined_words(data: np.ndarray, ends: np.ndarray, at: np.ndarray, kept: np.ndarray) -> pa.LargeStringArray:
+    """Texts of the ``kept`` ones among the words that begin ``at`` a place in
+    ``data``, joined by single spaces; texts end at ``ends``, which begins with 0."""
+    byte, data = np.zeros(len(data), bool), data.copy()
+    if len(at):
+        byte[at[0] :] = np.repeat(kept, np.diff(np.r_[at, len(data)]))
+        byte &= ~SPACE[data]
+        words = at[kept]
+        text = np.searchsorted(ends, words, "right")
+        gaps = words[1:][text[1:] == text[:-1]] - 1  # there is white space before each further word
+        data[gaps], byte[gaps] = 32, True
+    sizes = np.r_[0, np.cumsum(byte)][ends]
+    return pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[byte]))
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text its distinct shingles as sorted hashes.
 
