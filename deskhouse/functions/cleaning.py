@@ -15,6 +15,9 @@ from deskhouse import config
 # yyyy-M-d H:m:s with an optional 1-6 digit fraction.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?$"
 
+# Zero in any notation: 0, -0.0, .00, 0e5.
+ZERO_PATTERN = r"^\s*[+-]?(0+\.?0*|\.0+)([eE][+-]?\d+)?\s*$"
+
 
 def translate_columns(df, mapping=config.HEADER_TO_FACT):
     """Rename export headers to fact column names; other columns pass
@@ -31,8 +34,10 @@ def normalize_missing(c: Column, tokens=config.MISSING_TOKENS) -> Column:
 def parse_integer(c: Column) -> tuple[Column, Column]:
     """Whole number text (``3`` or ``3.0``) to ``bigint``; ``3.5`` or text is bad."""
     dec = c.try_cast("decimal(38,10)")
-    # the decimal keeps ten digits of a fraction, so later ones are looked for in the text
-    whole = dec.isNotNull() & (dec == F.floor(dec)) & ~c.rlike(r"\.\d*[1-9]\d*\s*$")
+    # the decimal keeps ten digits of a fraction: of smaller numbers nothing is left, and
+    # later digits are looked for in the text
+    kept = c.try_cast("double") == dec.cast("double")
+    whole = dec.isNotNull() & (dec == F.floor(dec)) & kept & ~c.rlike(r"\.\d*[1-9]\d*\s*$")
     value = F.when(whole, dec.try_cast("bigint"))
     bad = c.isNotNull() & value.isNull()
     return value, bad
@@ -52,6 +57,6 @@ def parse_truthy(c: Column) -> Column:
     any other text, and a missing cell, is true."""
     return (
         F.when(F.lower(c) == F.lit("false"), F.lit(False))
-        .when(c.try_cast("double") == F.lit(0.0), F.lit(False))
+        .when(c.rlike(ZERO_PATTERN), F.lit(False))
         .otherwise(F.lit(True))
     )

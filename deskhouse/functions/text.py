@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CO_EXECUTOR_SEPARATOR = ", "
+#: Runs of any white space, no-break spaces included.
+WHITE_SPACE = r"(?U)\s+"
 
 
 def co_executor_names(c: Column) -> Column:
@@ -18,7 +20,7 @@ def co_executor_names(c: Column) -> Column:
 
 def normalize_container(c: Column) -> Column:
     """Container code without any white space, upper-cased; NULL when empty."""
-    code = F.upper(F.regexp_replace(c, r"\s+", ""))
+    code = F.upper(F.regexp_replace(c, WHITE_SPACE, ""))
     return F.when(code != F.lit(""), code)
 
 
@@ -50,5 +52,5 @@ def company_name_key(c: Column) -> Column:
     runs of white space as one space, ends trimmed."""
     upper = F.upper(c)
     stripped = F.regexp_replace(upper, "[«»\"']", "")
-    spaced = F.regexp_replace(stripped, r"\s+", " ")
+    spaced = F.regexp_replace(stripped, WHITE_SPACE, " ")
     return F.trim(spaced)

@@ -43,7 +43,8 @@ def _bad_flag_name(header: str) -> str:
 def clean_cells(rows: DataFrame) -> DataFrame:
     """Type the raw cells of export lines.
 
-    Returns ``source_file``, the 15 fact columns and one ``_bad_<header>``
+    Returns ``source_file``, the 15 fact columns, ``overdue_text`` (the exported flag
+    as it was written) and one ``_bad_<header>``
     flag per required header that has a type rule.
     """
     header_of = dict((fact, head) for head, fact in config.HEADER_TO_FACT)
@@ -60,6 +61,7 @@ def clean_cells(rows: DataFrame) -> DataFrame:
             bad.append(flag.alias(_bad_flag_name(head)))
         elif fact_col == "overdue_indicator":
             value = parse_truthy(raw)
+            cols.append(raw.alias("overdue_text"))
         else:
             value = raw
         cols.append(value.cast(FACT_SCHEMA[fact_col].dataType).alias(fact_col))
@@ -141,9 +143,10 @@ def rejected_files(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(listing: DataFrame, rows: DataFrame, verdicts: DataFrame | None = None, cells: DataFrame | None = None) -> DataFrame:
+def accepted_rows(listing: DataFrame, rows: DataFrame, verdicts: DataFrame | None = None, cells: DataFrame | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned lines of accepted files: the 15 fact columns plus
-    ``source_file`` and ``arrived_at`` of the file.  Repeats are kept."""
+    ``source_file`` and ``arrived_at`` of the file, and the cells named in ``also``.
+    Repeats are kept."""
     if cells is None:
         cells = inbox_cells(rows)
     if verdicts is None:
@@ -152,7 +155,7 @@ def accepted_rows(listing: DataFrame, rows: DataFrame, verdicts: DataFrame | Non
         F.col("file_name").alias("_file"), F.col("arrived_at")
     )
     joined = cells.join(accepted, cells["source_file"] == accepted["_file"], "inner")
-    return joined.select(*FACT_COLUMNS, "source_file", "arrived_at")
+    return joined.select(*FACT_COLUMNS, "source_file", "arrived_at", *also)
 
 
 def conform_fact(listing: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Audit model for the exported overdue flag.
 
-The flag is learned from the other fields of the current ticket state with a
+The flag, as the source meant it, is learned from the other fields of the current ticket state with a
 gradient-boosted tree ensemble (Spark ML, distributed training).  Features:
 
 * the overdue rule computed from the times (to the closing time, or to the
@@ -30,13 +30,20 @@ from deskhouse.functions.rules import is_overdue, rename_department
 CATEGORICAL = ("source_file", "status", "group_", "request_type", "resp_unit", "init_unit")
 
 
+def meant_overdue() -> Column:
+    """The flag as the source meant it: cleaning reads any text but ``false`` as true,
+    also the word for "no"."""
+    said_no = F.coalesce(F.lower(F.trim("overdue_text")) == "нет", F.lit(False))
+    return F.col("overdue_indicator") & ~said_no
+
+
 def overdue_features(state: DataFrame) -> DataFrame:
     """Numeric and categorical feature columns of each ticket."""
     created = F.col("creation_date")
     end = F.coalesce(F.col("closing_date"), F.col("arrived_at"))
     return state.select(
         "number",
-        F.col("overdue_indicator").cast("double").alias("label"),
+        meant_overdue().cast("double").alias("label"),
         "source_file",
         F.coalesce(is_overdue(created, F.col("closing_date"), F.col("arrived_at")), F.lit(False)).cast("double").alias("computed"),
         F.coalesce(F.datediff(F.to_date(end), F.to_date(created)), F.lit(-1)).cast("double").alias("days"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskhouse.functions.text import container_check_digit_ok, normalize_container
+from deskhouse.functions.text import WHITE_SPACE, container_check_digit_ok, normalize_container
 
 
 def count_by_container(export_nw: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def container_code_check(export_nw: DataFrame) -> DataFrame:
     counts = export_nw.where(F.col("container_number").isNotNull()).groupBy("container_number").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    normalised = F.upper(F.regexp_replace(F.col("container_number"), r"\s+", ""))
+    normalised = F.upper(F.regexp_replace(F.col("container_number"), WHITE_SPACE, ""))
     return counts.select(
         "container_number",
         normalised.alias("normalised"),

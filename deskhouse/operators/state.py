@@ -15,32 +15,31 @@ from pyspark.sql import functions as F
 
 from deskhouse.schemas import FACT_COLUMNS, STATE_COLUMNS
 
-#: Columns that decide first between differing rows of one file.
-STATE_ORDER = ("closing_date", "status", "responsible", "responsibles_department", "group_", "tag")
-STATE_FIELDS = ("status", "closing_date", "responsible", "responsibles_department", "group_", "tag")
+#: What makes up a ticket's state, in the order that decides between differing rows of one file.
+STATE_FIELDS = ("closing_date", "status", "responsible", "responsibles_department", "group_", "tag")
 
 
 def arrival_order() -> Column:
     """Orders the rows of a ticket by arrival, then file name, then content, so that
     the greatest row is the same whatever order rows are read in."""
-    rest = [c for c in FACT_COLUMNS if c != "number" and c not in STATE_ORDER]
-    return F.struct("arrived_at", "source_file", *STATE_ORDER, *rest)
+    rest = [c for c in FACT_COLUMNS if c != "number" and c not in STATE_FIELDS]
+    return F.struct("arrived_at", "source_file", *STATE_FIELDS, *rest)
 
 
-def latest_ticket_state(rows: DataFrame) -> DataFrame:
+def latest_ticket_state(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-NULL number from the file with the latest arrival
     (ties: greatest file name, then greatest content), plus the number of distinct accepted files
     holding the number.
 
     ``rows`` are cleaned lines of accepted files with ``source_file`` and
-    ``arrived_at``."""
+    ``arrived_at``.  Columns named in ``also`` are carried along from the chosen row."""
     keyed = rows.where(F.col("number").isNotNull())
-    payload = F.struct(*[F.col(c) for c in FACT_COLUMNS[1:]], F.col("source_file"), F.col("arrived_at"))
+    payload = F.struct(*[F.col(c) for c in FACT_COLUMNS[1:]], F.col("source_file"), F.col("arrived_at"), *also)
     agg = keyed.groupBy("number").agg(
-        F.max_by(payload, arrival_order()).alias("_s"),
+        F.max_by(payload, F.struct(arrival_order(), *also)).alias("_s"),
         F.count_distinct("source_file").alias("export_count"),
     )
-    cols = [F.col("number")] + [F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:-1]] + [F.col("export_count")]
+    cols = [F.col("number")] + [F.col(f"_s.{c}").alias(c) for c in (*STATE_COLUMNS[1:-1], *also)] + [F.col("export_count")]
     return agg.select(*cols)
 
 
@@ -54,33 +53,37 @@ def _same_state(prefix_a: str, prefix_b: str):
 
 def ticket_state_history(rows: DataFrame) -> DataFrame:
     """One row per run of equal states of a ticket, files ordered by arrival
-    then file name, with validity interval by arrival time."""
+    then file name, with validity interval by arrival time.  ``position`` numbers
+    a ticket's rows, since several states of one file have the same times; the last
+    one is the ticket's current state."""
     states = (
         rows.where(F.col("number").isNotNull())
         .select("number", "arrived_at", "source_file", *STATE_FIELDS)
         .distinct()
     )
-    w = Window.partitionBy("number").orderBy(
-        "arrived_at", "source_file", *[F.col(f).asc_nulls_first() for f in STATE_FIELDS]
-    )
+    order = ("arrived_at", "source_file", *[F.col(f).asc_nulls_first() for f in STATE_FIELDS])
+    w = Window.partitionBy("number").orderBy(*order)
     with_prev = states.select(
-        "*", *[F.lag(F.col(f)).over(w).alias(f"_prev_{f}") for f in STATE_FIELDS], F.lag(F.lit(1)).over(w).alias("_has_prev")
+        "*",
+        *[F.lag(F.col(f)).over(w).alias(f"_prev_{f}") for f in STATE_FIELDS],
+        F.row_number().over(w).alias("position"),
     )
-    starts = with_prev.where(F.col("_has_prev").isNull() | ~_same_state("", "_prev_"))
-    w2 = Window.partitionBy("number").orderBy("arrived_at", "source_file", *[F.col(f).asc_nulls_first() for f in STATE_FIELDS])
-    nxt = F.lead(F.col("arrived_at")).over(w2)
+    starts = with_prev.where((F.col("position") == 1) | ~_same_state("", "_prev_"))
+    later = Window.partitionBy("number").orderBy("position")
     return starts.select(
         "number",
         F.col("arrived_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.lit(1)).over(w2).isNull().alias("is_current"),
-        *STATE_FIELDS,
+        F.lead("arrived_at").over(later).alias("valid_to"),
+        F.lead("position").over(later).isNull().alias("is_current"),
+        "status",
+        *[f for f in STATE_FIELDS if f != "status"],
+        "position",
     )
 
 
 def reopened_tickets(history: DataFrame) -> DataFrame:
     """Tickets whose history shows an open row directly after a closed one."""
-    w = Window.partitionBy("number").orderBy("valid_from", F.col("closing_date").asc_nulls_first())
+    w = Window.partitionBy("number").orderBy("position")
     prev_closed = F.lag(F.col("closing_date")).over(w)
     flagged = history.select(
         "number",
@@ -98,7 +101,7 @@ def reopened_tickets(history: DataFrame) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Counts of status changes between consecutive history rows of a ticket."""
-    w = Window.partitionBy("number").orderBy("valid_from", F.col("status").asc_nulls_first())
+    w = Window.partitionBy("number").orderBy("position")
     pairs = history.select(
         "number",
         F.lag(F.col("status")).over(w).alias("from_status"),

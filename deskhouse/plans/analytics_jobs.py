@@ -29,7 +29,7 @@ def latest_ticket_state(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def ticket_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inputs.history(spark, tables_dir)
+    return inputs.history(spark, tables_dir).drop("position")
 
 
 def reopened_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +103,8 @@ def distinct_people_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_exported_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit model of the exported overdue flag; tickets whose number is
     divisible by 5 are held out and scored."""
-    return ml.predict_exported_overdue(inputs.materialize(spark, inputs.latest_state(spark, tables_dir), "overdue_model"), (F.col("number") % 5) == 0)
+    current = inputs.latest_state(spark, tables_dir, also=("overdue_text",))
+    return ml.predict_exported_overdue(inputs.materialize(spark, current, "overdue_model"), (F.col("number") % 5) == 0)
 
 
 def co_executor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,11 +40,11 @@ def file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, ingest.file_verdicts(*inbox(spark, tables_dir)), "file_verdicts")
 
 
-def accepted_rows(spark: SparkSession, tables_dir: str, verdicts: DataFrame | None = None) -> DataFrame:
+def accepted_rows(spark: SparkSession, tables_dir: str, verdicts: DataFrame | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned lines of accepted files with ``source_file`` and ``arrived_at``, as a
     plan that parses only the columns a job uses."""
     listing, rows = inbox(spark, tables_dir)
-    return ingest.accepted_rows(listing, rows, file_verdicts(spark, tables_dir) if verdicts is None else verdicts)
+    return ingest.accepted_rows(listing, rows, file_verdicts(spark, tables_dir) if verdicts is None else verdicts, also=also)
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,10 +104,10 @@ def combined_for_report(spark: SparkSession, tables_dir: str, as_of, mode: str,
     return warehouse.combined_requests(tables)
 
 
-def latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_state(spark: SparkSession, tables_dir: str, also: tuple[str, ...] = ()) -> DataFrame:
     """One current row per ticket number, as a plan that reads only the columns a
-    job uses."""
-    return state.latest_ticket_state(accepted_rows(spark, tables_dir))
+    job uses.  ``also`` may name ``overdue_text``, the exported flag as it was written."""
+    return state.latest_ticket_state(accepted_rows(spark, tables_dir, also=also), also)
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,10 +123,10 @@ def test_cleaned_rows(spark):
 def test_truthy_flag_cells(spark):
     from deskhouse.functions.cleaning import parse_truthy
 
-    values = ["0", "False", "false", "0.0", "1", None, "Нет", "Да", "True"]
+    values = ["0", "False", "false", "0.0", "-0e3", "0d", "1e-11", "1", None, "Нет", "Да", "True"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r["b"] for r in df.select(parse_truthy(F.col("v")).alias("b")).collect()]
-    assert got == [False, False, False, False, True, True, True, True, True]
+    assert got == [False] * 5 + [True] * 7
 
 
 def test_rerun_adds_nothing(spark, scratch):

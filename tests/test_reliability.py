@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskhouse.functions.cleaning import parse_integer
+from deskhouse.functions.text import company_name_key, normalize_container
 from deskhouse.operators.loading import load_new_files
 from deskhouse.operators.ml import predict_exported_overdue
 from deskhouse.operators.state import latest_ticket_state
@@ -52,9 +53,9 @@ def test_current_row_does_not_depend_on_row_order(spark, odd_dir):
 
 
 def test_fraction_beyond_ten_digits_is_no_integer(spark):
-    df = spark.createDataFrame([("3.00000000001",), ("3.000",), ("4",), ("4.5",)], "c string")
+    df = spark.createDataFrame([("3.00000000001",), ("3.000",), ("4",), ("4.5",), ("1e-11",)], "c string")
     value, bad = parse_integer(F.col("c"))
-    assert [tuple(r) for r in df.select(value, bad).collect()] == [(None, True), (3, False), (4, False), (None, True)]
+    assert [tuple(r) for r in df.select(value, bad).collect()] == [(None, True), (3, False), (4, False), (None, True), (None, True)]
 
 
 def test_names_below_the_inbox_on_any_storage(spark):
@@ -88,3 +89,8 @@ def test_wide_table_rewrites_only_touched_months(spark, scratch):
     assert after["2025-01_0"] == before["2025-01_0"] and after["2025-02_0"] != before["2025-02_0"]
     assert sorted((r["request_number"], r["status_name"]) for r in table.read(spark).collect()) == [(1, "new"), (2, "new"), (3, "done")]
     assert table.read(spark, 0).where("status_name = 'new'").count() == 3
+
+
+def test_no_break_spaces_are_white_space(spark):
+    row = spark.createDataFrame([("msku\u00a0123 4565\u202f", "ООО\u00a0 «Ель»")], "code string, name string")
+    assert tuple(row.select(normalize_container(F.col("code")), company_name_key(F.col("name"))).first()) == ("MSKU1234565", "ООО ЕЛЬ")

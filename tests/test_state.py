@@ -57,6 +57,17 @@ def test_history_reopen_and_transitions(spark):
     assert trans == [("Завершена", "Открыта", 1, 1), ("Открыта", "Завершена", 1, 1)]
 
 
+def test_states_of_one_file_follow_closing_date(spark):
+    """Of two states in one file the closed one is the later, whatever the statuses' order."""
+    two = rows(spark, [(7, "Ева", None, "Открыта", "f1.csv", A1), (7, "Ева", Z, "Завершена", "f1.csv", A1)])
+    history = state.ticket_state_history(two)
+    got = sorted((r["position"], r["status"], r["valid_from"], r["valid_to"], r["is_current"]) for r in history.collect())
+    assert got == [(1, "Открыта", A1, A1, False), (2, "Завершена", A1, None, True)]
+    assert state.latest_ticket_state(two).first()["status"] == "Завершена"
+    assert [tuple(r) for r in state.status_transitions(history).collect()] == [("Открыта", "Завершена", 1, 1)]
+    assert state.reopened_tickets(history).count() == 0
+
+
 def test_upsert_in_any_order_equals_full_state(spark, scratch):
     full = {r["number"]: tuple(r) for r in state.latest_ticket_state(rows(spark, DATA)).collect()}
     table = TicketStateTable(scratch)
