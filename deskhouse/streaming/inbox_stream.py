@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from deskhouse import config
 from deskhouse.operators import analytics, ingest
+from deskhouse.operators.loading import stage_and_judge
 from deskhouse.operators.upsert import TicketStateTable
 from deskhouse.schemas import LISTING_SCHEMA, RAW_EXPORT_SCHEMA
 from deskhouse.sources.sinks import FactStore
@@ -61,9 +62,8 @@ def batch_lines(batch_listing: DataFrame) -> DataFrame:
     return lines
 
 
-def judge_batch(batch_listing: DataFrame, lines: DataFrame | None, seen_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(verdicts, accepted rows) of the batch's files not judged before.
-    ``lines`` None reads the batch's own landed lines.  Of a file that landed more
+def new_files(batch_listing: DataFrame, lines: DataFrame | None, seen_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(listing, raw lines) of the batch's files not judged before.  ``lines`` None reads the batch's own landed lines.  Of a file that landed more
     than once in the batch, only the first landing counts."""
     first = F.min_by(F.struct(*batch_listing.columns), F.struct("arrived_at", "file_id", *(c for c in batch_listing.columns if c == "lines_path")))
     landed = batch_listing.groupBy("file_name").agg(first.alias("first")).select("first.*")
@@ -73,7 +73,12 @@ def judge_batch(batch_listing: DataFrame, lines: DataFrame | None, seen_files: D
     if seen_files is not None:
         listing = listing.join(seen_files.select("file_name"), "file_name", "left_anti")
     names = listing.select(F.col("file_name").alias("_f"))
-    file_lines = lines.join(names, lines["source_file"] == names["_f"], "left_semi")
+    return listing, lines.join(names, lines["source_file"] == names["_f"], "left_semi")
+
+
+def judge_batch(batch_listing: DataFrame, lines: DataFrame | None, seen_files: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(verdicts, accepted rows) of the batch's files not judged before."""
+    listing, file_lines = new_files(batch_listing, lines, seen_files)
     verdicts = ingest.file_verdicts(listing, file_lines).persist(StorageLevel.MEMORY_AND_DISK)
     rows = ingest.accepted_rows(listing, file_lines, verdicts)
     return verdicts, rows
@@ -90,14 +95,13 @@ def ingest_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None
     """Run the ingest stream over everything landed so far and stop."""
 
     def batch(batch_listing: DataFrame, batch_id: int) -> None:
-        manifest = store.manifest(batch_listing.sparkSession)
-        seen = None if manifest is None else manifest.where(F.col("load_id").cast("string") != str(batch_id))
-        verdicts, rows = judge_batch(batch_listing, lines, seen)
-        try:
-            if verdicts.limit(1).count() > 0:
-                store.write_load(str(batch_id), rows, verdicts)
-        finally:
-            verdicts.unpersist()
+        s, load_id = batch_listing.sparkSession, str(batch_id)
+        manifest = store.manifest(s)
+        seen = None if manifest is None else manifest.where(F.col("load_id").cast("string") != load_id)
+        listing, file_lines = new_files(batch_listing, lines, seen)
+        if not ingest.inbox_files(listing).isEmpty():
+            attempt, verdicts = stage_and_judge(s, listing, file_lines, store, load_id)
+            store.commit(load_id, attempt, verdicts)
 
     _run(listing_stream(spark, landing_dir, max_files_per_trigger), checkpoint, batch)
 
@@ -106,19 +110,20 @@ def merge_state_stream(spark: SparkSession, landing_dir: str, lines: DataFrame |
     """Run the state-merge stream over everything landed so far and stop.
 
     Each batch's accepted rows are upserted into ``table`` as version
-    ``batch_id``; ``on_merge(batch_id, previous_state, new_state, rows)`` is
-    called after each upsert (for derived incremental tables)."""
+    ``batch_id``; ``on_merge(batch_id, previous, current)`` is called after each
+    upsert with the states of the batch's tickets before and after it (for derived
+    incremental tables)."""
 
     def batch(batch_listing: DataFrame, batch_id: int) -> None:
         s = batch_listing.sparkSession
-        base = table.table.latest(s, below=batch_id)
+        base = table.latest(s, below=batch_id)
         seen = table.processed_files(s, base) if base is not None else None
         verdicts, rows = judge_batch(batch_listing, lines, seen)
         try:
-            judged = verdicts.select("file_name")
-            seq, previous, current = table.upsert_rows(s, rows, judged, seq=batch_id)
+            seq = table.upsert_rows(s, rows, verdicts.select("file_name"), seq=batch_id)
             if seq is not None and on_merge is not None:
-                on_merge(batch_id, previous, current, rows)
+                touched = table.changes.read(s, "state", seq)
+                on_merge(batch_id, None if base is None else table.read(s, base, touched), table.read(s, seq, touched))
         finally:
             verdicts.unpersist()
 
@@ -166,12 +171,11 @@ class WeeklyVolumeTable:
     def read(self, spark: SparkSession) -> DataFrame | None:
         return self.table.read(spark, "counts")
 
-    def apply(self, spark: SparkSession, batch_id: int, previous: DataFrame | None, current: DataFrame, rows: DataFrame) -> None:
-        touched = rows.where(F.col("number").isNotNull()).select("number").distinct()
-        new_part = analytics.weekly_ticket_volume_by_unit(current.join(touched, "number", "left_semi"), self.as_of)
-        parts = [new_part]
+    def apply(self, spark: SparkSession, batch_id: int, previous: DataFrame | None, current: DataFrame) -> None:
+        """``previous`` and ``current`` hold the batch's tickets."""
+        parts = [analytics.weekly_ticket_volume_by_unit(current, self.as_of)]
         if previous is not None:
-            old_part = analytics.weekly_ticket_volume_by_unit(previous.join(touched, "number", "left_semi"), self.as_of)
+            old_part = analytics.weekly_ticket_volume_by_unit(previous, self.as_of)
             parts.append(old_part.select(*self.KEYS, *[(-F.col(m)).alias(m) for m in self.MEASURES]))
         base = self.table.latest(spark, below=batch_id)
         stored = self.table.read(spark, "counts", base) if base is not None else None
@@ -189,8 +193,8 @@ def weekly_volume_stream(spark: SparkSession, landing_dir: str, lines: DataFrame
     state = TicketStateTable(os.path.join(root, "ticket_state"))
     weekly = WeeklyVolumeTable(os.path.join(root, "weekly_volume"), as_of)
 
-    def on_merge(batch_id, previous, current, rows):
-        weekly.apply(current.sparkSession, batch_id, previous, current, rows)
+    def on_merge(batch_id, previous, current):
+        weekly.apply(current.sparkSession, batch_id, previous, current)
 
     merge_state_stream(spark, landing_dir, lines, state, checkpoint, max_files_per_trigger, on_merge)
     return weekly

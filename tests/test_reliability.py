@@ -68,7 +68,7 @@ def test_names_below_the_inbox_on_any_storage(spark):
 
 
 def test_model_takes_any_number_of_departments(spark, sf001):
-    state = latest_ticket_state(inputs.accepted_rows(spark, sf001))
+    state = inputs.latest_state(spark, sf001, also=("overdue_text",))
     many = state.withColumn("responsibles_department", F.concat(F.lit("unit "), F.col("number") % 100))
     assert predict_exported_overdue(many, F.col("number") % 5 == 0).count() == many.where("number % 5 = 0").count()
 

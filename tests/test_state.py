@@ -73,6 +73,8 @@ def test_upsert_in_any_order_equals_full_state(spark, scratch):
     table = TicketStateTable(scratch)
     for batch in ([DATA[2], DATA[3]], [DATA[0], DATA[4]], [DATA[1], DATA[5], DATA[6]]):
         table.upsert(spark, rows(spark, batch))
-    table.upsert(spark, rows(spark, DATA))
+    assert table.merged.latest(spark) is not None  # changes were merged on the way
+    assert table.upsert(spark, rows(spark, DATA)) is None
+    assert table.read(spark, 0).count() == 1
     got = {r["number"]: tuple(r) for r in table.read(spark).collect()}
     assert got == full
