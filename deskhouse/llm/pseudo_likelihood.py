@@ -10,8 +10,10 @@ the corpus.
    Within its class, a word is as likely as it is frequent.
 2. Each word around it then corrects this by how often the two stand at that
    distance in the corpus, the nearest last.  The more often a neighbour was seen,
-   the less is left of the prediction before it.  The word's own occurrence isn't
-   counted, so that a text can't vouch for itself by words that nobody else uses.
+   the less is left of the prediction before it.
+
+Only other documents count as evidence: a text can't vouch for itself, however often
+it repeats its words.
 
 The counts of words and pairs grow with the corpus.  They stay spread over the
 cluster: each block of documents asks for the counts of its own words and pairs.
@@ -42,8 +44,9 @@ REACH = 2
 STRENGTHS = (1.0, 4.0, 16.0, 64.0, 256.0)
 #: Words and pairs whose counts are added up at once, about.
 PART_KEYS = 2_000_000
-#: Bytes that tell the keys of one part from each other.
-KEY_BYTES = 5
+#: Bytes that tell the keys of one part from each other.  About one key in 2,000
+#: shares its count with another.
+KEY_BYTES = 4
 
 _SIDES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -227,15 +230,27 @@ def _add_up(asked: pa.Table) -> pa.Table:
     return pa.table({"block": asked["block"], "part": asked["part"], "totals": answers})
 
 
+def counts_elsewhere(keys: np.ndarray, text: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """For each place, how often its key occurs in other texts.  ``totals`` has the
+    corpus's count of each distinct key, in order; equal keys stand in order of texts."""
+    order = np.argsort(keys, kind="stable")
+    new_key = np.r_[True, keys[order[1:]] != keys[order[:-1]]]
+    new = np.flatnonzero(new_key | np.r_[True, text[order[1:]] != text[order[:-1]]])
+    own = np.diff(np.r_[new, len(keys)])
+    elsewhere = np.empty(len(keys))
+    elsewhere[order] = np.repeat(np.maximum(totals[np.cumsum(new_key)[new] - 1] - own, 0), own)
+    return elsewhere
+
+
 def corrected(base: np.ndarray, words: np.ndarray, pairs: list[np.ndarray], later: list[np.ndarray], strength: float) -> np.ndarray:
     """Probability of every word, given its probability by class, the counts of all
     words, and for each distance the counts of the pairs and the places of their
-    later words."""
+    later words.  All counts are those of other texts."""
     p = base.copy()
     for distance in range(REACH, 0, -1):
-        at, count = later[distance - 1], pairs[distance - 1] - 1
+        at, count = later[distance - 1], pairs[distance - 1]
         for word, neighbour in ((at - distance, at), (at, at - distance)):
-            p[word] = (count + strength * p[word]) / (words[neighbour] - 1 + strength)
+            p[word] = (count + strength * p[word]) / (np.maximum(words[neighbour], count) + strength)
     return p
 
 
@@ -266,9 +281,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         if len(words):
             keys, later = _keys(words, bounds)
             seen = np.frombuffer(b"".join(map(_unpacked, answers.sort_by("part")["totals"].to_pylist())), np.float32).astype(np.float64)
-            seen = seen[np.unique(keys, return_inverse=True)[1]]
+            text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            seen = counts_elsewhere(keys, np.concatenate([text, *(text[at] for at in later)]), seen)
             own, *pairs = np.split(seen, np.cumsum([len(words), *map(len, later)])[:-1])
-            base = np.exp(shared.value[_windows(found, bounds)].astype(np.float64)) * own / sizes[found]
+            base = np.exp(shared.value[_windows(found, bounds)].astype(np.float64)) * (own + 0.5) / sizes[found]
             for n, strength in enumerate(STRENGTHS):
                 running = np.r_[0, np.cumsum(np.log(corrected(base, own, pairs, later, strength)))]
                 sums[:, n] = running[bounds[1:]] - running[bounds[:-1]]
