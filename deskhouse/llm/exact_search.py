@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ def matrix(vectors: pa.ChunkedArray | pa.Array, dtype=np.float64) -> np.ndarray:
     return out
 
 
+#: Stands for a NULL id, so that it comes last.
+NO_ID = np.iinfo(np.int64).max
+
+
+def ids_of(rows: pa.Table) -> np.ndarray:
+    """The ids of the rows, NULL as NO_ID."""
+    return pc.fill_null(rows["vec_id"], NO_ID).to_numpy()
+
+
+def with_ids(found: pa.Table) -> pa.Table:
+    """``found`` with NULL for NO_ID."""
+    ids = found["vec_id"]
+    return found.set_column(found.column_names.index("vec_id"), "vec_id", pc.if_else(pc.equal(ids, NO_ID), pa.scalar(None, pa.int64()), ids))
+
+
 def best_of_block(query: np.ndarray, own: int, columns: np.ndarray, ids: np.ndarray, rest_mass: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k highest inner products of one query with the vectors in ``columns``
     (a row for each dimension), ties to smaller ids, without the id ``own``.
@@ -78,7 +94,9 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has vec_id and embedding; other columns are ignored.  Vectors that
     are NULL or empty or hold a NULL or non-finite component take no part.  Missing
     components at the end of shorter vectors count as 0.  Of rows with the same
-    vec_id, none is another's result.
+    vec_id, none is another's result; as queries, equal ones count once and
+    different ones each get their own ranks.  A NULL id asks nothing and comes last
+    among equals.
 
     Rows are dealt into blocks of bounded size by hashing their ids, and each block
     of queries meets each block of vectors once.
@@ -89,22 +107,24 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     share = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     data = usable.select("vec_id", "embedding", share(shares).alias("share"), every(asked).alias("asked"))
-    queries = usable.where("asks").select("vec_id", "embedding", share(asked).alias("asked"), every(shares).alias("share"))
+    queries = usable.where("asks AND vec_id IS NOT NULL").dropDuplicates(["vec_id", "embedding"])
+    queries = queries.select("vec_id", "embedding", F.xxhash64("embedding").alias("asker"), share(asked).alias("asked"), every(shares).alias("share"))
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64),) * 3]
+        found = [(np.empty(0, np.int64),) * 4]
         if asking.num_rows and held.num_rows:
             q, v = _whole_numbers(asking["embedding"]), _whole_numbers(held["embedding"])
             width = max(q.shape[1], v.shape[1])
             q, v = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (q, v))
             kind = np.int64 if np.int64 in (q.dtype, v.dtype) else np.float64
-            ids, columns = held["vec_id"].to_numpy(), np.ascontiguousarray(v.T.astype(kind))
+            ids, columns = ids_of(held), np.ascontiguousarray(v.T.astype(kind))
             squares = np.add.reduceat(columns.astype(np.float64) ** 2, np.arange(0, width, DIMENSIONS), axis=0)
-            for own, query in zip(asking["vec_id"].to_pylist(), q.astype(kind), strict=True):
+            for own, asker, query in zip(asking["vec_id"].to_pylist(), asking["asker"].to_pylist(), q.astype(kind), strict=True):
                 near, score = best_of_block(query, own, columns, ids, squares, k)
-                found.append((np.full(len(near), own), near, score.astype(np.int64)))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+                found.append((np.full(len(near), own), np.full(len(near), asker), near, score.astype(np.int64)))
+        columns = map(np.concatenate, zip(*found, strict=True))
+        return with_ids(pa.table(dict(zip(("query_id", "asker", "vec_id", "score"), columns, strict=True))))
 
-    pairs = queries.groupBy("share", "asked").cogroup(data.groupBy("share", "asked")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    pairs = queries.groupBy("share", "asked").cogroup(data.groupBy("share", "asked")).applyInArrow(search, "query_id bigint, asker bigint, vec_id bigint, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id", "asker").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -3,28 +3,33 @@
 One classifier sees only the text, the other only what is recorded about it: its
 language, source and length.  Both start from labelled documents.  In each round,
 either one labels the unlabelled documents it is most certain of, and the other
-learns from them too.  In the end, the scores of both are calibrated and weighed
+learns from them too; what it learns is summed up over all of them by Spark.  In the end, the scores of both are calibrated and weighed
 against each other on labelled documents that neither has seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskhouse.llm.common import bound_batches
+from deskhouse.llm.common import bound_batches, stored
 from deskhouse.llm.shingles import text_chunks, word_hashes
 
-#: Bounds of the samples that the classifier is fitted on.
-LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 20_000, 10_000
+#: Most labelled documents that the classifier is fitted on.  All unlabelled ones take part.
+LABELLED_DOCUMENTS = 20_000
 ROUNDS = 4
+#: Steps that either classifier learns from the other's labels in a round.
+STEPS = 2
 #: A pseudo-label needs this probability.
 CERTAIN = 0.98
+#: Documents are kept from this score on.
+LEAST = 0.5
 
 _GROUPS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\t\r\n\v\f", ".", ",", "!?", ":;", "|", "#", "$", "%", "&", "*", "'\"-()", "@/\\_=+~^<>[]{}`")
 _GROUP = np.full(256, len(_GROUPS), np.uint8)
@@ -79,20 +84,29 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> Logistic:
-        """Newton's method with a quadratic penalty."""
+    def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 25) -> Logistic:
+        """Newton's method from zero, until the weights stay."""
         x = x.astype(np.float64)
-        centre, scale = x.mean(0), x.std(0) + 1e-6
-        z = np.c_[(x - centre) / scale, np.ones(len(x))]
-        w, ridge = np.zeros(z.shape[1]), np.r_[np.full(x.shape[1], penalty), 1e-3]
+        model = cls(x.mean(0), x.std(0) + 1e-6, np.zeros(x.shape[1] + 1))
         for _ in range(steps):
-            p = _probability(z @ w)
-            slope = z.T @ (p - y) + ridge * w
-            step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(ridge), slope)
-            w -= step
-            if np.abs(step).max() < 1e-6:
+            before, model = model, model.improved(*model.slopes(x, y))
+            if np.abs(model.weights - before.weights).max() < 1e-6:
                 break
-        return cls(centre, scale, w)
+        return model
+
+    def slopes(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and second derivatives of the misfit on some rows; those of
+        several sets of rows add up."""
+        z = np.c_[(x - self.centre) / self.scale, np.ones(len(x))]
+        p = _probability(z @ self.weights)
+        return z.T @ (p - y), (z * (p * (1 - p))[:, None]).T @ z
+
+    def improved(self, gradient: np.ndarray, curvature: np.ndarray, penalty: float = 1.0) -> Logistic:
+        """The model after one step of Newton's method with a quadratic penalty."""
+        ridge = np.r_[np.full(len(self.centre), penalty), 1e-3]
+        step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * self.weights)
+        # far steps overshoot where most rows are told apart already
+        return Logistic(self.centre, self.scale, self.weights - step * min(1, 1 / max(np.abs(step).max(), 1e-300)))
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return np.clip((x - self.centre) / self.scale @ self.weights[:-1] + self.weights[-1], -20, 20)
@@ -113,23 +127,40 @@ class QualityModel:
         return _probability(self.combined.log_odds(np.stack([self.text.log_odds(text), self.metadata.log_odds(metadata)], axis=1)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """``labels`` has 1, 0, or NaN for unlabelled rows of both views.  A quarter
+Views = tuple[np.ndarray, np.ndarray]
+Models = tuple[Logistic, Logistic]
+
+
+def taught_slopes(views: Views, teachers: Models, students: Models) -> list[np.ndarray]:
+    """What unlabelled documents teach each student: how many the other view's
+    teacher is certain of, and the slopes on these."""
+    found = []
+    for n, student in enumerate(students):
+        p = _probability(teachers[1 - n].log_odds(views[1 - n]))
+        sure = np.maximum(p, 1 - p) >= CERTAIN
+        found += [np.array([sure.sum()], float), *student.slopes(views[n][sure], p[sure] > 0.5)]
+    return found
+
+
+def co_train(views: Views, labels: np.ndarray, unlabelled: Callable[[Models, Models], list[np.ndarray]], rounds: int = ROUNDS) -> QualityModel:
+    """Fits both views on documents labelled 1 or 0 and on what ``unlabelled`` gives
+    for teachers and students: the sum of ``taught_slopes`` over all others.  However
+    many these are, together they weigh no more than the labelled ones.  A quarter
     of the labelled rows of either kind is kept for weighing the views."""
     rng = np.random.default_rng(11)
     held = np.concatenate([rng.permutation(np.flatnonzero(labels == kind))[::4] for kind in (0, 1)])
-    taught = np.setdiff1d(np.flatnonzero(~np.isnan(labels)), held)
-    unknown = np.flatnonzero(np.isnan(labels))
-    own = [labels.copy(), labels.copy()]  # each view's labels with what the other taught it
-    for _ in range(rounds + 1):
-        models = []
-        for view, lab in zip(views, own, strict=True):
-            rows = np.r_[taught, unknown[~np.isnan(lab[unknown])]]
-            models.append(Logistic.fit(view[rows], lab[rows]))
-        for n, model in enumerate(models):
-            p = _probability(model.log_odds(views[n][unknown]))
-            certain = np.maximum(p, 1 - p) >= CERTAIN
-            own[1 - n][unknown[certain]] = p[certain] > 0.5
+    taught = np.setdiff1d(np.arange(len(labels)), held)
+    models = tuple(Logistic.fit(v[taught], labels[taught]) for v in views)
+    for _ in range(rounds):
+        teachers = models
+        for _ in range(STEPS):
+            others, students = unlabelled(teachers, models), []
+            for n, model in enumerate(models):
+                count, *slopes = others[3 * n : 3 * n + 3]
+                share = min(1.0, len(taught) / max(count[0], 1))
+                own = model.slopes(views[n][taught], labels[taught])
+                students.append(model.improved(*(a + share * b for a, b in zip(own, slopes, strict=True))))
+            models = tuple(students)
     scores = np.stack([m.log_odds(v[held]) for m, v in zip(models, views, strict=True)], axis=1)
     return QualityModel(*models, Logistic.fit(scores, labels[held]))
 
@@ -139,16 +170,14 @@ def _views(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text_features(column("text")), metadata_features(column("lang"), column("source"), column("n_chars"))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS, unlabelled: int = UNLABELLED_DOCUMENTS) -> QualityModel | None:
-    """Fits the classifier on at most ``labelled`` documents with a label and as many
-    as ``unlabelled`` others, those with the smallest hashes of their ids.  None
-    if there aren't at least two of either kind."""
+def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS) -> QualityModel | None:
+    """Fits the classifier on at most ``labelled`` documents with a label, those with
+    the smallest hashes of their ids, and on all documents without one.  None if there
+    aren't at least two labelled ones of either kind."""
     bound_batches()
-    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     given = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    given = given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(*by_hash).limit(labelled)
-    others = docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti").distinct().orderBy(*by_hash).limit(unlabelled)
-    chosen = F.broadcast(given.unionByName(others.withColumn("label", F.lit(None).cast("double"))))  # bounded by both limits
+    given = given.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled)
+    given = F.broadcast(given)  # bounded by the limit
 
     width = TEXT_FEATURES + METADATA_BINS + 2
 
@@ -158,28 +187,52 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABE
             values = pa.FixedSizeListArray.from_arrays(pa.array(both.ravel()), width).cast(pa.list_(pa.float32()))
             yield pa.record_batch([batch["doc_id"], batch["label"], values], ["doc_id", "label", "features"])
 
-    sample = docs.select("doc_id", "text", "lang", "source", "n_chars").join(chosen, "doc_id").mapInArrow(features, "doc_id bigint, label double, features array<float>").toArrow()
+    def views_of(rows: pa.Table | pa.RecordBatch) -> Views:
+        column = rows["features"].combine_chunks() if isinstance(rows, pa.Table) else rows["features"]
+        both = column.flatten().to_numpy().reshape(-1, width)
+        return both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]
+
+    rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    sample = rows.join(given, "doc_id").mapInArrow(features, "doc_id bigint, label double, features array<float>").toArrow()
     sample = sample.sort_by("doc_id")
     known = sample["label"].to_numpy()
     if min((known == 0).sum(), (known == 1).sum()) < 2:
         return None
-    both = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return co_train((both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]), known)
+    others = rows.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("label", F.lit(None).cast("double"))
+    others = stored(others.mapInArrow(features, "doc_id bigint, label double, features array<float>").select("features"), "quality")
 
+    sizes = [1, TEXT_FEATURES + 1, (TEXT_FEATURES + 1) ** 2, 1, METADATA_BINS + 3, (METADATA_BINS + 3) ** 2]
 
-def classify(docs: DataFrame, model: QualityModel | None, least: float = 0.5) -> DataFrame:
-    """``docs`` with ``quality_score``, the probability of good quality, and ``keep``,
-    whether it is at least ``least``; columns of the same names are replaced.
+    def unlabelled(teachers: Models, students: Models) -> list[np.ndarray]:
+        def add_up(batches):
+            total = np.zeros(sum(sizes))
+            for batch in batches:
+                total += np.concatenate([x.ravel() for x in taught_slopes(views_of(batch), teachers, students)])
+            yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "total"])
 
-    Reads text, lang, source and n_chars.  NULLs and empty texts are scored like any
-    other value.  Without a model, every document scores 1."""
-    if model is None:
-        return docs.withColumn("quality_score", F.lit(1.0)).withColumn("keep", F.lit(True))
+        total = np.zeros(sum(sizes))
+        for cell, value in others.mapInArrow(add_up, "cell bigint, total double").groupBy("cell").agg(F.sum("total")).collect():
+            total[cell] = value
+        parts = np.split(total, np.cumsum(sizes)[:-1])
+        return [p.reshape(len(q), len(q)) if n % 3 == 2 else p for n, (p, q) in enumerate(zip(parts, [None, *parts], strict=False))]
 
+    return co_train(views_of(sample), known, unlabelled)
+
+
+def quality_score(model: QualityModel | None) -> Column:
+    """The probability that a document with text, lang, source and n_chars is of good
+    quality; 1 without a model.  NULLs and empty texts are scored like any other value."""
+    if model is None:
+        return F.lit(1.0)
     bound_batches()
 
     def score(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
         return pa.array(model.probability(text_features(text), metadata_features(lang, source, n_chars)), pa.float64())
 
-    scored = docs.withColumn("quality_score", F.arrow_udf(score, "double")("text", "lang", "source", "n_chars"))
-    return scored.withColumn("keep", F.col("quality_score") >= least)
+    return F.arrow_udf(score, "double")("text", "lang", "source", "n_chars")
+
+
+def classify(docs: DataFrame, model: QualityModel | None, least: float = LEAST) -> DataFrame:
+    """``docs`` with ``quality_score`` and ``keep``, whether it is at least ``least``;
+    columns of the same names are replaced."""
+    return docs.withColumn("quality_score", quality_score(model)).withColumn("keep", F.col("quality_score") >= least)

@@ -26,7 +26,7 @@ from deskhouse.llm.shingles import joined_words, mixed, text_chunks, word_hashes
 #: Words of a window.
 WINDOW_WORDS = 35
 #: Bytes of text in a block.  There are as many shards as blocks.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15
 

@@ -49,7 +49,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(len(s), set_id(s)) for s in shingle_sets(batch["text"])]
         sizes, ids = np.array(found, np.int64).reshape(-1, 2).T
-        yield pa.record_batch([batch["doc_id"], pa.array(sizes), pa.array(ids)], ["doc_id", "n_shingles", "set_id"])
+        yield pa.record_batch([batch["doc_id"], batch["key"], pa.array(sizes), pa.array(ids)], ["doc_id", "key", "n_shingles", "set_id"])
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,10 +190,10 @@ def _link(block: pa.Table) -> pa.Table:
 
 def _with_texts(docs: DataFrame, filed: DataFrame, classes: DataFrame) -> DataFrame:
     """One text for each filed set, with the list of what it is filed under."""
-    candidates = filed.groupBy("set_id").agg(F.collect_set("filed").alias("filed")).join(classes.withColumnRenamed("first_id", "doc_id"), "set_id")
+    candidates = filed.groupBy("set_id").agg(F.collect_set("filed").alias("filed")).join(classes.select("set_id", "key"), "set_id")
     if filed.count() <= BROADCAST_ROWS:
         candidates = F.broadcast(candidates)
-    return docs.join(candidates, "doc_id").select("text", "set_id", "filed")
+    return docs.join(candidates, "key").select("text", "set_id", "filed")
 
 
 def _meetings(sets: DataFrame, filed: DataFrame) -> DataFrame:
@@ -217,14 +217,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     words and NULL texts have no shingles and are linked with nothing.  Shorter
     texts than a shingle are linked with their equals only.  Rows that repeat an id
     with equal text give equal rows; with different texts, each row has its own
-    text's group.
+    text's group.  Documents without an id are linked like others; a group of only
+    such documents has a NULL component_id.
     """
     bound_batches()
-    docs = docs.select("doc_id", "text")
-    profiles = stored(docs.mapInArrow(_profiles, "doc_id bigint, n_shingles bigint, set_id bigint"), "shingle_join")
-    classes = stored(profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id")), "shingle_join")
+    # a document without an id is found again by its text
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("key"), "text")
+    profiles = stored(docs.mapInArrow(_profiles, "doc_id bigint, key bigint, n_shingles bigint, set_id bigint"), "shingle_join")
+    classes = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("key").alias("key"))
+    classes = stored(classes, "shingle_join")
 
-    signed = docs.mapInArrow(_signed, "signature bigint, set_id bigint")
+    signed = docs.select("text").mapInArrow(_signed, "signature bigint, set_id bigint")
     same = Window.partitionBy("signature")
     filed = (
         signed.select("set_id", F.min("set_id").over(same).alias("filed"), F.max("set_id").over(same).alias("last"))

@@ -64,6 +64,13 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted(map(tuple, near_duplicate_groups(twice).collect())) == [(3, 2, 3), (3, 2, 3), (5, 2, 3)]
 
 
+def test_documents_without_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(None, " ".join(words)), (None, " ".join(words[:-1])), (8, " ".join(words[1:])), (None, "a b c d e f"), (None, "A b c d e f"), (None, None)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(None, 56, 8), (None, 55, 8), (8, 55, 8), (None, 2, None), (None, 2, None), (None, 0, None)]))
+
+
 def test_similar_sets_share_a_signature():
     rng = np.random.default_rng(3)
     for size in [*range(1, 60), 100, 255, 256, 700, 1100]:

@@ -114,13 +114,27 @@ def test_corrected_probabilities_add_up():
     nothing = np.empty(0, np.int64)
     total = 0.0
     for word in range(6):
-        # counts include the masked occurrence itself
-        seen = np.array([before.sum() + 1, 5.0, after.sum() + 1])
-        pairs = [np.array([before[word] + 1, after[word] + 1]), np.empty(0)]
+        seen = np.array([before.sum(), 5.0, after.sum()])
+        pairs = [np.array([before[word], after[word]]), np.empty(0)]
         total += pseudo_likelihood.corrected(np.array([0.1, base[word], 0.1]), seen, pairs, [np.array([1, 2]), nothing], 4.0)[1]
     assert abs(total - 1) < 1e-9
 
 
+def test_counts_of_other_texts():
+    keys, text = np.array([5, 5, 9, 5, 7, 9, 9], np.uint64), np.array([0, 0, 0, 1, 1, 2, 2])
+    totals = np.array([4.0, 1.0, 3.0])  # key 5 occurs once more, in a text elsewhere
+    assert pseudo_likelihood.counts_elsewhere(keys, text, totals).tolist() == [2, 2, 2, 3, 0, 1, 1]
+
+
+def test_repeated_nonsense_scores_below_prose(spark):
+    # made-up words; the prose shares its phrases, the last text only repeats itself
+    rng = np.random.default_rng(8)
+    phrases = [" ".join(f"w{k}" for k in rng.integers(0, 300, 6)) for _ in range(60)]
+    rows = [(i, " ".join(phrases[k] for k in rng.integers(0, 60, 10))) for i in range(200)] + [(999, "zorblat wimfle " * 30)]
+    scored = pseudo_likelihood.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert min(scored, key=lambda r: r["mean_log_likelihood"])["doc_id"] == 999
+
+
 def test_quality_classifier(spark):
     # made-up documents: sentences, or the same with symbols or repeated words
     rng, rows, labels = np.random.default_rng(10), [], []
@@ -147,8 +161,8 @@ def test_one_row_of_each_group_is_kept(spark):
     texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
     near = texts["e"] + " more"
     rows = [(5, texts["a"]), (5, texts["a"]), (1, texts["b"]), (2, texts["b"]), (2, texts["c"]), (None, texts["d"]), (None, texts["d"]), (None, texts["e"]), (None, near), (None, texts["f"]), (9, texts["f"]), (7, None), (8, "")]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("_row", F.lit("x"))
+    kept = [tuple(r)[:2] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
     assert sum(r in kept for r in [(None, texts["e"]), (None, near)]) == 1
     others = [r for r in kept if r not in [(None, texts["e"]), (None, near)]]
     wanted = [(5, texts["a"]), (1, texts["b"]), (2, texts["c"]), (None, texts["d"]), (9, texts["f"]), (7, None), (8, "")]

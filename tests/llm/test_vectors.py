@@ -55,6 +55,21 @@ def test_approximate_search(spark):
     assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == 2980] == [1, *range(2960, 2979)]
 
 
+def test_few_distinct_vectors_far_apart(spark):
+    """Queries whose buckets hold nothing else search on until they have enough."""
+    df = table(spark, [(i, [1.0, 0.0] if i % 100 else [-1.0, 0.01]) for i in range(200)])
+    got = nearest_neighbours(df, F.col("vec_id") % 20 == 0, 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(0, 200, 20), 20)
+
+
+def test_repeated_and_missing_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [0.5, 0.25]), (2, [0.25, 0.5]), (None, [0.5, 0.25])]
+    best = [(0, 1, 1), (0, 2, None), (0, 1, 2), (0, 2, 1)]  # both texts that share the id have results of their own
+    for search in (nearest_neighbours, exact_top_k):
+        got = search(table(spark, rows), F.coalesce(F.col("vec_id") == 0, F.lit(True)), 2).select("query_id", "rank", "vec_id").collect()
+        assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, best))
+
+
 def test_few_and_no_vectors(spark):
     few = table(spark, [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [-1.0, 0.0])])
     assert sorted(map(tuple, nearest_neighbours(few, F.col("vec_id") == 0, 20).select("rank", "vec_id").collect())) == [(1, 1), (2, 2)]
