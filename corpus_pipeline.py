@@ -19,23 +19,24 @@ from deskhouse.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality.train_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return quality.classify(docs, model).where("keep").select(docs.columns)
+    return docs.where(quality.quality_score(model) >= quality.LEAST)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one row of each near-duplicate group, that with the smallest id.
 
     Rows are numbered, since ids may be repeated or NULL; a NULL id comes last."""
+    given, docs = docs.columns, docs.toDF(*(f"given_{c}" for c in docs.columns))  # no given column is called _row
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
-    groups = shingle_join.near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    groups = shingle_join.near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), F.col("given_text").alias("text")))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", F.col("given_doc_id").alias("doc_id")), "_row")
     groups = stored(groups, "numbered_documents")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
     dropped = stored(groups.select("_row").join(kept, "_row", "left_anti"), "dropped_duplicates")
     if dropped.count() <= shingle_join.BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
-    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns).toDF(*given)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
