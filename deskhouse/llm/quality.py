@@ -185,21 +185,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, labelled: int = LABE
         for batch in batches:
             both = np.concatenate(_views(batch), axis=1)
             values = pa.FixedSizeListArray.from_arrays(pa.array(both.ravel()), width).cast(pa.list_(pa.float32()))
-            yield pa.record_batch([batch["doc_id"], batch["label"], values], ["doc_id", "label", "features"])
+            yield pa.record_batch([batch["doc_id"], values], ["doc_id", "features"])
 
     def views_of(rows: pa.Table | pa.RecordBatch) -> Views:
         column = rows["features"].combine_chunks() if isinstance(rows, pa.Table) else rows["features"]
         both = column.flatten().to_numpy().reshape(-1, width)
         return both[:, :TEXT_FEATURES], both[:, TEXT_FEATURES:]
 
-    rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
-    sample = rows.join(given, "doc_id").mapInArrow(features, "doc_id bigint, label double, features array<float>").toArrow()
-    sample = sample.sort_by("doc_id")
+    # joins take the features, which are much smaller than the texts
+    rows = docs.select("doc_id", "text", "lang", "source", "n_chars").mapInArrow(features, "doc_id bigint, features array<float>")
+    rows = stored(rows, "quality")
+    sample = rows.join(given, "doc_id").toArrow().sort_by("doc_id")
     known = sample["label"].to_numpy()
     if min((known == 0).sum(), (known == 1).sum()) < 2:
         return None
-    others = rows.join(labels.select("doc_id"), "doc_id", "left_anti").withColumn("label", F.lit(None).cast("double"))
-    others = stored(others.mapInArrow(features, "doc_id bigint, label double, features array<float>").select("features"), "quality")
+    others = stored(rows.join(labels.select("doc_id"), "doc_id", "left_anti").select("features"), "quality")
 
     sizes = [1, TEXT_FEATURES + 1, (TEXT_FEATURES + 1) ** 2, 1, METADATA_BINS + 3, (METADATA_BINS + 3) ** 2]
 
