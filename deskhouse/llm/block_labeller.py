@@ -9,8 +9,6 @@ trained on made-up layouts of known structure, the same in every run.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +16,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskhouse.llm.common import bound_batches
-from deskhouse.llm.html_blocks import page_blocks
+from deskhouse.llm.html_blocks import PATH_BINS, page_blocks
 from deskhouse.llm.page_layouts import MAIN, OTHER, example_pages
 from deskhouse.llm.shingles import word_hashes
 
-PATH_BINS, WORD_BINS, LENGTHS = 256, 16, 3
+WORD_BINS, LENGTHS = 16, 3
 INPUTS = PATH_BINS + WORD_BINS + LENGTHS
 HIDDEN = 16
-#: Blocks that are read at once: pages times the longest page's blocks.
+#: Blocks that are read at once: pages times the longest page's blocks.  Longer pages
+#: are read in stretches of this length, each of which goes on from the state of the last.
 BATCH_BLOCKS = 8192
 
 
-@lru_cache(maxsize=65536)
-def _path_bins(path: tuple[str, ...]) -> np.ndarray:
-    return np.array([crc32(x.encode("utf-8", "replace")) % PATH_BINS for x in path], np.int64)
-
-
-def block_vectors(blocks: Sequence[tuple[str, tuple[str, ...], int]]) -> np.ndarray:
+def block_vectors(blocks: Sequence[tuple[str, int, int]]) -> np.ndarray:
     """One row for each block: hashed path, hashed words, and lengths."""
     out = np.zeros((len(blocks), INPUTS), np.float32)
     if not len(blocks):
         return out
-    for row, (_, path, _) in zip(out, blocks, strict=True):
-        row[_path_bins(path)] = 1
+    paths = np.frombuffer(b"".join(path.to_bytes(PATH_BINS // 8, "little") for _, path, _ in blocks), np.uint8)
+    out[:, :PATH_BINS] = np.unpackbits(paths.reshape(len(blocks), -1), axis=1, bitorder="little")
     texts = [text.encode("utf-8", "replace") for text, _, _ in blocks]
     starts = np.cumsum([0, *map(len, texts)])
     hashes, at = word_hashes(np.frombuffer(b"".join(texts), np.uint8), starts[:-1])
@@ -72,10 +66,11 @@ class Labeller:
             self.weights += [draw(INPUTS, 4 * HIDDEN), draw(HIDDEN, 4 * HIDDEN), bias]
         self.weights += [draw(2 * HIDDEN, 1), np.zeros(1, np.float32)]
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray):
-        """States of one direction for (step, page, input); padding leaves them unchanged."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, w: np.ndarray, u: np.ndarray, b: np.ndarray, state: np.ndarray | None = None):
+        """States of one direction for (step, page, input); padding leaves them unchanged.
+        With a ``state`` to go on from, it is updated, and nothing is kept for training."""
         steps, pages, _ = x.shape
-        h, c = np.zeros((2, pages, HIDDEN), np.float32)
+        h, c = np.zeros((2, pages, HIDDEN), np.float32) if state is None else state.copy()
         inputs, kept = x @ w + b, []
         out = np.empty((steps, pages, HIDDEN), np.float32)
         for t in range(steps):
@@ -85,15 +80,34 @@ class Labeller:
             m = mask[t][:, None]
             new = f * c + i * g
             squashed = np.tanh(new)
-            kept.append((h, c, i, f, o, g, squashed))
+            if state is None:
+                kept.append((h, c, i, f, o, g, squashed))
             h, c = np.where(m, o * squashed, h), np.where(m, new, c)
             out[t] = h
+        if state is not None:
+            state[:] = h, c
         return out, kept
 
     def scores(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Log-odds for (step, page)."""
         return self._forward(x, mask)[0]
 
+    def page_scores(self, pages: list[Sequence[tuple[str, int, int]]]) -> np.ndarray:
+        """Log-odds for (step, page), read in stretches: beside the blocks themselves
+        only one stretch's vectors are held, however long a page is."""
+        total = np.full((max(map(len, pages)), len(pages)), self.weights[7][0], np.float32)
+        starts, read = list(range(0, len(total), BATCH_BLOCKS)), None
+        for back in (False, True):
+            state = np.zeros((2, len(pages), HIDDEN), np.float32)
+            for start in reversed(starts) if back else starts:
+                if start != read:  # the way back begins with the stretch just read
+                    x, mask = padded([block_vectors(p[start : start + BATCH_BLOCKS]) for p in pages])
+                    read = start
+                turn = slice(None, None, -1 if back else 1)
+                out, _ = self._read(x[turn], mask[turn], *self.weights[3 * back : 3 * back + 3], state=state)
+                total[start : start + len(out)] += out[turn] @ self.weights[6][HIDDEN * back : HIDDEN * (back + 1), 0]
+        return total
+
     def _forward(self, x, mask):
         ahead, kept = self._read(x, mask, *self.weights[:3])
         back, kept_back = self._read(x[::-1], mask[::-1], *self.weights[3:6])
@@ -168,15 +182,14 @@ def train_labeller(pages: int = 900, epochs: int = 5, seed: int = 1) -> Labeller
     return Labeller().fit(labelled_examples(pages, seed), epochs)
 
 
-def main_blocks(pages: list[list[tuple[str, tuple[str, ...], int]]], labeller: Labeller) -> list[np.ndarray]:
+def main_blocks(pages: list[list[tuple[str, int, int]]], labeller: Labeller) -> list[np.ndarray]:
     """For each page, which of its blocks belong to the article."""
     found: list[np.ndarray] = [np.empty(0, bool)] * len(pages)
     order = sorted((n for n in range(len(pages)) if pages[n]), key=lambda n: len(pages[n]))
     while order:
         most = max(1, BATCH_BLOCKS // len(pages[order[-1]]))
         some, order = order[-most:], order[:-most]
-        x, mask = padded([block_vectors(pages[n]) for n in some])
-        score = labeller.scores(x, mask)
+        score = labeller.page_scores([pages[n] for n in some])
         for k, n in enumerate(some):
             found[n] = score[: len(pages[n]), k] > 0
     return found

@@ -1,14 +1,27 @@
-"""Text blocks of an HTML page, each with the path of tags above it."""
+"""Text blocks of an HTML page, each with the path of tags above it.
+
+A path is a set of hashed names, kept as the bits of one integer: blocks below the
+same element share it, so it costs the same however deep a page is nested."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
+from zlib import crc32
+
+#: Bits of a path.
+PATH_BINS = 256
 
 #: Elements whose text is never shown as part of the page's body.
-HIDDEN = frozenset("head title script style noscript template iframe object svg math select datalist textarea audio video canvas".split())
+HIDDEN = frozenset("head title script style noscript template iframe object svg annotation annotation-xml select datalist textarea audio video canvas".split())
 #: Elements that flow within a line of text; all others begin and end a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover semantics".split()
+)
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that may stand in a page's head; anything else ends a head without an end tag.
@@ -22,18 +35,26 @@ ENDS_BEFORE = {
 _NAMES = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+@lru_cache(maxsize=65536)
+def _bit(name: str) -> int:
+    return 1 << crc32(name.encode("utf-8", "replace")) % PATH_BINS
+
+
 class BlockParser(HTMLParser):
-    """Collects ``blocks``: (text, path, characters inside links).  The path has
-    every open element's tag, and the words of its class, id and role as ``.word``."""
+    """Collects ``blocks``: (text, path, characters inside links).  The path has a
+    bit for every open element's tag, and for each word of its class, id and role
+    as ``.word``; elements within a line add none."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, tuple[str, ...], int]] = []
-        self._open: list[tuple[str, tuple[str, ...]]] = []
+        self.blocks: list[tuple[str, int, int]] = []
+        #: open elements: tag, path down to it, and place of the nearest one that isn't inline
+        self._open: list[tuple[str, int, int]] = []
+        self._count: Counter[str] = Counter()
         self._hidden, self._links = 0, 0
         self._text: list[str] = []
         self._linked = 0
-        self._path: tuple[str, ...] = ()
+        self._path = 0
 
     def _end_block(self) -> None:
         if self._text:
@@ -43,7 +64,8 @@ class BlockParser(HTMLParser):
             self._text, self._linked = [], 0
 
     def _pop(self) -> None:
-        tag, _ = self._open.pop()
+        tag = self._open.pop()[0]
+        self._count[tag] -= 1
         self._hidden -= tag in HIDDEN
         self._links -= tag == "a"
 
@@ -56,19 +78,20 @@ class BlockParser(HTMLParser):
             self._end_head()
         if tag not in INLINE:
             self._end_block()
-            for n in range(len(self._open) - 1, -1, -1):
-                above = self._open[n][0]
-                if tag in ENDS_BEFORE.get(above, ()):
-                    while len(self._open) > n:
-                        self._pop()
-                    break
-                if above not in INLINE:
-                    break
+            above = self._open[-1][2] if self._open else -1
+            if above >= 0 and tag in ENDS_BEFORE.get(self._open[above][0], ()):
+                while len(self._open) > above:
+                    self._pop()
         elif tag == "br":
             self._text.append(" ")
         if tag not in VOID:
-            names = [w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAMES.findall(v)]
-            self._open.append((tag, tuple("." + w for w in names)))
+            _, path, block = self._open[-1] if self._open else ("", 0, -1)
+            if tag not in INLINE:
+                block = len(self._open)
+                for name in (tag, *("." + w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _NAMES.findall(v))):
+                    path |= _bit(name)
+            self._open.append((tag, path, block))
+            self._count[tag] += 1
             self._hidden += tag in HIDDEN
             self._links += tag == "a"
 
@@ -78,7 +101,7 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self._end_block()
-        if any(tag == t for t, _ in self._open):
+        if self._count[tag]:
             while self._open[-1][0] != tag:
                 self._pop()
             self._pop()
@@ -89,12 +112,12 @@ class BlockParser(HTMLParser):
         if self._hidden:
             return
         if not self._text:
-            self._path = tuple(x for tag, names in self._open if tag not in INLINE for x in (tag, *names))
+            self._path = self._open[-1][1] if self._open else 0
         self._text.append(data)
         self._linked += self._links > 0 and len(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, tuple[str, ...], int]]:
+def page_blocks(html: str | None) -> list[tuple[str, int, int]]:
     """Blocks of a page in page order; white space within a block is one space and
     blocks without text are left out."""
     if not html:

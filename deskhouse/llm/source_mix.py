@@ -30,11 +30,13 @@ def quality_weight(text: Column, words: Column) -> Column:
     return F.when(average.between(3, 12), 1.0).otherwise(0.25)
 
 
-def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
+def sampling_key(doc_id: Column, content: Column, weight: Column, seed: int, repeat: Column | None = None) -> Column:
     """An exponentially distributed number with ``weight`` as its rate, always the
-    same for the same id and seed.  Weights that are NULL count as 1, and those
-    that aren't positive as very small."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
+    same for the same id, hash of the text (``content``), seed and ``repeat``, which
+    numbers rows that agree in all else from 0.  Weights that are NULL count as 1,
+    and those that aren't positive as very small."""
+    drawn = F.xxhash64(F.lit(seed), doc_id, content, F.lit(0) if repeat is None else repeat)
+    uniform = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     rate = F.greatest(F.coalesce(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(1.0)), F.lit(1e-6))
     return -F.log(uniform) / rate
 
@@ -113,13 +115,16 @@ def mix_sizes(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, mos
     each source, NULL among them.  The first result has one row per document:
     doc_id, ``size`` in words, ``source_size``, ``target`` of its source and
     ``taken``, its words that the mix takes.  NULL and empty texts have size 0.
-    Documents of sources without a weight are left out.  Repeated ids share their
-    key, so they are taken or left together.  The second result is what
-    ``take_mix`` applies to texts.
+    Documents of sources without a weight are left out.  Ids may be NULL or repeated:
+    the text counts too, and rows that agree in id, text and source are numbered and
+    drawn one by one.  The second result is what ``take_mix`` applies to texts.
     """
     words = word_count(F.col("text"))
-    keys = docs.select("doc_id", "source", words.alias("size"), sampling_key(F.col("doc_id"), quality_weight(F.col("text"), words), seed).alias("key"))
-    keys = stored(keys, "source_mix")
+    keys = docs.select("doc_id", "source", F.xxhash64("text").alias("content"), words.alias("size"), quality_weight(F.col("text"), words).alias("quality"))
+    equal = keys.groupBy(*keys.columns).agg(F.count(F.lit(1)).alias("rows"))
+    equal = equal.withColumn("repeat", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)))
+    key = sampling_key(F.col("doc_id"), F.col("content"), F.col("quality"), seed, F.col("repeat"))
+    keys = stored(equal.select("doc_id", "source", "size", key.alias("key")), "source_mix")
     cuts = draw_cuts(keys, weights, total_share, most_epochs)
     c = cuts.withColumnRenamed("source", "cut_source")
     taken = keys.join(c, F.col("source").eqNullSafe(F.col("cut_source"))).select(
@@ -131,9 +136,10 @@ def mix_sizes(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, mos
 def take_mix(docs: DataFrame, cuts: DataFrame, seed: int = 1) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with the
     columns of ``docs``.  ``cuts`` is one row per source and is stored, so Spark
-    knows its size and chooses the join by it."""
+    knows its size and chooses the join by it.  Rows that agree in id and text are
+    taken or left together here, as their texts aren't shuffled to number them."""
     words = word_count(F.col("text"))
-    key = sampling_key(F.col("doc_id"), quality_weight(F.col("text"), words), seed)
+    key = sampling_key(F.col("doc_id"), F.xxhash64("text"), quality_weight(F.col("text"), words), seed)
     c = F.broadcast(cuts) if cuts.count() <= 100_000 else cuts
     c = c.select(F.struct(*cuts.columns).alias("_cut"))
     d = docs.select(F.struct(*(F.col(f"`{x}`") for x in docs.columns)).alias("_row"), F.col("source").alias("_source"), key.alias("_key"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from deskhouse.llm import pseudo_likelihood, quality, source_mix
-from deskhouse.llm.block_labeller import labelled_examples, main_text, padded, train_labeller
+from deskhouse.llm.block_labeller import BATCH_BLOCKS, block_vectors, labelled_examples, main_text, padded, train_labeller
 from deskhouse.llm.html_blocks import page_blocks
 from deskhouse.llm.url_rules import judge_urls
 
@@ -58,6 +58,31 @@ def test_head_without_end_tag():
     assert texts(f"{head}</head><body>One") == ["One"]
 
 
+def test_formulas_and_paths():
+    # made-up page
+    page = "<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be <b class=k>true</b><p class=k>Next"
+    assert [text for text, _, _ in page_blocks(page)] == ["Let x=2 be true", "Next"]
+    (_, plain, _), (_, named, _) = page_blocks(page)
+    assert plain & named == plain and named.bit_count() == 2
+
+
+def test_long_pages_are_read_as_a_whole():
+    labeller = train_labeller(60, 1)
+    pages = [page_blocks("<div class=menu><a>Go</a></div><article><p>Some words of text</article>" * n) for n in (6000, 3)]
+    x, mask = padded([block_vectors(p) for p in pages])
+    whole, stretches = labeller.scores(x, mask), labeller.page_scores(pages)
+    assert len(whole) > BATCH_BLOCKS and np.abs(whole - stretches)[mask].max() < 1e-3
+
+
+def test_mix_of_documents_without_ids(spark):
+    rows = [(None, f"a b c {n}", "x") for n in range(200)] + [(7, "same text", "x")] * 300 + [(n, "w " * 50, "y") for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = source_mix.mix_sizes(docs, source_mix.cycled_weights(docs, (1.0, 20.0)))[0].collect()
+    assert len(taken) == len(rows)
+    few = [r for r in taken if r["source_size"] == 1400]
+    assert 0 < few[0]["target"] < 1400 and abs(sum(r["taken"] for r in few) - few[0]["target"]) <= 4
+
+
 def test_source_mix(spark):
     rng = np.random.default_rng(8)
     rows = [(i, " ".join(["word"] * int(rng.integers(1, 60))), [None, "a", "b", "c", "d"][min(4, int(rng.exponential(1.3)))], 5) for i in range(4000)]
