@@ -35,7 +35,7 @@ def sampling_key(doc_id: Column, content: Column, weight: Column, seed: int, rep
     same for the same id, hash of the text (``content``), seed and ``repeat``, which
     numbers rows that agree in all else from 0.  Weights that are NULL count as 1,
     and those that aren't positive as very small."""
-    drawn = F.xxhash64(F.lit(seed), doc_id, content, F.lit(0) if repeat is None else repeat)
+    drawn = F.xxhash64(F.lit(seed), doc_id, content, F.lit(0).cast("long") if repeat is None else repeat)
     uniform = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     rate = F.greatest(F.coalesce(F.nanvl(weight.cast("double"), F.lit(0.0)), F.lit(1.0)), F.lit(1e-6))
     return -F.log(uniform) / rate
