@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +14,14 @@ from deskhouse.functions.rules import department_rules_sql_case
 FUNCTION_NAME = "rename_department"
 
 
-def register_department_function(spark: SparkSession, rules=config.DEPARTMENT_RULES, name: str = FUNCTION_NAME) -> None:
-    """Register ``name(text)`` as a temporary SQL function with the folding
-    rules; it is a SQL expression, so Catalyst inlines it into every plan
-    (no Python evaluation).  Re-registering replaces the definition."""
+def register_department_function(spark: SparkSession, rules=config.DEPARTMENT_RULES, name: str = FUNCTION_NAME, database: str | None = None) -> None:
+    """Register ``name(text)`` as a SQL function with the folding rules; it is a
+    SQL expression, so Catalyst inlines it into every plan (no Python evaluation).
+    It ends with the session, unless it is kept in a ``database`` of the catalog.
+    Re-registering replaces the definition."""
     body = department_rules_sql_case("dept", rules)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(dept STRING) RETURNS STRING RETURN {body}")
+    kind, name = ("TEMPORARY FUNCTION", name) if database is None else ("FUNCTION", f"`{database}`.{name}")
+    spark.sql(f"CREATE OR REPLACE {kind} {name}(dept STRING) RETURNS STRING RETURN {body}")
 
 
 def publish_views(views: dict[str, DataFrame]) -> None:
@@ -26,9 +31,22 @@ def publish_views(views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def view_row_counts(spark: SparkSession, names) -> DataFrame:
+def publish_permanent_views(spark: SparkSession, database: str, views: dict[str, DataFrame], location: str) -> None:
+    """Keep each DataFrame's rows in a fresh folder below ``location`` and let a view
+    of the catalog's ``database`` show them, to every session.  A view is replaced
+    once its new rows are complete; what it showed before stays where it is, for
+    queries that still read it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, df in views.items():
+        path = os.path.join(location, name, uuid.uuid4().hex)
+        df.write.mode("errorifexists").parquet(path)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{path}`")
+
+
+def view_row_counts(spark: SparkSession, names, database: str | None = None) -> DataFrame:
     """(view_name, row_count) from a SQL ``count(*)`` over each published name."""
-    frames = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}") for n in names]
+    place = "" if database is None else f"`{database}`."
+    frames = [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {place}{n}") for n in names]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

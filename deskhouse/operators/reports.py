@@ -90,10 +90,10 @@ def _creation_window(as_of, mode: str, cfg: config.ReportConfig):
     return None
 
 
-def report_creation_range(as_of, mode: str, cfg: config.ReportConfig = config.DEFAULT_CONFIG):
-    """(lo, hi) timestamps bounding the creation times a report at ``as_of``
-    can keep: the eight-week window in calendar mode, the year of ``as_of``
-    in ISO mode (ISO week numbers ignore the year)."""
+def report_creation_times(as_of: _dt.datetime, mode: str, cfg: config.ReportConfig = config.DEFAULT_CONFIG) -> tuple[_dt.datetime, _dt.datetime]:
+    """First time and end of the creation times a report at ``as_of`` can keep:
+    the eight-week window in calendar mode, the year of ``as_of`` in ISO mode (ISO
+    week numbers ignore the year)."""
     year_lo = _dt.datetime(as_of.year, 1, 1)
     year_hi = _dt.datetime(as_of.year + 1, 1, 1)
     if mode == "calendar":
@@ -101,8 +101,14 @@ def report_creation_range(as_of, mode: str, cfg: config.ReportConfig = config.DE
         monday = day - _dt.timedelta(days=day.weekday())
         lo = max(year_lo, _dt.datetime.combine(monday - _dt.timedelta(weeks=cfg.max_weeks), _dt.time()))
         hi = min(year_hi, _dt.datetime.combine(monday - _dt.timedelta(weeks=cfg.min_weeks - 1), _dt.time()))
-        return D.as_of_column(lo), D.as_of_column(max(lo, hi))
-    return D.as_of_column(year_lo), D.as_of_column(year_hi)
+        return lo, max(lo, hi)
+    return year_lo, year_hi
+
+
+def report_creation_range(as_of, mode: str, cfg: config.ReportConfig = config.DEFAULT_CONFIG):
+    """:func:`report_creation_times` as columns."""
+    lo, hi = report_creation_times(as_of, mode, cfg)
+    return D.as_of_column(lo), D.as_of_column(hi)
 
 
 def filter_groups(df: DataFrame, groups=config.REPORT_GROUPS) -> DataFrame:

@@ -21,6 +21,7 @@ goes to fresh folders; nothing already written is replaced.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import uuid
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.functions.keys import name_key
-from deskhouse.operators import warehouse
+from deskhouse.operators import reports, warehouse
 from deskhouse.schemas import FACT_COLUMNS, NAME_DIMENSIONS, WIDE_COLUMNS, WIDE_SCHEMA
 from deskhouse.sources.sinks import FactStore
 from deskhouse.sources.versioned import VersionedTable
@@ -58,8 +59,14 @@ class WideTable:
         df = self.manifest.read(spark, "parts", seq)
         return [] if df is None else [(r["part"], r["path"]) for r in df.collect()]
 
-    def read(self, spark: SparkSession, seq: int | None = None) -> DataFrame:
-        paths = [p for _, p in self._entries(spark, seq)]
+    def read(self, spark: SparkSession, seq: int | None = None, created: tuple[_dt.datetime, _dt.datetime] | None = None) -> DataFrame:
+        """The table's rows.  With ``created``, a first time and an end, only the
+        months that hold tickets created between them are read."""
+        entries = self._entries(spark, seq)
+        if created is not None:
+            first, last = (f"{t:%Y-%m}" for t in created)
+            entries = [(part, p) for part, p in entries if first <= part.rsplit("_", 1)[0] <= last]
+        paths = [p for _, p in entries]
         if not paths:
             return spark.createDataFrame([], WIDE_SCHEMA)
         return spark.read.schema(WIDE_SCHEMA).parquet(*paths).select(*WIDE_COLUMNS)
@@ -177,6 +184,14 @@ class IncrementalWarehouse:
         self.wide.update(spark, batch_id, fact_a.select("number", "creation_date"), warehouse.combined_requests(t))
 
 
+def report_from_wide_table(spark: SparkSession, store: IncrementalWarehouse, as_of: _dt.datetime, mode: str = "calendar") -> DataFrame:
+    """The weekly report at ``as_of`` from the kept wide table, of which it reads
+    only the months that the report can show."""
+    first, end = reports.report_creation_times(as_of, mode)
+    wide = store.wide.read(spark, created=(first, max(first, end - _dt.timedelta(microseconds=1))))
+    return reports.request_summary(wide, as_of, mode)
+
+
 def refresh_stream(spark: SparkSession, landing_dir: str, lines: DataFrame | None, store: IncrementalWarehouse, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Run the incremental refresh over everything landed so far and stop."""
 
