@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 NULL_MARKER = "␞"
 SEPARATOR = "␟"
+KEY_BITS = 60
 
 
 def _part_text(c: Column, dtype: T.DataType | None) -> Column:
@@ -37,7 +38,7 @@ def surrogate_key(*parts: Column, types: tuple | None = None) -> Column:
         types = (None,) * len(parts)
     encoded = F.concat_ws(SEPARATOR, *[_part_text(c, t) for c, t in zip(parts, types)])
     digest = F.md5(encoded)
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, 1, KEY_BITS // 4), 16, 10).cast("bigint")
 
 
 def name_key(c: Column) -> Column:

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskhouse.functions.keys import name_key, role_key, surrogate_key
+from deskhouse.functions.keys import KEY_BITS, name_key, role_key, surrogate_key
 from deskhouse.functions.text import co_executor_names
 from deskhouse.schemas import NAME_DIMENSIONS, WIDE_COLUMNS
 
@@ -31,6 +31,9 @@ DIMENSION_SOURCES = {
     "tag": ("tag",),
 }
 
+#: What tells role rows apart.
+ROLE_VALUES = ["creation_date", "closing_date", "people_id", "department_id"]
+
 
 def assign_surrogate_keys(df: DataFrame, natural_key: list[str], id_col: str) -> DataFrame:
     """Add ``id_col``, a reproducible 64-bit id of the natural key columns
@@ -39,6 +42,17 @@ def assign_surrogate_keys(df: DataFrame, natural_key: list[str], id_col: str) ->
     return df.withColumn(id_col, surrogate_key(*[F.col(c) for c in natural_key], types=types))
 
 
+def settle_equal_ids(keys: DataFrame, natural_key: list[str], id_col: str, bits: int = KEY_BITS) -> DataFrame:
+    """``keys``, one row for each natural key, with distinct ids.
+
+    Where different keys have the same id of ``bits`` bits, all but the first of them
+    in the order of their values get further digits above those bits.  So the same
+    keys get the same ids in every run, and an id that no other key shares never
+    changes.  Raises when 64 bits can't hold the further digits."""
+    place = F.row_number().over(Window.partitionBy(id_col).orderBy(*natural_key)) - 1
+    return keys.withColumn(id_col, F.col(id_col) + place.cast("bigint") * F.lit(1 << bits).cast("bigint"))
+
+
 def name_rows(fact: DataFrame) -> DataFrame:
     """(dimension, name) for every name occurrence of the fact, NULLs dropped.
     People also take every co-executor name."""
@@ -90,6 +104,15 @@ def build_role_table(fact: DataFrame, person_col: str, dept_col: str, id_col: st
     return roles.select(rid.alias(id_col), "creation_date", "closing_date", "people_id", "department_id")
 
 
+def build_settled_roles(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Initiators and responsibles of a whole history, billions of rows, with ids that
+    no two of them share.  Tickets must look these ids up (:func:`match_role`)."""
+    return (
+        settle_equal_ids(build_initiators(fact), ROLE_VALUES, "initiator_id"),
+        settle_equal_ids(build_responsibles(fact), ROLE_VALUES, "responsible_id"),
+    )
+
+
 def build_initiators(fact: DataFrame) -> DataFrame:
     return build_role_table(fact, "initiator", "initiators_department", "initiator_id")
 
@@ -178,8 +201,7 @@ def build_co_executor_bridge(fact: DataFrame) -> DataFrame:
 def build_warehouse(fact: DataFrame) -> dict[str, DataFrame]:
     """All nine warehouse tables as DataFrames over ``fact``."""
     dims = build_name_dimensions(fact)
-    initiators = build_initiators(fact)
-    responsibles = build_responsibles(fact)
+    initiators, responsibles = build_settled_roles(fact)
     tables = {name: dimension_table(dims, name) for name in NAME_DIMENSIONS}
     tables["initiators"] = initiators
     tables["responsibles"] = responsibles

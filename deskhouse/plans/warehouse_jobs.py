@@ -30,7 +30,7 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(people_name, people_id) for every distinct person name of the fact."""
     people = warehouse.name_rows(inputs.fact(spark, tables_dir)).where(F.col("dimension") == "people")
     distinct = people.select(F.col("name").alias("people_name")).distinct()
-    return warehouse.assign_surrogate_keys(distinct, ["people_name"], "people_id")
+    return warehouse.settle_equal_ids(warehouse.assign_surrogate_keys(distinct, ["people_name"], "people_id"), ["people_name"], "people_id")
 
 
 def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
@@ -41,12 +41,12 @@ def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
 
 def build_initiators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The initiator role table, written and read back."""
-    return _written(spark, "build_initiators", warehouse.build_initiators(inputs.fact(spark, tables_dir)))
+    return _written(spark, "build_initiators", warehouse.build_settled_roles(inputs.fact(spark, tables_dir))[0])
 
 
 def build_responsibles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The responsible role table, written and read back."""
-    return _written(spark, "build_responsibles", warehouse.build_responsibles(inputs.fact(spark, tables_dir)))
+    return _written(spark, "build_responsibles", warehouse.build_settled_roles(inputs.fact(spark, tables_dir))[1])
 
 
 def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

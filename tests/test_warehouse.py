@@ -4,6 +4,7 @@ small fact built by the test (people and tickets are made up)."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -104,3 +105,15 @@ def test_window_build_equals_full_rows_in_window(spark, sf01):
     want = full.where((F.col("creation_date") >= as_of_column(lo)) & (F.col("creation_date") < as_of_column(hi)))
     got = warehouse.combined_requests(warehouse.build_warehouse_for_creation_window(fact, as_of_column(lo), as_of_column(hi)))
     assert rows(got) == rows(want) and sum(rows(got).values()) > 0
+
+
+def test_equal_ids_are_settled_the_same_way_in_every_run(spark):
+    names = spark.range(400).select(F.concat(F.lit("name "), F.col("id").cast("string")).alias("name"))
+    short = names.withColumn("id", F.pmod(surrogate_key(F.col("name")), F.lit(256)))  # 8 bits, so that many are equal
+    ids = lambda keys: {r["name"]: r["id"] for r in warehouse.settle_equal_ids(keys, ["name"], "id", bits=8).collect()}
+    first, before = ids(short), {r["name"]: r["id"] for r in short.collect()}
+    assert len(set(before.values())) < 256 and len(set(first.values())) == 400
+    assert first == ids(short.repartition(5).orderBy(F.desc("name")))
+    assert all(first[name] % 256 == given for name, given in before.items())
+    shared = Counter(before.values())
+    assert all(first[name] == given for name, given in before.items() if shared[given] == 1)
