@@ -121,12 +121,15 @@ def similar_company_names(reference_inn: DataFrame) -> DataFrame:
 
     Such keys have a text in common that is left when up to two characters are taken
     from either, so only keys that share one are compared, however many names begin
-    with the same words."""
+    with the same words.  There are some hundred such texts for each key, which the
+    planner's size estimate does not see: so the few keys are spread over all tasks
+    first, and the join may not broadcast them."""
     names = reference_inn.where(F.col("company_name_unified").isNotNull())
     keys = names.groupBy(company_name_key(F.col("company_name_unified")).alias("name")).agg(F.count(F.lit(1)).alias("rows"))
-    left = keys.select("name", "rows", F.explode(_shortened(F.col("name"))).alias("remains"))
+    parts = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = keys.repartition(parts).select("name", "rows", F.explode(_shortened(F.col("name"))).alias("remains"))
     a = left.select("remains", F.col("name").alias("name_a"), F.col("rows").alias("rows_a"))
     b = left.select("remains", F.col("name").alias("name_b"), F.col("rows").alias("rows_b"))
-    pairs = a.join(b, "remains").where(F.col("name_a") < F.col("name_b")).drop("remains").distinct()
+    pairs = a.join(b.hint("merge"), "remains").where(F.col("name_a") < F.col("name_b")).drop("remains").distinct()
     distance = F.levenshtein("name_a", "name_b", 2)
     return pairs.select("name_a", "name_b", distance.alias("distance"), "rows_a", "rows_b").where(F.col("distance") > 0)

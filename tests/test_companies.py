@@ -31,6 +31,13 @@ def test_similar_names_match_all_pairs(spark):
     assert got == {(a, b): (d, keys[a], keys[b]) for a, b in pairs if (d := edits(a, b)) <= 2}
 
 
+def test_what_remains_of_names_is_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([("1", "ООО СЕВЕР"), ("2", "ООО СЕВЕ")], "company_inn string, company_name_unified string").write.parquet(f"{tmp_path}/names")
+    similar = companies.similar_company_names(spark.read.parquet(f"{tmp_path}/names"))
+    assert [r.distance for r in similar.collect()] == [1]
+    assert "Broadcast" not in similar._jdf.queryExecution().executedPlan().toString()
+
+
 def test_master_restores_zeros_and_checks_digits(spark):
     rows = [("7707083893", "B"), (" 7707083893", "A"), ("500100732259", None), ("7707083894", "C  D "), ("", "E"), ("x1", "F"), (None, "G"), ("101", None)]
     got = {r.tax_number: tuple(r)[1:] for r in companies.company_master(spark.createDataFrame(rows, "company_inn string, company_name_unified string")).collect()}
