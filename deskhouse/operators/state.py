@@ -21,7 +21,8 @@ STATE_FIELDS = ("closing_date", "status", "responsible", "responsibles_departmen
 
 def arrival_order() -> Column:
     """Orders the rows of a ticket by arrival, then file name, then content, so that
-    the greatest row is the same whatever order rows are read in."""
+    the greatest row is the same whatever order rows are read in.  It holds all columns
+    but the number, so the greatest value is the row itself and no copy is carried along."""
     rest = [c for c in FACT_COLUMNS if c != "number" and c not in STATE_FIELDS]
     return F.struct("arrived_at", "source_file", *STATE_FIELDS, *rest)
 
@@ -34,13 +35,12 @@ def latest_ticket_state(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFram
     ``rows`` are cleaned lines of accepted files with ``source_file`` and
     ``arrived_at``.  Columns named in ``also`` are carried along from the chosen row."""
     keyed = rows.where(F.col("number").isNotNull())
-    payload = F.struct(*[F.col(c) for c in FACT_COLUMNS[1:]], F.col("source_file"), F.col("arrived_at"), *also)
     agg = keyed.groupBy("number").agg(
-        F.max_by(payload, F.struct(arrival_order(), *also)).alias("_s"),
+        F.max(F.struct(arrival_order().alias("row"), *also)).alias("_s"),
         F.count_distinct("source_file").alias("export_count"),
     )
-    cols = [F.col("number")] + [F.col(f"_s.{c}").alias(c) for c in (*STATE_COLUMNS[1:-1], *also)] + [F.col("export_count")]
-    return agg.select(*cols)
+    state = [F.col(f"_s.row.{c}").alias(c) for c in STATE_COLUMNS[1:-1]]
+    return agg.select("number", *state, *[F.col(f"_s.{c}").alias(c) for c in also], "export_count")
 
 
 def _same_state(prefix_a: str, prefix_b: str):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskhouse.operators.state import arrival_order, latest_ticket_state
-from deskhouse.schemas import FACT_COLUMNS, STATE_COLUMNS
+from deskhouse.schemas import STATE_COLUMNS
 from deskhouse.sources.versioned import VersionedTable
 
 #: Versions that readers merge at most, however few rows they hold.
@@ -100,9 +100,8 @@ def merge_states(*parts: DataFrame) -> DataFrame:
     """Per number, the row with the latest (arrived_at, source_file) of all
     parts, with export counts added (the parts stem from different files)."""
     every = reduce(DataFrame.unionByName, [p.select(*STATE_COLUMNS) for p in parts])
-    payload = F.struct(*[F.col(c) for c in FACT_COLUMNS[1:]], F.col("source_file"), F.col("arrived_at"))
     agg = every.groupBy("number").agg(
-        F.max_by(payload, arrival_order()).alias("_s"), F.sum("export_count").cast("bigint").alias("export_count")
+        F.max(arrival_order()).alias("_s"), F.sum("export_count").cast("bigint").alias("export_count")
     )
     cols = [F.col("number")] + [F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:-1]] + [F.col("export_count")]
     return agg.select(*cols)

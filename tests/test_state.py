@@ -42,6 +42,12 @@ def test_latest_state(spark):
     assert got[2]["source_file"] == "f1.csv" and got[2]["export_count"] == 2
 
 
+def test_current_state_carries_no_second_copy_of_a_row(spark):
+    current = state.latest_ticket_state(rows(spark, DATA))
+    assert "max_by" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["number"] for r in current.collect()) == [1, 2]
+
+
 def test_history_reopen_and_transitions(spark):
     h = state.ticket_state_history(rows(spark, DATA))
     hist = sorted((r["number"], r["valid_from"], r["valid_to"], r["is_current"], r["status"]) for r in h.collect())
