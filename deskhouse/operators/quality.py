@@ -40,11 +40,12 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, child_table: str, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Non-NULL child values without a parent row, with their row counts.
-    The child is aggregated to distinct values first, so the anti join sees
-    one row per value."""
-    values = child.where(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias("row_count"))
-    parents = parent.select(F.col(parent_col).alias("_parent")).distinct()
-    orphans = values.join(parents, values[child_col] == parents["_parent"], "left_anti")
+    Only values without a parent are counted, so no task holds the distinct values
+    of a whole file part."""
+    values = child.where(F.col(child_col).isNotNull()).select(child_col)
+    parents = parent.select(F.col(parent_col).alias("_parent"))
+    lost = values.join(parents, values[child_col] == parents["_parent"], "left_anti")
+    orphans = lost.groupBy(child_col).agg(F.count(F.lit(1)).alias("row_count"))
     return orphans.select(
         F.lit(child_table).alias("child_table"),
         F.lit(child_col).alias("child_column"),
