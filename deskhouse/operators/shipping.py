@@ -3,7 +3,8 @@
 ``export_nw`` has no key, and one container can carry a tenth of all rows;
 every model here is an aggregation whose partial (map-side) step collapses a
 hot container to one row per task before the shuffle, so the hot key never
-concentrates raw rows in one task.
+concentrates raw rows in one task.  Only the monthly counts, whose keys hardly
+repeat, shuffle first.
 """
 
 from __future__ import annotations
@@ -32,8 +33,13 @@ def with_container(export_nw: DataFrame) -> DataFrame:
 
 
 def container_monthly_counts(export_nw: DataFrame) -> DataFrame:
-    """Rows per normalised container, year and month."""
-    return with_container(export_nw).groupBy("container", "year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per normalised container, year and month.
+
+    Nearly every row is a group of its own, so rows are shuffled before they are counted:
+    a task then holds the groups of one shuffle partition, not those of a whole file part,
+    which compresses to a fraction of them."""
+    keys = ("container", "year", "month")
+    return with_container(export_nw).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def container_totals(export_nw: DataFrame) -> DataFrame:

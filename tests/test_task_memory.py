@@ -3,7 +3,7 @@ of a whole file part, and what a batch reads several times is worked out once.""
 
 from pyspark.sql import functions as F
 
-from deskhouse.operators import quality
+from deskhouse.operators import quality, shipping
 from deskhouse.schemas import WIDE_SCHEMA
 from deskhouse.sources import tables
 from deskhouse.streaming.inbox_stream import judge_batch
@@ -14,6 +14,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_monthly_counts_are_not_taken_before_the_shuffle(spark):
+    rows = spark.createDataFrame([("ab 1", 1, 2024), ("AB1", 1, 2024), ("AB1", None, 2024), (" ", 1, 2024)], "container_number string, month int, year int")
+    counts = shipping.container_monthly_counts(rows)
+    assert "Aggregate" not in plan(counts).rpartition("Exchange")[2]
+    assert {tuple(r) for r in counts.collect()} == {("AB1", 2024, 1, 2), ("AB1", 2024, None, 1)}
+
+
 def test_only_values_without_a_parent_are_counted(spark):
     child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "ref long")
     parent = spark.createDataFrame([(1,), (1,), (3,), (None,)], "id long")
