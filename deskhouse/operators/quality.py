@@ -26,9 +26,10 @@ def key_text(cols: list[str]) -> F.Column:
 
 
 def check_primary_key(df: DataFrame, table_name: str, keys: list[str]) -> DataFrame:
-    """Key values that occur more than once or have a NULL part."""
+    """Key values that occur more than once or have a NULL part.  Keys are shuffled before
+    they are counted, since counting first would hold all keys of a file part at once."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    counted = df.select(*keys).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
     bad = counted.where((F.col("row_count") > 1) | any_null)
     return bad.select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_value"), "row_count")
 

@@ -21,6 +21,13 @@ def test_monthly_counts_are_not_taken_before_the_shuffle(spark):
     assert {tuple(r) for r in counts.collect()} == {("AB1", 2024, 1, 2), ("AB1", 2024, None, 1)}
 
 
+def test_primary_keys_are_not_counted_before_the_shuffle(spark):
+    keys = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")
+    found = quality.check_primary_key(keys, "t", ["id"])
+    assert "Aggregate" not in plan(found).rpartition("Exchange")[2]
+    assert {tuple(r) for r in found.collect()} == {("t", "2", 2), ("t", "NULL", 1)}
+
+
 def test_only_values_without_a_parent_are_counted(spark):
     child = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "ref long")
     parent = spark.createDataFrame([(1,), (1,), (3,), (None,)], "id long")
