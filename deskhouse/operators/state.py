@@ -32,12 +32,15 @@ def latest_ticket_state(rows: DataFrame, also: tuple[str, ...] = ()) -> DataFram
     (ties: greatest file name, then greatest content), plus the number of distinct accepted files
     holding the number.
 
+    A ticket's few file names are gathered rather than counted distinct, which would
+    shuffle and sort the whole rows a second time.
+
     ``rows`` are cleaned lines of accepted files with ``source_file`` and
     ``arrived_at``.  Columns named in ``also`` are carried along from the chosen row."""
     keyed = rows.where(F.col("number").isNotNull())
     agg = keyed.groupBy("number").agg(
         F.max(F.struct(arrival_order().alias("row"), *also)).alias("_s"),
-        F.count_distinct("source_file").alias("export_count"),
+        F.size(F.collect_set("source_file")).cast("bigint").alias("export_count"),
     )
     state = [F.col(f"_s.row.{c}").alias(c) for c in STATE_COLUMNS[1:-1]]
     return agg.select("number", *state, *[F.col(f"_s.{c}").alias(c) for c in also], "export_count")

@@ -216,8 +216,8 @@ def build_current_warehouse(state: DataFrame, tags: DataFrame) -> dict[str, Data
     match; a role without a person or creation time is left out."""
     tags = tags.where("tag_id is not null and tag_name is not null").distinct()
     role = lambda person, unit: F.when(
-        F.col(person).isNotNull() & F.col("creation_date").isNotNull(),
-        role_key(F.col("creation_date"), F.col("closing_date"), name_key(F.col(person)), name_key(F.col(unit))),
+        F.col(f"_{person}").isNotNull() & F.col("creation_date").isNotNull(),
+        role_key(F.col("creation_date"), F.col("closing_date"), F.col(f"_{person}"), F.col(f"_{unit}")),
     )
     dims = build_name_dimensions(state)
     tables = {name: dimension_table(dims, name) for name in NAME_DIMENSIONS if name != "tag"}
@@ -225,7 +225,9 @@ def build_current_warehouse(state: DataFrame, tags: DataFrame) -> dict[str, Data
     known = state.where(F.col("creation_date").isNotNull())
     tables["initiators"] = build_initiators(known.where(F.col("initiator").isNotNull()))
     tables["responsibles"] = build_responsibles(known.where(F.col("responsible").isNotNull()))
-    tables["requests"] = lookup_dimension_id(state, tags, "tag", "tag_name", "tag_id", "tag_id").select(
+    # a role's id reads these ids several times
+    named = state.withColumns({f"_{c}": name_key(F.col(c)) for c in (*DIMENSION_SOURCES["people"], *DIMENSION_SOURCES["department"])})
+    tables["requests"] = lookup_dimension_id(named, tags, "tag", "tag_name", "tag_id", "tag_id").select(
         F.col("number").alias("request_number"),
         "request_type",
         "automation_project",

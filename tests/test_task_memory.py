@@ -1,10 +1,13 @@
 """Steps over values that hardly repeat hold them by shuffle partition, never those
 of a whole file part, and what a batch reads several times is worked out once."""
 
+import datetime
+
 from pyspark.sql import functions as F
 
-from deskhouse.operators import quality, shipping
-from deskhouse.schemas import WIDE_SCHEMA
+from deskhouse.operators import graph, quality, shipping, state, warehouse
+from deskhouse.plans import analytics_jobs, inputs, warehouse_jobs
+from deskhouse.schemas import FACT_SCHEMA, WIDE_SCHEMA
 from deskhouse.sources import tables
 from deskhouse.streaming.inbox_stream import judge_batch
 from deskhouse.streaming.wide_refresh import WideTable
@@ -52,3 +55,13 @@ def test_a_part_of_the_wide_table_is_written_as_one_file(spark, scratch):
     stored = table.read(spark)
     assert stored.count() == 64
     assert len(stored.inputFiles()) == 1
+
+
+def test_the_current_state_shuffles_rows_once(spark):
+    day, other = datetime.datetime(2025, 1, 1), datetime.datetime(2025, 1, 2)
+    lines = [(1, "new", day, "a.csv"), (1, "new", day, "a.csv"), (1, "done", other, "b.csv"), (2, None, day, "a.csv"), (None, "new", day, "a.csv")]
+    rows = spark.createDataFrame(lines, "number long, status string, arrived_at timestamp_ntz, source_file string")
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields if f.name not in rows.columns]
+    found = state.latest_ticket_state(rows.select("*", *others))
+    assert plan(found).count("Exchange") == 1
+    assert {tuple(r) for r in found.select("number", "status", "source_file", "export_count").collect()} == {(1, "done", "b.csv", 2), (2, None, "a.csv", 1)}
