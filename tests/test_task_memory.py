@@ -65,3 +65,16 @@ def test_the_current_state_shuffles_rows_once(spark):
     found = state.latest_ticket_state(rows.select("*", *others))
     assert plan(found).count("Exchange") == 1
     assert {tuple(r) for r in found.select("number", "status", "source_file", "export_count").collect()} == {(1, "done", "b.csv", 2), (2, None, "a.csv", 1)}
+
+
+def test_wide_rows_get_the_names_of_small_tables_last(spark, sf001):
+    fact = inputs.fact(spark, sf001)
+    wide = warehouse.combined_requests(warehouse.build_warehouse(fact))
+    joins = [line for line in wide._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert [name in join for name, join in zip(("tag_id", "group_id", "status_id"), joins)] == [True] * 3
+
+
+def test_the_sorted_table_stores_its_rows_once(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(inputs, "stored_combined", None)
+    stored = warehouse_jobs.write_sorted_wide_table(spark, sf001, scratch)
+    assert stored.count() == inputs.combined(spark, sf001).count()
