@@ -113,8 +113,9 @@ def co_executor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collaboration_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Connected clusters of people linked through shared ticket teams."""
-    teams = analytics.ticket_teams(inputs.latest_state(spark, tables_dir))
+    """Connected clusters of people linked through shared ticket teams, which are stored
+    since both the people and their links are taken from them."""
+    teams = inputs.materialize(spark, analytics.ticket_teams(inputs.latest_state(spark, tables_dir)), "ticket_teams")
     comps = graph.components_of_groups(teams, "person", "number")
     return comps.select(F.col("node").alias("person"), F.col("component").alias("component_id"), "component_size")
 

@@ -78,3 +78,11 @@ def test_the_sorted_table_stores_its_rows_once(spark, sf001, scratch, monkeypatc
     monkeypatch.setattr(inputs, "stored_combined", None)
     stored = warehouse_jobs.write_sorted_wide_table(spark, sf001, scratch)
     assert stored.count() == inputs.combined(spark, sf001).count()
+
+
+def test_people_and_links_are_read_from_stored_teams(spark, sf001, monkeypatch):
+    taken = []
+    find = graph.components_of_groups
+    monkeypatch.setattr(graph, "components_of_groups", lambda teams, *names: taken.append(teams) or find(teams, *names))
+    assert analytics_jobs.collaboration_components(spark, sf001).count() == taken[0].select("person").distinct().count()
+    assert not [f for f in taken[0].inputFiles() if "ticket_export" in f]
