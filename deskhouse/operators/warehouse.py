refresh_wide_table_incremental: read earlier tickets and roles less often

Symptom: each batch read all earlier tickets three times and both role tables twice, so its cost grew with the history.
Evidence: on ten times sf0.1 the refresh read 49.6 million rows for 1.5 million export lines; most came from these repeated scans.
Fix: roles get their names before tickets are matched to them, one pass over the earlier tickets finds those that a new role row changes, and the files of a batch are judged once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4207 -> 2943 s, shuffle 23.85 -> 17.29 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 9.34 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 286 -> 286 MB; at 6 GB of input CPU 16852 -> 13400 s, shuffle 151.50 -> 113.49 GB, spill 0.00 -> 0.00 GB, read 64.54 -> 56.30 GB, longest task 41 -> 42 s, peak JVM execution memory of a task 919 -> 772 MB; with hot keys, at 1 GB of input CPU 3489 -> 3211 s, shuffle 23.92 -> 17.34 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 9.36 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 286 -> 286 MB.

@@ -31,6 +31,12 @@ DIMENSION_SOURCES = {
     "tag": ("tag",),
 }
 
+#: The person, department and id columns of each role table.
+ROLE_TABLES = {
+    "initiators": ("initiator", "initiators_department", "initiator_id"),
+    "responsibles": ("responsible", "responsibles_department", "responsible_id"),
+}
+
 #: What tells role rows apart.
 ROLE_VALUES = ["creation_date", "closing_date", "people_id", "department_id"]
 
@@ -130,12 +136,12 @@ def never_matching_key(key: Column, usable: Column, spread_by: tuple[str, ...])
     return F.when(usable, key).otherwise(salt)
 
 
-def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: str) -> DataFrame:
+def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: str, also: tuple[str, ...] = ()) -> DataFrame:
     """Left match of each row to every role row with the same person id and
     creation time, closing time compared NULL-safely; the department is not
     compared.  Rows whose person id or creation time is NULL can never match
     and get a NULL role id; their join key is salted (see
-    :func:`never_matching_key`)."""
+    :func:`never_matching_key`).  ``also`` names further columns of the role."""
     usable = person_id.isNotNull() & F.col("creation_date").isNotNull()
     keyed = df.withColumn("_pid", never_matching_key(person_id, usable, ("request_number", "creation_date", "closing_date"))).withColumn("_usable", usable)
     r = role.where(F.col("people_id").isNotNull() & F.col("creation_date").isNotNull()).select(
@@ -143,6 +149,7 @@ def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: s
         F.col("creation_date").alias("_r_created"),
         F.col("closing_date").alias("_r_closed"),
         F.col(role_id_col),
+        *also,
     )
     cond = (
         (keyed["_pid"] == r["_r_pid"])
@@ -153,9 +160,11 @@ def match_role(df: DataFrame, person_id: Column, role: DataFrame, role_id_col: s
     return keyed.join(r, cond, "left").drop("_r_pid", "_r_created", "_r_closed", "_pid", "_usable")
 
 
-def build_requests(fact: DataFrame, initiators: DataFrame, responsibles: DataFrame) -> DataFrame:
+def build_requests(fact: DataFrame, initiators: DataFrame, responsibles: DataFrame, named: bool = False) -> DataFrame:
     """One row per fact row and matching role combination, no de-duplication.
-    ``overdue_indicator`` and ``weeks_closed_ago`` are not carried."""
+    ``overdue_indicator`` and ``weeks_closed_ago`` are not carried.  ``named`` adds the
+    names of the roles' people and departments (see :func:`build_named_requests`)."""
+    initiator, responsible = (ROLE_TABLES[role][:2] if named else () for role in ("initiators", "responsibles"))
     base = fact.select(
         F.col("number").alias("request_number"),
         "request_type",
@@ -168,8 +177,8 @@ def build_requests(fact: DataFrame, initiators: DataFrame, responsibles: DataFra
         name_key(F.col("initiator")).alias("_initiator"),
         name_key(F.col("responsible")).alias("_responsible"),
     )
-    with_init = match_role(base, F.col("_initiator"), initiators, "initiator_id")
-    with_resp = match_role(with_init, F.col("_responsible"), responsibles, "responsible_id")
+    with_init = match_role(base, F.col("_initiator"), initiators, "initiator_id", initiator)
+    with_resp = match_role(with_init, F.col("_responsible"), responsibles, "responsible_id", responsible)
     return with_resp.select(
         "request_number",
         "request_type",
@@ -181,9 +190,21 @@ def build_requests(fact: DataFrame, initiators: DataFrame, responsibles: DataFra
         "tag_id",
         "initiator_id",
         "responsible_id",
+        *initiator,
+        *responsible,
     )
 
 
+def build_named_requests(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The tickets of ``fact`` with the names of their roles, for wide rows alone.
+
+    The role tables of ``tables`` get their names before they are matched, so
+    :func:`combined_requests` needn't shuffle tickets and roles again to find the roles
+    by their ids."""
+    initiators, responsibles = (_named_role(tables, role, ("creation_date", "closing_date", "people_id")) for role in ROLE_TABLES)
+    return build_requests(fact, initiators, responsibles, named=True)
+
+
 def explode_co_executors(fact: DataFrame) -> DataFrame:
     """(number, name) for each co-executor piece of each fact row."""
     return fact.select("number", F.explode(co_executor_names(F.col("co_executors"))).alias("name"))
@@ -289,18 +310,21 @@ def left_join_on_key(df: DataFrame, other: DataFrame, key: str, spread_by: tuple
     return left.join(right, (left["_jk"] == right["_rk"]) & left[key].isNotNull(), "left").drop("_jk", "_rk")
 
 
-def _named_role(role: DataFrame, people: DataFrame, department: DataFrame, id_col: str, person_out: str, dept_out: str) -> DataFrame:
-    r = role.select(id_col, "people_id", "department_id")
-    p = people.select("people_id", F.col("people_name").alias(person_out))
-    d = department.select("department_id", F.col("department_name").alias(dept_out))
+def _named_role(tables: dict[str, DataFrame], role: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Id and names of each row of a role table, and the columns in ``keep``."""
+    person_out, dept_out, id_col = ROLE_TABLES[role]
+    r = tables[role].select(id_col, *dict.fromkeys(("people_id", "department_id", *keep)))
+    p = tables["people"].select("people_id", F.col("people_name").alias(person_out))
+    d = tables["department"].select("department_id", F.col("department_name").alias(dept_out))
     r = left_join_on_key(r, p, "people_id", (id_col,))
     r = left_join_on_key(r, d, "department_id", (id_col,))
-    return r.select(id_col, person_out, dept_out)
+    return r.select(id_col, *keep, person_out, dept_out)
 
 
 def combined_requests(tables: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     """One wide 13-column row per requests row; any missing link gives NULL.
-    ``keep`` adds columns of the tickets.
+    ``keep`` adds columns of the tickets.  Tickets of :func:`build_named_requests` have
+    the names of their roles already.
 
     The joins that shuffle all tickets come first, those that add the longest names
     last among them.  The names of the few statuses, groups and tags come after
@@ -309,11 +333,11 @@ def combined_requests(tables: dict[str, DataFrame], keep: tuple[str, ...] = ())
     status = tables["status"]
     group = tables["group"]
     tag = tables["tag"]
-    init = _named_role(tables["initiators"], tables["people"], tables["department"], "initiator_id", "initiator", "initiators_department")
-    resp = _named_role(tables["responsibles"], tables["people"], tables["department"], "responsible_id", "responsible", "responsibles_department")
     co = aggregate_co_executors(tables["request_co_executors"], tables["people"])
-    out = left_join_on_key(req, resp, "responsible_id", ("request_number", "creation_date"))
+    named = "initiator" in req.columns
+    out = req if named else left_join_on_key(req, _named_role(tables, "responsibles"), "responsible_id", ("request_number", "creation_date"))
     out = left_join_on_key(out, co, "request_number", ("creation_date", "closing_date", "initiator_id"))
-    out = left_join_on_key(out, init, "initiator_id", ("request_number", "creation_date"))
+    if not named:
+        out = left_join_on_key(out, _named_role(tables, "initiators"), "initiator_id", ("request_number", "creation_date"))
     out = out.join(status, "status_id", "left").join(group, "group_id", "left").join(tag, "tag_id", "left")
     return out.select(*WIDE_COLUMNS, *keep)

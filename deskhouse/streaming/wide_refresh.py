@@ -6,8 +6,8 @@ Each batch of newly arrived files:
 2. adds only the dimension names and role rows it brings (``batch_id``
    partitions; ids are content-derived, so they equal a full rebuild);
 3. finds the affected ticket numbers: its own numbers plus every earlier
-   ticket sharing a role key (person, creation, closing) with its rows,
-   since a new role row can add a match to such a ticket;
+   ticket sharing a role key (person, creation, closing) with a role row that
+   it adds, since this row can add a match to such a ticket;
 4. recomputes the wide rows of the affected numbers only, from their fact
    rows and the full dimension and role tables;
 5. rewrites only the parts of the wide table (by creation month and hash of
@@ -25,6 +25,7 @@ import datetime as _dt
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +33,13 @@ from deskhouse.functions.keys import name_key
 from deskhouse.operators import reports, warehouse
 from deskhouse.operators.ingest import inbox_files
 from deskhouse.operators.loading import stage_and_judge
+from deskhouse.operators.warehouse import ROLE_TABLES
 from deskhouse.schemas import FACT_COLUMNS, NAME_DIMENSIONS, WIDE_COLUMNS, WIDE_SCHEMA
 from deskhouse.session import run_folder
 from deskhouse.sources.sinks import FactStore
 from deskhouse.sources.versioned import VersionedTable
 from deskhouse.streaming.inbox_stream import _run, listing_stream, new_files
 
-ROLE_TABLES = {
-    "initiators": ("initiator", "initiators_department", "initiator_id"),
-    "responsibles": ("responsible", "responsibles_department", "responsible_id"),
-}
-
 
 class WideTable:
     """Wide ticket rows by creation month, each month in ``buckets`` hash buckets of
@@ -120,13 +117,17 @@ class IncrementalWarehouse:
         if inbox_files(listing).isEmpty():
             return
         attempt, verdicts = stage_and_judge(spark, listing, file_lines, self.fact, str(batch_id))
-        self.fact.commit(str(batch_id), attempt, verdicts)
+        verdicts.persist(StorageLevel.MEMORY_AND_DISK)  # a row per file, written as rejects and as manifest
+        try:
+            self.fact.commit(str(batch_id), attempt, verdicts)
+        finally:
+            verdicts.unpersist()
         new = self.fact.read_rows(spark, only=batch_id).select(*FACT_COLUMNS)
-        fact_all = self._fact_rows(spark, batch_id)
+        old = self._fact_rows(spark, batch_id - 1)
         self._append_dimensions(spark, new, batch_id)
         self._append_roles(spark, new, batch_id)
-        affected = self._affected_numbers(fact_all, new)
-        self._refresh_wide(spark, fact_all, affected, batch_id)
+        affected = self._affected_numbers(spark, old, new, batch_id)
+        self._refresh_wide(spark, old, new, affected, batch_id)
 
     def _append_dimensions(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
         names = warehouse.build_name_dimensions(new)
@@ -143,33 +144,29 @@ class IncrementalWarehouse:
                 rows = rows.join(old.select(id_col), id_col, "left_anti")
             self.roles[name].write(spark, batch_id, {"rows": rows})
 
-    def _affected_numbers(self, fact_all: DataFrame, new: DataFrame) -> DataFrame:
-        def keys(df: DataFrame, person: str) -> DataFrame:
-            return df.where(F.col(person).isNotNull() & F.col("creation_date").isNotNull()).select(
-                name_key(F.col(person)).alias("_p"), F.col("creation_date").alias("_c"), F.col("closing_date").alias("_z")
-            )
-
+    def _affected_numbers(self, spark: SparkSession, old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's own numbers and those of ``old`` rows that one of its new role
+        rows matches.  Both roles are looked up in one pass over the old rows."""
         # roles match on equal creation times, so older files outside the batch's range are skipped
         first, last = new.agg(F.min("creation_date"), F.max("creation_date")).first()
         if first is not None:
             created = F.col("creation_date")
-            fact_all = fact_all.where((created >= F.lit(first).cast("timestamp_ntz")) & (created <= F.lit(last).cast("timestamp_ntz")))
-        parts = [new.select("number")]
-        for person in ("initiator", "responsible"):
-            k = keys(new, person).distinct()
-            cand = fact_all.where(F.col(person).isNotNull() & F.col("creation_date").isNotNull()).select(
-                "number", name_key(F.col(person)).alias("_fp"), "creation_date", "closing_date"
-            )
-            hit = cand.join(
-                k,
-                (cand["_fp"] == k["_p"]) & (cand["creation_date"] == k["_c"]) & cand["closing_date"].eqNullSafe(k["_z"]),
-                "left_semi",
+            old = old.where((created >= F.lit(first).cast("timestamp_ntz")) & (created <= F.lit(last).cast("timestamp_ntz")))
+        people = [F.struct(F.lit(name).alias("role"), name_key(F.col(person)).alias("person")) for name, (person, _, _) in ROLE_TABLES.items()]
+        cand = old.select("number", "creation_date", "closing_date", F.inline(F.array(*people)))
+        added = None
+        for name, table in self.roles.items():
+            rows = table.read_all(spark, "rows", batch_id, after=batch_id - 1).select(
+                F.lit(name).alias("_role"), F.col("people_id").alias("_p"), F.col("creation_date").alias("_c"), F.col("closing_date").alias("_z")
             )
-            parts.append(hit.select("number"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+            added = rows if added is None else added.unionByName(rows)
+        hit = cand.join(
+            added,
+            (cand["role"] == added["_role"]) & (cand["person"] == added["_p"])
+            & (cand["creation_date"] == added["_c"]) & cand["closing_date"].eqNullSafe(added["_z"]),
+            "left_semi",
+        )
+        return new.select("number").unionByName(hit.select("number")).distinct()
 
     def tables(self, spark: SparkSession, batch_id: int) -> dict[str, DataFrame]:
         dims = self.dims.read_all(spark, "rows", batch_id)
@@ -178,14 +175,15 @@ class IncrementalWarehouse:
             t[name] = self.roles[name].read_all(spark, "rows", batch_id)
         return t
 
-    def _refresh_wide(self, spark: SparkSession, fact_all: DataFrame, affected: DataFrame, batch_id: int) -> None:
+    def _refresh_wide(self, spark: SparkSession, old: DataFrame, new: DataFrame, affected: DataFrame, batch_id: int) -> None:
         a = affected.select(F.col("number").alias("_n"))
         # stored, since the tickets, the bridge and the table's parts are all derived from these rows
         path = run_folder(spark, "affected_rows")
-        fact_all.join(a, fact_all["number"].eqNullSafe(a["_n"]), "left_semi").write.mode("errorifexists").parquet(path)
+        earlier = old.join(a, old["number"].eqNullSafe(a["_n"]), "left_semi")
+        new.unionByName(earlier).write.mode("errorifexists").parquet(path)
         fact_a = spark.read.parquet(path)
         t = self.tables(spark, batch_id)
-        t["requests"] = warehouse.build_requests(fact_a, t["initiators"], t["responsibles"])
+        t["requests"] = warehouse.build_named_requests(fact_a, t)
         t["request_co_executors"] = warehouse.build_co_executor_bridge(fact_a)
         self.wide.update(spark, batch_id, fact_a.select("number", "creation_date"), warehouse.combined_requests(t))
 
