compare_summary_modes: build the wide rows of both reports once

Symptom: the comparison built the wide ticket rows separately for each report, and every name lookup gathered the names again.
Evidence: on ten times sf0.1 it read 19.4 million rows for 1.5 million export lines, in 74 stages.
Fix: both reports filter the wide rows of the year, which hold the calendar report's weeks; the names of a report's tickets are stored once, and roles get their names before tickets are matched to them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1861 -> 922 s, shuffle 1.15 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.37 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 8580 -> 3682 s, shuffle 9.97 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 27.71 -> 14.27 GB, longest task 112 -> 44 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1975 -> 1000 s, shuffle 1.15 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.37 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -264,7 +264,7 @@ def build_current_warehouse(state: DataFrame, tags: DataFrame) -> dict[str, Data
     return tables
 
 
-def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, DataFrame]:
+def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column, store: Callable[..., DataFrame] = lambda rows, label="": rows) -> dict[str, DataFrame]:
     """The warehouse tables a wide join needs for fact rows created in
     ``[lo, hi)``, exactly as the full build gives them for those rows.
 
@@ -273,18 +273,17 @@ def build_warehouse_for_creation_window(fact: DataFrame, lo: Column, hi: Column,
     list of a ticket number spans all of its rows, so the bridge takes every
     fact row of the window's numbers (a semi-join, any creation time).  The
     report's cost then follows the window, not the history.  ``store`` may keep
-    both sets of rows, which are read several times."""
+    both sets of rows and, labelled ``report_names``, their names, which are read several
+    times.  The tickets have the names of their roles (:func:`build_named_requests`)."""
     created = F.col("creation_date")
     in_window = store(fact.where((created >= lo) & (created < hi)))
     numbers = in_window.where(F.col("number").isNotNull()).select("number").distinct()
     of_numbers = store(fact.select("number", "co_executors").join(numbers, "number", "left_semi"))
-    dims = build_name_dimensions(in_window.unionByName(of_numbers, allowMissingColumns=True))
-    initiators = build_initiators(in_window)
-    responsibles = build_responsibles(in_window)
+    dims = store(build_name_dimensions(in_window.unionByName(of_numbers, allowMissingColumns=True)), "report_names")
     tables = {name: dimension_table(dims, name) for name in NAME_DIMENSIONS}
-    tables["initiators"] = initiators
-    tables["responsibles"] = responsibles
-    tables["requests"] = build_requests(in_window, initiators, responsibles)
+    tables["initiators"] = build_initiators(in_window)
+    tables["responsibles"] = build_responsibles(in_window)
+    tables["requests"] = build_named_requests(in_window, tables)
     tables["request_co_executors"] = build_co_executor_bridge(of_numbers)
     return tables
 

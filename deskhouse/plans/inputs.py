@@ -100,7 +100,7 @@ def combined_for_report(spark: SparkSession, tables_dir: str, as_of, mode: str,
 
     lo, hi = report_creation_range(as_of, mode)
     f = fact(spark, tables_dir) if fact_df is None else fact_df
-    tables = warehouse.build_warehouse_for_creation_window(f, lo, hi, lambda rows: materialize(spark, rows, "report_window"))
+    tables = warehouse.build_warehouse_for_creation_window(f, lo, hi, lambda rows, label="report_window": materialize(spark, rows, label))
     return warehouse.combined_requests(tables)
 
 

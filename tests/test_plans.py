@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from deskhouse import config
-from deskhouse.operators.reports import report_creation_range
+from deskhouse.operators import warehouse
+from deskhouse.operators.reports import compare_summary_modes, report_creation_range
 from deskhouse.plans import analytics_jobs as A
 from deskhouse.plans import delivery_jobs as DJ
 from deskhouse.plans import tickets as T
@@ -72,3 +75,13 @@ def test_warehouse_tables_are_read_not_derived_again(spark, sf001, job, most):
     df = job(spark, sf001)
     assert not any("ticket_export" in f for f in df.inputFiles())
     assert _plan(df).count("FileScan parquet") <= most
+
+
+@pytest.mark.parametrize("as_of", [config.DEFAULT_AS_OF, dt.datetime(2026, 1, 14, 12)], ids=["spring", "new year"])
+def test_both_report_variants_are_compared_over_the_same_wide_rows(spark, odd_dir, monkeypatch, as_of):
+    apart = compare_summary_modes(T.request_summary_calendar(spark, odd_dir, as_of), T.request_summary_iso(spark, odd_dir, as_of))
+    built, build = [], warehouse.build_warehouse_for_creation_window
+    monkeypatch.setattr(warehouse, "build_warehouse_for_creation_window", lambda *args: built.append(args) or build(*args))
+    compared = T.compare_summary_modes(spark, odd_dir, as_of)
+    assert len(built) == 1
+    assert sorted(map(repr, compared.collect())) == sorted(map(repr, apart.collect()))
